@@ -30,13 +30,10 @@ def _is_number(kind: Column) -> Column:
 
 
 def parsed_columns(body="body") -> dict:
-    """Intermediate columns: the parsed document and the three read paths."""
+    """The parsed document: a VARIANT, NULL unless the body is one JSON object."""
     b = _col(body)
     doc = F.try_parse_json(b)
-    return {
-        "_doc": F.when(b.rlike(r"^\s*\{"), doc),
-        "_parsed": doc.isNotNull(),
-    }
+    return {"_doc": F.when(b.rlike(r"^\s*\{"), doc)}
 
 
 def response_columns(body="body", fetched_at="fetched_at") -> dict:

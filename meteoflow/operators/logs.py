@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from meteoflow.functions.messages import NUMERIC_TEXT, TIME_TEXT
 from meteoflow.operators import ordered
+from meteoflow.operators.once import evaluate_once
 from meteoflow.schemas import READING_FIELDS
 
 SENT_PREFIX = "WARNING:root:Message to be sent: "
@@ -64,7 +65,9 @@ def sent_messages(lines: DataFrame) -> DataFrame:
             c = F.col(f"_{kind}{i}")
             quoted = c.rlike(r"^['\"]")
             plain = F.expr(f"substring(_{kind}{i}, 2, char_length(_{kind}{i}) - 2)")
-            decoded[f"_{kind}{i}s"] = F.when(quoted & c.contains("\\"), python_string_literal(c)).when(quoted, plain)
+            escaped = quoted & c.contains("\\")
+            # Python sees only the escaped literals; every other row passes NULL.
+            decoded[f"_{kind}{i}s"] = F.when(escaped, python_string_literal(F.when(escaped, c))).when(quoted, plain)
             decoded[f"_{kind}{i}q"] = quoted
     m = m.withColumns(decoded)
     names = F.array(*[F.col(f"_k{i}s") for i in range(4)])
@@ -88,7 +91,7 @@ def sent_messages(lines: DataFrame) -> DataFrame:
                  & (time_t.isNull() | ctime.isNotNull()))
     out = m.select("file", "line_no", city_t.alias("CityName"), temp.alias("Temperature"),
                    hum.alias("Humidity"), ctime.alias("CreationTime"), (keys_ok & values_ok).alias("parsed"))
-    return out
+    return evaluate_once(out, ["CityName", "Temperature", "Humidity", "CreationTime", "parsed"])
 
 
 def replay_send_log(lines: DataFrame) -> DataFrame:

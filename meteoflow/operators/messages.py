@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meteoflow.functions import messages as msg
+from meteoflow.operators.once import evaluate_once
 from meteoflow.schemas import READING_FIELDS
 
 # Records per id bucket when numbering a topic: (partition, offset div BUCKET).
@@ -17,7 +18,8 @@ def decode_records(records: DataFrame, by: str = "position") -> DataFrame:
     out = records
     for stage in msg.decode_stages("value", by=by):
         out = out.withColumns(stage)
-    return out.drop(*[c for c in out.columns if c.startswith(msg.HELPER_PREFIX)])
+    out = out.drop(*[c for c in out.columns if c.startswith(msg.HELPER_PREFIX)])
+    return evaluate_once(out, READING_FIELDS + ["reason"])
 
 
 def accepted(decoded: DataFrame) -> DataFrame:

@@ -35,9 +35,10 @@ MAX_BROADCAST_SEGMENTS = 2_000_000
 
 @dataclass
 class Segmented:
-    df: DataFrame          # input rows plus the SEG column
-    keys: list             # key column names
-    segments: int          # upper bound on the number of (key, segment) pairs
+    df: DataFrame                  # input rows plus the SEG column
+    keys: list                     # key column names
+    segments: int                  # upper bound on the number of (key, segment) pairs
+    counts: DataFrame | None = None  # rows per key (``_n``), when the keys were broadcast
 
 
 def _rows_per_segment(df: DataFrame, rows: int | None) -> int:
@@ -63,21 +64,34 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: list, broadcast: bool,
     return out.drop(*[f"_rk{i}" for i in range(len(keys))])
 
 
+def materialized(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and read it back (cuts lineage).
+
+    Worth it before several passes over an input that is costly to recompute,
+    such as decoded messages.
+    """
+    from meteoflow.session import checkpoint_root
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def segment(df: DataFrame, keys: list, position: Column, rows_per_segment: int | None = None) -> Segmented:
     """Add SEG, the segment of each row within its key.
 
     ``position`` is a numeric column that never decreases along the ordering
     (a time in microseconds, an id, an offset). Rows with a NULL position fall in
-    segment -1, ahead of all others.
+    segment -1, ahead of all others. Per-key statistics (a row per key) are
+    collected in one small job and broadcast when there are at most
+    MAX_BROADCAST_KEYS keys; beyond that one width serves all keys.
     """
     rows = _rows_per_segment(df, rows_per_segment)
     spark = df.sparkSession
     d = df.withColumn("_segx", position.cast("double"))
     stats = d.groupBy(*keys).agg(F.min("_segx").alias("_lo"), F.max("_segx").alias("_hi"),
                                  F.count(F.lit(1)).alias("_n"))
-    n_keys = stats.count() if keys else 1
-    if n_keys <= MAX_BROADCAST_KEYS:
-        collected = stats.collect()
+    collected = stats.limit(MAX_BROADCAST_KEYS + 1).collect()
+    counts = None
+    if len(collected) <= MAX_BROADCAST_KEYS:
         widths, total = [], 0
         for r in collected:
             lo, hi, n = r["_lo"], r["_hi"], r["_n"]
@@ -90,25 +104,28 @@ def segment(df: DataFrame, keys: list, position: Column, rows_per_segment: int |
             widths.append(w)
             total += int(math.floor(span / w)) + 2
         if keys:
-            rows_out = [tuple(r[k] for k in keys) + (r["_lo"], w) for r, w in zip(collected, widths)]
-            schema = stats.select(*keys, "_lo").schema.add("_w", "double")
+            rows_out = [tuple(r[k] for k in keys) + (r["_lo"], w, r["_n"]) for r, w in zip(collected, widths)]
+            schema = stats.select(*keys, "_lo").schema.add("_w", "double").add("_n", "long")
             table = spark.createDataFrame(rows_out, schema)
-            d = join_on_keys(d, table, keys, broadcast=True)
+            counts = table.select(*keys, "_n")
+            d = join_on_keys(d, table.drop("_n"), keys, broadcast=True)
         else:
             r = collected[0] if collected else None
             d = d.withColumn("_lo", F.lit(r["_lo"] if r else None).cast("double")).withColumn(
                 "_w", F.lit(widths[0] if widths else 1.0))
+            counts = spark.createDataFrame([(r["_n"] if r else 0,)], "_n long")
         segments = total
     else:
         # Too many keys to broadcast their statistics: one width for all keys,
         # sized so that the largest key gets about ``rows`` rows per segment.
-        g = stats.agg(F.min("_lo").alias("lo"), F.max("_hi").alias("hi"), F.max("_n").alias("n")).first()
+        g = stats.agg(F.min("_lo").alias("lo"), F.max("_hi").alias("hi"), F.max("_n").alias("n"),
+                      F.count(F.lit(1)).alias("keys")).first()
         span = float(g["hi"] - g["lo"]) if g["lo"] is not None else 0.0
         w = max(span * rows / max(g["n"], 1), 1e-9) if span > 0 else 1.0
         d = d.withColumn("_lo", F.lit(g["lo"]).cast("double")).withColumn("_w", F.lit(w))
-        segments = n_keys * (int(span / w) + 2)
+        segments = g["keys"] * (int(span / w) + 2)
     d = d.withColumn(SEG, F.coalesce(F.floor((F.col("_segx") - F.col("_lo")) / F.col("_w")), F.lit(-1)).cast("long"))
-    return Segmented(d.drop("_segx", "_lo", "_w"), list(keys), segments)
+    return Segmented(d.drop("_segx", "_lo", "_w"), list(keys), segments, counts)
 
 
 def _local_window(keys: list, order: list) -> Window:
@@ -212,35 +229,34 @@ def last_valid_before(df: DataFrame, keys: list, order: list, position: Column,
     return res.withColumn(out, F.coalesce("_llast", "_carry")).drop("_ordv", "_lrn", "_llast", "_carry", SEG)
 
 
-def key_counts(df: DataFrame, keys: list, out: str = "_n") -> tuple[DataFrame, bool]:
-    """Rows per key, and whether the table is small enough to broadcast."""
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias(out))
-    small = (counts.count() if keys else 1) <= MAX_BROADCAST_KEYS
-    return counts, small
-
-
-def ranks_within_keys(df: DataFrame, keys: list, value: str, out: str = "_rank",
-                      rows_per_segment: int | None = None) -> DataFrame:
-    """Rank 1..n of each row by ``value`` ascending within its key (ties in any fixed order)."""
-    return row_number(df, keys, [F.col(value).asc()], F.col(value), out, rows_per_segment)
-
-
 def values_at_ranks(df: DataFrame, keys: list, value: str, targets: dict,
-                    rows_per_segment: int | None = None) -> DataFrame:
+                    rows_per_segment: int | None = None, materialize: bool = False) -> DataFrame:
     """Exact order statistics per key.
 
     ``targets`` maps an output name to a Column of the 1-based rank wanted,
     written in terms of ``_n`` (rows of the key). Returns one row per key with
     ``_n`` and one column per target. Rows with a NULL ``value`` are ignored.
     """
-    data = df.where(F.col(value).isNotNull())
-    counts, small = key_counts(data, keys)
-    ranked = ranks_within_keys(data, keys, value, "_rank", rows_per_segment)
-    ranked = join_on_keys(ranked, counts, keys, broadcast=small)
-    wanted = ranked.select(*keys, "_n", "_rank", value, *[c.alias(f"_t_{name}") for name, c in targets.items()])
+    data = df.where(F.col(value).isNotNull()).select(*keys, value)
+    if materialize:
+        data = materialized(data)
+    s = segment(data, keys, F.col(value), rows_per_segment)
+    order = [F.col(value).asc()]
+    local = s.df.withColumn("_lrn", F.row_number().over(_local_window(keys, order)))
+    summary = local.groupBy(*keys, SEG).agg(F.count(F.lit(1)).alias("_cnt"))
+    carry = summary.select(*keys, SEG, F.coalesce(
+        F.sum("_cnt").over(_carry_window(keys).rowsBetween(Window.unboundedPreceding, -1)),
+        F.lit(0)).alias("_base"))
+    ranked = _join_carry(local, carry, s).withColumn("_rank", F.col("_base") + F.col("_lrn"))
+    if s.counts is not None:
+        ranked = join_on_keys(ranked, s.counts, keys, broadcast=True)
+    else:
+        ranked = join_on_keys(ranked, data.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")), keys,
+                              broadcast=False)
+    wanted = ranked.select(*keys, "_n", "_rank", value,
+                           *[c.alias(f"_t_{name}") for name, c in targets.items()])
     hit = F.lit(False)
     for name in targets:
         hit = hit | (F.col("_rank") == F.col(f"_t_{name}"))
-    picked = wanted.where(hit)
     aggs = [F.max(F.when(F.col("_rank") == F.col(f"_t_{name}"), F.col(value))).alias(name) for name in targets]
-    return picked.groupBy(*keys).agg(F.first("_n").alias("_n"), *aggs)
+    return wanted.where(hit).groupBy(*keys).agg(F.first("_n").alias("_n"), *aggs)

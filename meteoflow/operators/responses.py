@@ -10,6 +10,7 @@ from meteoflow.functions import names as N
 from meteoflow.functions.responses import parsed_columns, response_columns
 from meteoflow.functions.timecols import ntz_date, ntz_micros
 from meteoflow.operators import ordered
+from meteoflow.operators.once import evaluate_once
 
 MESSAGE_COLUMNS = ["request_id", "CityName", "Temperature", "Humidity", "CreationTime"]
 
@@ -17,7 +18,9 @@ MESSAGE_COLUMNS = ["request_id", "CityName", "Temperature", "Humidity", "Creatio
 def classify(responses: DataFrame) -> DataFrame:
     """Add ``reason`` (NULL when accepted) and the extracted message fields to each response."""
     parsed = responses.withColumns(parsed_columns("body"))
-    return parsed.withColumns(response_columns("body", "fetched_at")).drop("_doc", "_parsed")
+    cols = response_columns("body", "fetched_at")
+    out = parsed.withColumns(cols).drop("_doc", "_parsed")
+    return evaluate_once(out, list(cols))
 
 
 def messages(classified: DataFrame) -> DataFrame:

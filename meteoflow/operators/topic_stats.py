@@ -81,7 +81,7 @@ def delivery_lag_by_city(decoded: DataFrame, late_after_seconds: float = 300.0)
     rows = delivered(decoded).where(F.col("CityName").isNotNull()).select("CityName", "lag")
     n = F.col("_n")
     ranks = ordered.values_at_ranks(rows, ["CityName"], "lag", {"p50_lag": F.ceil(n * 0.5),
-                                                              "p95_lag": F.ceil(n * 0.95)})
+                                                              "p95_lag": F.ceil(n * 0.95)}, materialize=True)
     extra = rows.groupBy("CityName").agg(F.max("lag").alias("max_lag"),
                                          F.count(F.when(F.col("lag") > late_after_seconds, 1)).alias("late_messages"))
     return ranks.join(extra, "CityName").select("CityName", F.col("_n").alias("messages"), "p50_lag", "p95_lag",
