@@ -64,3 +64,81 @@ def stack_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def temperature_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.temperature_series(readings(spark, data_dir))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating
+# what each job above returns; the tests compare the jobs with it.
+
+TABLE_SCAN_SQL = """
+SELECT id, CityName, Temperature, Humidity, CreationTime FROM weather_data
+"""
+
+CONVERT_UNITS_SQL = """
+SELECT id, 'Celsius' AS units, CityName, Temperature - 273.15 AS Temperature, Humidity, CreationTime
+FROM weather_data
+"""
+
+_HEADLINE_OVER = """
+WITH usable AS (
+  SELECT Temperature AS k FROM {source} WHERE Temperature IS NOT NULL AND NOT isnan(Temperature)
+), conv AS (
+  SELECT 'Celsius' AS units, k - 273.15 AS v FROM usable
+  UNION ALL SELECT 'Fahrenheit', ((k * 9) / 5) - 459.67 FROM usable
+), units AS (SELECT unnest(['Celsius', 'Fahrenheit']) AS units)
+SELECT u.units, count(c.v) AS item_count, CAST(trunc(max(c.v)) AS BIGINT) AS max_temperature,
+       CAST(trunc(min(c.v)) AS BIGINT) AS min_temperature
+FROM units u LEFT JOIN conv c ON c.units = u.units GROUP BY u.units
+"""
+
+DASHBOARD_HEADLINE_SQL = _HEADLINE_OVER.format(source="weather_data")
+
+HEADLINE_OVER_EVENTS_SQL = _HEADLINE_OVER.format(source="""(
+  SELECT event_id + 1 AS id,
+         ['London', 'Prague', 'Tokyo', 'New York', 'Mladá Boleslav'][event_id % 5 + 1] AS CityName,
+         value / 8 + 265 AS Temperature,
+         CAST(json_extract_string(props, '$.k') AS INTEGER) AS Humidity,
+         date_trunc('second', ts) AS CreationTime
+  FROM events)""")
+
+TEMPERATURE_BY_CITY_SQL = """
+WITH r AS (SELECT CityName, Temperature AS k FROM weather_data
+           WHERE Temperature IS NOT NULL AND NOT isnan(Temperature)),
+v AS (SELECT CityName, 'Celsius' AS units, k - 273.15 AS v FROM r
+      UNION ALL SELECT CityName, 'Fahrenheit', ((k * 9) / 5) - 459.67 FROM r)
+SELECT CityName, units,
+       coalesce(sum(v) FILTER (WHERE v >= 0), 0) AS stack_top,
+       coalesce(sum(v) FILTER (WHERE v < 0), 0) AS stack_bottom,
+       greatest(max(v), 0) AS overlay_top, least(min(v), 0) AS overlay_bottom
+FROM v GROUP BY CityName, units
+"""
+
+HUMIDITY_BY_CITY_SQL = """
+SELECT CityName,
+       CAST(coalesce(sum(Humidity) FILTER (WHERE Humidity >= 0), 0) AS BIGINT) AS stack_top,
+       CAST(coalesce(sum(Humidity) FILTER (WHERE Humidity < 0), 0) AS BIGINT) AS stack_bottom,
+       greatest(max(Humidity), 0) AS overlay_top, least(min(Humidity), 0) AS overlay_bottom
+FROM weather_data WHERE Humidity IS NOT NULL GROUP BY CityName
+"""
+
+CITY_DOMAIN_SQL = """
+SELECT CityName, CAST(row_number() OVER (ORDER BY CityName) AS INTEGER) AS ordinal
+FROM (SELECT DISTINCT CityName FROM weather_data WHERE CityName IS NOT NULL)
+"""
+
+STACK_SEGMENTS_SQL = """
+WITH r AS (SELECT id, CityName, Temperature AS k FROM weather_data
+           WHERE Temperature IS NOT NULL AND NOT isnan(Temperature)),
+v AS (SELECT id, CityName, 'Celsius' AS units, k - 273.15 AS v FROM r
+      UNION ALL SELECT id, CityName, 'Fahrenheit', ((k * 9) / 5) - 459.67 FROM r),
+s AS (SELECT *, sum(v) OVER (PARTITION BY CityName, units, v < 0 ORDER BY id
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS y_end FROM v)
+SELECT id, units, CityName, y_end - v AS y_start, y_end FROM s
+"""
+
+TEMPERATURE_SERIES_SQL = """
+SELECT id, CityName,
+       row_number() OVER (PARTITION BY CityName ORDER BY CreationTime, id) AS seq,
+       CreationTime, Temperature - 273.15 AS Temperature
+FROM weather_data
+WHERE Temperature IS NOT NULL AND NOT isnan(Temperature) AND CreationTime IS NOT NULL AND CityName IS NOT NULL
+"""

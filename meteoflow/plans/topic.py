@@ -159,3 +159,31 @@ def send_log_vs_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     topic_side = MSG.accepted(decoded_topic(spark, data_dir))
     out = REC.content_count_diff(logged, topic_side, "logged", "in_topic")
     return out.select(*READING_FIELDS, "logged", "in_topic")
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating
+# what each job above returns; the tests compare the jobs with it.
+
+PARTITION_BALANCE_SQL = """
+SELECT topic, "partition", count(*) AS records, min("offset") AS min_offset, max("offset") AS max_offset,
+       min("timestamp") AS first_ts, max("timestamp") AS last_ts, count(*) FILTER (WHERE value IS NULL) AS null_values,
+       CAST(coalesce(sum(octet_length(value)), 0) AS BIGINT) AS value_bytes
+FROM topic_records GROUP BY 1, 2
+"""
+
+OFFSET_GAPS_SQL = """
+WITH o AS (SELECT DISTINCT topic, "partition", "offset" FROM topic_records),
+p AS (SELECT *, lag("offset") OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS prev FROM o)
+SELECT topic, "partition", prev + 1 AS gap_start, "offset" - 1 AS gap_end, "offset" - prev - 1 AS missing
+FROM p WHERE "offset" - prev > 1
+"""
+
+DUPLICATE_MESSAGES_SQL = """
+WITH r AS (SELECT value, "timestamp", "partition", "offset",
+                  row_number() OVER (PARTITION BY value ORDER BY "timestamp", "partition", "offset") AS rn,
+                  count(*) OVER (PARTITION BY value) AS copies,
+                  max("timestamp") OVER (PARTITION BY value) AS last_timestamp
+           FROM topic_records WHERE value IS NOT NULL)
+SELECT value, copies, "partition" AS first_partition, "offset" AS first_offset, last_timestamp
+FROM r WHERE rn = 1 AND copies >= 2
+"""
