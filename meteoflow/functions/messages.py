@@ -76,7 +76,7 @@ def decode_stages(value="value", by: str = "position") -> list:
         "_m_names": F.json_object_keys(F.regexp_replace(text, _NON_NUMERIC_TOKEN, "$1null")),
     }
     n_names = F.coalesce(F.size(names), F.lit(-1))
-    distinct_four = (n_names == 4) & (F.size(entries) == 4)
+    distinct_four = (n_names == 4) & (F.size(F.array_distinct(names)) == 4)
     if by == "name":
         expected = F.array(*[F.lit(x) for x in sorted(READING_FIELDS)])
         shape_ok = distinct_four & (F.array_sort(F.map_keys(entries)) == expected)
