@@ -49,7 +49,7 @@ def stream_reject_counts(spark: SparkSession, data_dir: str, work: str | None =
 
 def stream_hourly_city_stats(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     w = work or new_work_dir(spark, "stream_hourly_city_stats")
-    bucket = F.date_format("window_start", "yyyy-MM-dd")
+    bucket = F.date_format(F.date_trunc("week", "window_start"), "yyyy-MM-dd")
     _await(J.start_keyed_updates(J.hourly_city_stats_frame(_topic(spark, data_dir)), f"{w}/stats",
                                  ["CityName", "window_start"], bucket, f"{w}/checkpoint", J.HOURLY_SCHEMA,
                                  available_now=True))
@@ -64,7 +64,7 @@ def stream_current_conditions(spark: SparkSession, data_dir: str, work: str | No
     return files.read(spark, f"{w}/current", J.CURRENT_SCHEMA).select(*J.CURRENT_SCHEMA.fieldNames())
 
 
-def stream_dedupe(spark: SparkSession, data_dir: str, work: str | None = None, buckets: int = 64) -> DataFrame:
+def stream_dedupe(spark: SparkSession, data_dir: str, work: str | None = None, buckets: int = 16) -> DataFrame:
     w = work or new_work_dir(spark, "stream_dedupe")
     bucket = F.pmod(F.xxhash64("value"), F.lit(buckets))
     _await(J.start_keyed_updates(J.first_copies_frame(_topic(spark, data_dir)), f"{w}/first", ["value"], bucket,
