@@ -8,7 +8,7 @@ extents of stacked or overlaid rows, never averages.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meteoflow.functions import units as U
@@ -103,8 +103,10 @@ def city_domain(readings: DataFrame) -> DataFrame:
     """Distinct non-null city names with their 1-based rank in code-point order.
 
     Spark compares strings by their UTF-8 bytes, which orders them by code point.
-    The distinct names are few (one per place and spelling), so numbering them
-    is a small global window.
+    Numbering uses the segmented scan over a prefix of each name's bytes, so even
+    a very large set of names is numbered without a single-task global window.
     """
     names = readings.where(F.col("CityName").isNotNull()).select("CityName").distinct()
-    return names.select("CityName", F.row_number().over(Window.orderBy("CityName")).cast("int").alias("ordinal"))
+    numbered = ordered.row_number(names, [], [F.col("CityName").asc()], ordered.string_position(F.col("CityName")),
+                                  "ordinal")
+    return numbered.select("CityName", F.col("ordinal").cast("int").alias("ordinal"))

@@ -128,6 +128,17 @@ def segment(df: DataFrame, keys: list, position: Column, rows_per_segment: int |
     return Segmented(d.drop("_segx", "_lo", "_w"), list(keys), segments, counts)
 
 
+def string_position(text: Column, prefix_bytes: int = 6) -> Column:
+    """A number that never decreases as strings increase in code-point order.
+
+    Spark orders strings by their UTF-8 bytes; the first ``prefix_bytes`` bytes,
+    read as a big-endian number, keep that order (strings sharing a prefix tie,
+    which only puts them in the same segment).
+    """
+    head = F.hex(F.substring(F.encode(text, "UTF-8"), 1, prefix_bytes))
+    return F.conv(F.rpad(head, 2 * prefix_bytes, "0"), 16, 10).cast("double")
+
+
 def _local_window(keys: list, order: list) -> Window:
     return Window.partitionBy(*keys, SEG).orderBy(*order)
 

@@ -91,3 +91,14 @@ def test_hot_key_is_spread_over_segments(spark, rows):
     for r in per_key.collect():
         if r["n"] > 1000:
             assert r["segs"] >= r["n"] // 400
+
+
+@pytest.mark.parametrize("size", [1, 2, 10_000_000])
+def test_row_number_by_string_position(spark, size):
+    # Made-up names sharing long prefixes, for the test only.
+    names = ["", "a", "ab", "abcdefgh", "abcdefgi", "abcdefg", "Zürich", "Zurich", "zebra", "Ärhus", "b" * 300]
+    df = spark.createDataFrame([(n,) for n in names], "CityName string")
+    got = ordered.row_number(df, [], [F.col("CityName").asc()], ordered.string_position(F.col("CityName")),
+                             "rn", size)
+    expected = {n: i + 1 for i, n in enumerate(sorted(names, key=lambda x: x.encode("utf-8")))}
+    assert {r["CityName"]: r["rn"] for r in got.collect()} == expected
