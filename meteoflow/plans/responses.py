@@ -48,6 +48,13 @@ def publish_readings(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return publish_classified(spark, classified_responses(spark, data_dir), work)
 
 
+def outbound_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The audit table of every attempted message, as written by :func:`publish_readings`."""
+    work = out_dir or new_work_dir(spark, "outbound_audit")
+    publish_classified(spark, classified_responses(spark, data_dir), work)
+    return spark.read.parquet(f"{work}/audit")
+
+
 def api_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return RS.api_error_rates(classified_responses(spark, data_dir))
 

@@ -82,6 +82,13 @@ def heavy_hitter_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     return TS.heavy_hitter_cities(decoded_topic(spark, data_dir))
 
 
+def assign_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Surrogate keys for every topic record: 1..n densely in (partition, offset) order."""
+    rows = topic_records(spark, data_dir).select(F.col("partition").alias("src_partition"),
+                                                 F.col("offset").alias("src_offset"))
+    return MSG.assign_dense_ids(rows, 0, order=("src_partition", "src_offset"))
+
+
 def ingest_records(spark: SparkSession, records: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
     """Decode records, quarantine rejects and append accepted readings to the table at ``table_path``.
 
@@ -164,6 +171,12 @@ def send_log_vs_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 # Reference SQL (DuckDB, tables registered as views under their names) stating
 # what each job above returns; the tests compare the jobs with it.
 
+ASSIGN_IDS_SQL = """
+SELECT "partition" AS src_partition, "offset" AS src_offset,
+       row_number() OVER (ORDER BY "partition", "offset") AS id
+FROM topic_records
+"""
+
 PARTITION_BALANCE_SQL = """
 SELECT topic, "partition", count(*) AS records, min("offset") AS min_offset, max("offset") AS max_offset,
        min("timestamp") AS first_ts, max("timestamp") AS last_ts, count(*) FILTER (WHERE value IS NULL) AS null_values,

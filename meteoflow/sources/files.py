@@ -121,3 +121,18 @@ def upsert_snapshot(spark: SparkSession, updates: DataFrame, path: str, keys: li
     target = f"{path}/v={next_version(spark, path)}"
     out.write.mode("errorifexists").parquet(target)
     return spark.read.schema(schema).parquet(target)
+
+
+READINGS_DDL = """CREATE TABLE IF NOT EXISTS {name} (
+  id BIGINT NOT NULL, CityName STRING, Temperature DOUBLE, Humidity INT, CreationTime TIMESTAMP_NTZ
+) USING parquet LOCATION '{location}'"""
+
+
+def create_readings_table(spark: SparkSession, name: str, location: str) -> DataFrame:
+    """Register the readings table in the catalog (creating it if absent) at ``location``.
+
+    BI tools and SQL users then query it by name; the files at ``location`` stay
+    the source of truth, so another session re-attaches with the same statement.
+    """
+    spark.sql(READINGS_DDL.format(name=name, location=location))
+    return spark.table(name)

@@ -147,3 +147,23 @@ def test_climate_clusters_assign_every_city(spark, odd):
     cities = readings(spark, odd).where("CityName IS NOT NULL AND Temperature IS NOT NULL AND Humidity IS NOT NULL")
     assert {r["CityName"] for r in got} <= {r["CityName"] for r in cities.select("CityName").distinct().collect()}
     assert len({r["cluster"] for r in got}) <= 3 and len(got) >= 3
+
+
+def test_create_readings_table_in_catalog(spark, tiny, tmp_path):
+    from meteoflow.sources import files
+    location = str(tmp_path / "catalog_readings")
+    t = files.create_readings_table(spark, "readings_catalog_test", location)
+    assert t.count() == 0 and t.columns == ["id", "CityName", "Temperature", "Humidity", "CreationTime"]
+    readings(spark, tiny).write.insertInto("readings_catalog_test")
+    again = files.create_readings_table(spark, "readings_catalog_test", location)
+    assert again.count() == readings(spark, tiny).count()
+
+
+def test_outbound_audit_has_every_attempt(spark, odd, tmp_path):
+    from meteoflow.plans import responses as P
+    audit = P.outbound_audit(spark, odd, str(tmp_path / "audit"))
+    raw = spark.read.parquet(f"{odd}/api_responses.parquet")
+    assert audit.count() == raw.count()
+    ok = audit.where("reason IS NULL")
+    assert ok.where("message IS NULL").count() == 0
+    assert audit.where("reason IS NOT NULL AND message IS NOT NULL").count() == 0

@@ -39,6 +39,7 @@ CASES = [
     ("fill_missing_temperatures", R.fill_missing_temperatures, R.FILL_MISSING_TEMPERATURES_SQL),
     ("temperature_outliers", R.temperature_outliers, R.TEMPERATURE_OUTLIERS_SQL),
     ("partition_balance", TP.partition_balance, TP.PARTITION_BALANCE_SQL),
+    ("assign_ids", TP.assign_ids, TP.ASSIGN_IDS_SQL),
     ("offset_gaps", TP.offset_gaps, TP.OFFSET_GAPS_SQL),
     ("duplicate_messages", TP.duplicate_messages, TP.DUPLICATE_MESSAGES_SQL),
 ]
