@@ -128,6 +128,30 @@ def segment(df: DataFrame, keys: list, position: Column, rows_per_segment: int |
     return Segmented(d.drop("_segx", "_lo", "_w"), list(keys), segments, counts)
 
 
+def nearest_valid(df: DataFrame, keys: list, order: list, position: Column, value: Column, valid: Column,
+                  before_out: str, after_out: str, rows_per_segment: int | None = None) -> DataFrame:
+    """``value`` of the nearest earlier and the nearest later row of the key where ``valid`` holds.
+
+    Both directions share one segmentation and one shuffle.
+    """
+    s = segment(df.withColumn("_ordv", F.when(valid, value)), keys, position, rows_per_segment)
+    wl = _local_window(keys, order)
+    local = (s.df.withColumn("_lrn", F.row_number().over(wl))
+             .withColumn("_lb", F.last("_ordv", ignorenulls=True).over(wl.rowsBetween(Window.unboundedPreceding, -1)))
+             .withColumn("_la", F.first("_ordv", ignorenulls=True).over(wl.rowsBetween(1, Window.unboundedFollowing))))
+    present = F.when(F.col("_ordv").isNotNull(), F.col("_lrn"))
+    summary = local.groupBy(*keys, SEG).agg(F.max_by("_ordv", present).alias("_slast"),
+                                            F.min_by("_ordv", present).alias("_sfirst"))
+    wc = _carry_window(keys)
+    carry = summary.select(
+        *keys, SEG,
+        F.last("_slast", ignorenulls=True).over(wc.rowsBetween(Window.unboundedPreceding, -1)).alias("_cb"),
+        F.first("_sfirst", ignorenulls=True).over(wc.rowsBetween(1, Window.unboundedFollowing)).alias("_ca"))
+    res = _join_carry(local, carry, s)
+    return (res.withColumn(before_out, F.coalesce("_lb", "_cb")).withColumn(after_out, F.coalesce("_la", "_ca"))
+            .drop("_ordv", "_lrn", "_lb", "_la", "_cb", "_ca", SEG))
+
+
 def string_position(text: Column, prefix_bytes: int = 6) -> Column:
     """A number that never decreases as strings increase in code-point order.
 

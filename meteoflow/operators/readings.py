@@ -70,8 +70,12 @@ def temperature_change(readings: DataFrame) -> DataFrame:
 
 
 def feed_gaps(readings: DataFrame, threshold_seconds: int = 3600) -> DataFrame:
-    """Periods longer than ``threshold_seconds`` between consecutive distinct reading times of a city."""
-    times = _timed(readings).select(KEY, TIME).distinct()
+    """Periods longer than ``threshold_seconds`` between consecutive distinct reading times of a city.
+
+    Repeated times need no de-duplication (a shuffle of every row): they give a
+    zero gap, which never passes the threshold.
+    """
+    times = _timed(readings).select(KEY, TIME)
     prev = ordered.previous_rows(times, [KEY], [F.col(TIME).asc()], ntz_micros(TIME), [TIME], 1, "_prev")
     start = F.get(F.col("_prev"), 0)[TIME]
     gaps = prev.select(KEY, start.alias("gap_start"), F.col(TIME).alias("gap_end"),
@@ -194,10 +198,7 @@ def fill_missing_temperatures(readings: DataFrame) -> DataFrame:
     rows = _timed(readings).select("id", KEY, TIME, "Temperature")
     good = F.col("Temperature").isNotNull() & ~F.isnan("Temperature")
     point = F.struct(ntz_micros(TIME).alias("m"), F.col("Temperature").alias("t"))
-    pos = ntz_micros(TIME)
-    before = ordered.last_valid_before(rows, [KEY], _time_order(), pos, point, good, "_before")
-    after = ordered.last_valid_before(before, [KEY], [F.col(TIME).desc(), F.col("id").desc()], -pos, point, good,
-                                      "_after")
+    after = ordered.nearest_valid(rows, [KEY], _time_order(), ntz_micros(TIME), point, good, "_before", "_after")
     b, a = F.col("_before"), F.col("_after")
     m = ntz_micros(TIME)
     span = (a["m"] - b["m"]).cast("double")

@@ -20,8 +20,12 @@ def partition_balance(records: DataFrame) -> DataFrame:
 
 
 def offset_gaps(records: DataFrame) -> DataFrame:
-    """Maximal runs of absent offsets between each partition's lowest and highest offset."""
-    offsets = records.select("topic", "partition", "offset").distinct()
+    """Maximal runs of absent offsets between each partition's lowest and highest offset.
+
+    A repeated position gives a zero step and no gap, so positions need no
+    de-duplication shuffle first.
+    """
+    offsets = records.select("topic", "partition", "offset")
     prev = ordered.previous_rows(offsets, ["topic", "partition"], [F.col("offset").asc()], F.col("offset"),
                                  ["offset"], 1, "_prev")
     before = F.get(F.col("_prev"), 0)["offset"]

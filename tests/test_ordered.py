@@ -102,3 +102,16 @@ def test_row_number_by_string_position(spark, size):
                              "rn", size)
     expected = {n: i + 1 for i, n in enumerate(sorted(names, key=lambda x: x.encode("utf-8")))}
     assert {r["CityName"]: r["rn"] for r in got.collect()} == expected
+
+
+@pytest.mark.parametrize("size", SEGMENT_SIZES)
+def test_nearest_valid_both_ways(rows, size):
+    good = F.col("Temperature").isNotNull()
+    got = ordered.nearest_valid(rows, ["CityName"], _order(), ntz_micros("CreationTime"), F.col("id"), good,
+                                "b", "a", size)
+    w = Window.partitionBy("CityName").orderBy(*_order())
+    want = (rows.withColumn("b", F.last(F.when(good, F.col("id")), ignorenulls=True).over(
+        w.rowsBetween(Window.unboundedPreceding, -1)))
+            .withColumn("a", F.first(F.when(good, F.col("id")), ignorenulls=True).over(
+                w.rowsBetween(1, Window.unboundedFollowing))))
+    assert_same_rows(got.select("id", "b", "a").collect(), want.select("id", "b", "a").collect(), label="nearest")
