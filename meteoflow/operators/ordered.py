@@ -23,6 +23,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 SEG = "_seg"
 ROWS_PER_SEGMENT_CONF = "spark.meteoflow.scan.rowsPerSegment"
@@ -75,7 +76,8 @@ def materialized(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def segment(df: DataFrame, keys: list, position: Column, rows_per_segment: int | None = None) -> Segmented:
+def segment(df: DataFrame, keys: list, position: Column, rows_per_segment: int | None = None,
+            refine: bool = False) -> Segmented:
     """Add SEG, the segment of each row within its key.
 
     ``position`` is a numeric column that never decreases along the ordering
@@ -83,6 +85,11 @@ def segment(df: DataFrame, keys: list, position: Column, rows_per_segment: int |
     segment -1, ahead of all others. Per-key statistics (a row per key) are
     collected in one small job and broadcast when there are at most
     MAX_BROADCAST_KEYS keys; beyond that one width serves all keys.
+
+    Widths assume positions spread evenly over their range, which holds for
+    times, ids and offsets. For positions that bunch up (values such as delays),
+    ``refine=True`` counts the rows of each segment and splits every segment
+    holding more than twice the target again over its own range.
     """
     rows = _rows_per_segment(df, rows_per_segment)
     spark = df.sparkSession
@@ -125,7 +132,45 @@ def segment(df: DataFrame, keys: list, position: Column, rows_per_segment: int |
         d = d.withColumn("_lo", F.lit(g["lo"]).cast("double")).withColumn("_w", F.lit(w))
         segments = g["keys"] * (int(span / w) + 2)
     d = d.withColumn(SEG, F.coalesce(F.floor((F.col("_segx") - F.col("_lo")) / F.col("_w")), F.lit(-1)).cast("long"))
-    return Segmented(d.drop("_segx", "_lo", "_w"), list(keys), segments, counts)
+    d = d.drop("_lo", "_w")
+    if refine:
+        d, segments = _refine(d, keys, rows, segments)
+    return Segmented(d.drop("_segx"), list(keys), segments, counts)
+
+
+_SPLIT = 64          # most sub-segments a segment is split into per round
+_ROUNDS = 2          # refinement rounds
+
+
+def _refine(d: DataFrame, keys: list, rows: int, segments: int) -> tuple:
+    """Split segments holding more than twice ``rows`` rows by equal-depth boundaries.
+
+    Each round counts rows per segment (partial aggregation), takes approximate
+    quantiles of the position over the overfull segments only, and gives each of
+    their rows a sub-segment: the number of boundaries at or below its position.
+    Segment ids are scaled so the order of (segment, sub-segment) is kept.
+    """
+    for _ in range(_ROUNDS):
+        counts = d.groupBy(*keys, SEG).agg(F.count(F.lit(1)).alias("_c")).where(F.col("_c") > 2 * rows)
+        # At most total rows / (2 * rows) segments can be this full.
+        over = counts.limit(MAX_BROADCAST_SEGMENTS).collect()
+        if not over:
+            break
+        m = min(_SPLIT, max(2, math.ceil(max(r["_c"] for r in over) / rows)))
+        fractions = [i / m for i in range(1, m)]
+        full = d.sparkSession.createDataFrame([tuple(r[k] for k in keys) + (r[SEG],) for r in over],
+                                              counts.select(*keys, SEG).schema)
+        inside = join_on_keys(d, full.withColumn("_in", F.lit(True)), keys + [SEG], broadcast=True)
+        bounds = (inside.where(F.col("_in")).groupBy(*keys, SEG)
+                  .agg(F.percentile_approx("_segx", fractions, 10_000).alias("_b")).collect())
+        table = d.sparkSession.createDataFrame(
+            [tuple(r[k] for k in keys) + (r[SEG], [float(b) for b in r["_b"]]) for r in bounds],
+            counts.select(*keys, SEG).schema.add("_b", T.ArrayType(T.DoubleType())))
+        d = join_on_keys(d, table, keys + [SEG], broadcast=True)
+        sub = F.coalesce(F.size(F.filter("_b", lambda b: b <= F.col("_segx"))), F.lit(0))
+        d = d.withColumn(SEG, F.col(SEG) * _SPLIT + sub).drop("_b")
+        segments = segments + len(bounds) * m
+    return d, segments
 
 
 def nearest_valid(df: DataFrame, keys: list, order: list, position: Column, value: Column, valid: Column,
@@ -275,7 +320,7 @@ def values_at_ranks(df: DataFrame, keys: list, value: str, targets: dict,
     data = df.where(F.col(value).isNotNull()).select(*keys, value)
     if materialize:
         data = materialized(data)
-    s = segment(data, keys, F.col(value), rows_per_segment)
+    s = segment(data, keys, F.col(value), rows_per_segment, refine=True)
     order = [F.col(value).asc()]
     local = s.df.withColumn("_lrn", F.row_number().over(_local_window(keys, order)))
     summary = local.groupBy(*keys, SEG).agg(F.count(F.lit(1)).alias("_cnt"))

@@ -115,3 +115,19 @@ def test_nearest_valid_both_ways(rows, size):
             .withColumn("a", F.first(F.when(good, F.col("id")), ignorenulls=True).over(
                 w.rowsBetween(1, Window.unboundedFollowing))))
     assert_same_rows(got.select("id", "b", "a").collect(), want.select("id", "b", "a").collect(), label="nearest")
+
+
+def test_refined_segments_bound_bunched_values(spark):
+    # Made-up heavy-tailed values: most are tiny, a few are huge.
+    vals = [(i % 3, float(i % 97) / 1000.0 if i % 50 else float(i) * 1000.0) for i in range(6000)]
+    df = spark.createDataFrame(vals, "k int, v double")
+    plain = ordered.segment(df, ["k"], F.col("v"), rows_per_segment=100)
+    fine = ordered.segment(df, ["k"], F.col("v"), rows_per_segment=100, refine=True)
+    biggest = lambda s: s.df.groupBy("k", ordered.SEG).count().agg(F.max("count")).first()[0]
+    assert biggest(plain) > 1000
+    assert biggest(fine) <= 400
+    n = F.col("_n")
+    got = ordered.values_at_ranks(df, ["k"], "v", {"p": F.ceil(n * 0.95), "q": F.ceil(n * 0.5)}, 100)
+    for r in got.collect():
+        xs = sorted(v for k, v in vals if k == r["k"])
+        assert r["p"] == xs[-(-95 * len(xs) // 100) - 1] and r["q"] == xs[-(-len(xs) // 2) - 1]
