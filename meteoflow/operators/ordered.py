@@ -133,7 +133,8 @@ def segment(df: DataFrame, keys: list, position: Column, rows_per_segment: int |
         segments = g["keys"] * (int(span / w) + 2)
     d = d.withColumn(SEG, F.coalesce(F.floor((F.col("_segx") - F.col("_lo")) / F.col("_w")), F.lit(-1)).cast("long"))
     d = d.drop("_lo", "_w")
-    if refine:
+    largest = max((r["_n"] for r in collected), default=0)
+    if refine and (len(collected) > MAX_BROADCAST_KEYS or largest > 2 * rows):
         d, segments = _refine(d, keys, rows, segments)
     return Segmented(d.drop("_segx"), list(keys), segments, counts)
 
@@ -173,25 +174,29 @@ def _refine(d: DataFrame, keys: list, rows: int, segments: int) -> tuple:
     return d, segments
 
 
-def nearest_valid(df: DataFrame, keys: list, order: list, position: Column, value: Column, valid: Column,
-                  before_out: str, after_out: str, rows_per_segment: int | None = None) -> DataFrame:
+def nearest_valid(df: DataFrame, keys: list, order: list, reverse_order: list, position: Column, value: Column,
+                  valid: Column, before_out: str, after_out: str, rows_per_segment: int | None = None) -> DataFrame:
     """``value`` of the nearest earlier and the nearest later row of the key where ``valid`` holds.
 
-    Both directions share one segmentation and one shuffle.
+    ``reverse_order`` is ``order`` with every direction flipped. Both directions
+    share one segmentation and one shuffle; each uses a running frame (a frame
+    reaching to the end of the partition would cost quadratic time).
     """
     s = segment(df.withColumn("_ordv", F.when(valid, value)), keys, position, rows_per_segment)
-    wl = _local_window(keys, order)
-    local = (s.df.withColumn("_lrn", F.row_number().over(wl))
-             .withColumn("_lb", F.last("_ordv", ignorenulls=True).over(wl.rowsBetween(Window.unboundedPreceding, -1)))
-             .withColumn("_la", F.first("_ordv", ignorenulls=True).over(wl.rowsBetween(1, Window.unboundedFollowing))))
+    running = Window.unboundedPreceding
+    local = (s.df.withColumn("_lrn", F.row_number().over(_local_window(keys, order)))
+             .withColumn("_lb", F.last("_ordv", ignorenulls=True).over(
+                 _local_window(keys, order).rowsBetween(running, -1)))
+             .withColumn("_la", F.last("_ordv", ignorenulls=True).over(
+                 _local_window(keys, reverse_order).rowsBetween(running, -1))))
     present = F.when(F.col("_ordv").isNotNull(), F.col("_lrn"))
     summary = local.groupBy(*keys, SEG).agg(F.max_by("_ordv", present).alias("_slast"),
                                             F.min_by("_ordv", present).alias("_sfirst"))
-    wc = _carry_window(keys)
     carry = summary.select(
         *keys, SEG,
-        F.last("_slast", ignorenulls=True).over(wc.rowsBetween(Window.unboundedPreceding, -1)).alias("_cb"),
-        F.first("_sfirst", ignorenulls=True).over(wc.rowsBetween(1, Window.unboundedFollowing)).alias("_ca"))
+        F.last("_slast", ignorenulls=True).over(_carry_window(keys).rowsBetween(running, -1)).alias("_cb"),
+        F.last("_sfirst", ignorenulls=True).over(
+            Window.partitionBy(*keys).orderBy(F.col(SEG).desc()).rowsBetween(running, -1)).alias("_ca"))
     res = _join_carry(local, carry, s)
     return (res.withColumn(before_out, F.coalesce("_lb", "_cb")).withColumn(after_out, F.coalesce("_la", "_ca"))
             .drop("_ordv", "_lrn", "_lb", "_la", "_cb", "_ca", SEG))

@@ -198,7 +198,8 @@ def fill_missing_temperatures(readings: DataFrame) -> DataFrame:
     rows = _timed(readings).select("id", KEY, TIME, "Temperature")
     good = F.col("Temperature").isNotNull() & ~F.isnan("Temperature")
     point = F.struct(ntz_micros(TIME).alias("m"), F.col("Temperature").alias("t"))
-    after = ordered.nearest_valid(rows, [KEY], _time_order(), ntz_micros(TIME), point, good, "_before", "_after")
+    after = ordered.nearest_valid(rows, [KEY], _time_order(), [F.col(TIME).desc(), F.col("id").desc()],
+                                  ntz_micros(TIME), point, good, "_before", "_after")
     b, a = F.col("_before"), F.col("_after")
     m = ntz_micros(TIME)
     span = (a["m"] - b["m"]).cast("double")

@@ -107,8 +107,8 @@ def test_row_number_by_string_position(spark, size):
 @pytest.mark.parametrize("size", SEGMENT_SIZES)
 def test_nearest_valid_both_ways(rows, size):
     good = F.col("Temperature").isNotNull()
-    got = ordered.nearest_valid(rows, ["CityName"], _order(), ntz_micros("CreationTime"), F.col("id"), good,
-                                "b", "a", size)
+    got = ordered.nearest_valid(rows, ["CityName"], _order(), [F.col("CreationTime").desc(), F.col("id").desc()],
+                                ntz_micros("CreationTime"), F.col("id"), good, "b", "a", size)
     w = Window.partitionBy("CityName").orderBy(*_order())
     want = (rows.withColumn("b", F.last(F.when(good, F.col("id")), ignorenulls=True).over(
         w.rowsBetween(Window.unboundedPreceding, -1)))
