@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meteoflow.functions.timecols import ntz_micros
 from meteoflow.session import new_work_dir
 from meteoflow.sources import files
 from meteoflow.sources.tables import stream_table
@@ -49,7 +50,8 @@ def stream_reject_counts(spark: SparkSession, data_dir: str, work: str | None =
 
 def stream_hourly_city_stats(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     w = work or new_work_dir(spark, "stream_hourly_city_stats")
-    bucket = F.date_format(F.date_trunc("week", "window_start"), "yyyy-MM-dd")
+    # Week number since 1970, computed without the session time zone.
+    bucket = F.floor(ntz_micros("window_start") / F.lit(7 * 86_400 * 1_000_000)).cast("string")
     _await(J.start_keyed_updates(J.hourly_city_stats_frame(_topic(spark, data_dir)), f"{w}/stats",
                                  ["CityName", "window_start"], bucket, f"{w}/checkpoint", J.HOURLY_SCHEMA,
                                  available_now=True))
