@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 MICROS_PER_SECOND = 1_000_000
 
 
@@ -17,13 +16,35 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+MICROS_PER_DAY = 86_400 * MICROS_PER_SECOND
+
+
 def ntz_micros(ntz) -> Column:
-    """Microseconds from 1970-01-01 00:00:00 to a zoneless time (read as UTC)."""
-    return F.timestamp_diff("MICROSECOND", F.expr(EPOCH_NTZ), _col(ntz))
+    """Microseconds from 1970-01-01 00:00:00 to a zoneless time (read as UTC).
+
+    Built from the calendar fields, because Spark's timestamp difference on
+    zoneless times passes through the session time zone (and shifts times that
+    fall in a daylight-saving gap).
+    """
+    t = _col(ntz)
+    return (F.unix_date(t.cast("date")).cast("long") * F.lit(MICROS_PER_DAY)
+            + F.hour(t).cast("long") * F.lit(3_600 * MICROS_PER_SECOND)
+            + F.minute(t).cast("long") * F.lit(60 * MICROS_PER_SECOND)
+            + (F.date_part(F.lit("SECOND"), t) * F.lit(MICROS_PER_SECOND)).cast("long"))
 
 
 def micros_to_ntz(micros) -> Column:
-    return F.timestamp_add("MICROSECOND", _col(micros), F.expr(EPOCH_NTZ))
+    """The zoneless time ``micros`` microseconds after 1970-01-01 00:00:00 (inverse of :func:`ntz_micros`)."""
+    m = _col(micros)
+    days = F.floor(m / F.lit(MICROS_PER_DAY))
+    rest = m - days * F.lit(MICROS_PER_DAY)
+    d = F.date_from_unix_date(days.cast("int"))
+    secs = (F.pmod(rest, F.lit(60 * MICROS_PER_SECOND)).cast("decimal(20,0)") / F.lit(MICROS_PER_SECOND)).cast(
+        "decimal(8,6)")
+    return F.make_timestamp_ntz(F.year(d), F.month(d), F.dayofmonth(d),
+                                F.floor(rest / F.lit(3_600 * MICROS_PER_SECOND)).cast("int"),
+                                F.floor(F.pmod(rest, F.lit(3_600 * MICROS_PER_SECOND)) / F.lit(60 * MICROS_PER_SECOND))
+                                .cast("int"), secs)
 
 
 def instant_micros(ts) -> Column:
@@ -61,7 +82,9 @@ def utc_date(ts) -> Column:
 
 def seconds_between_ntz(earlier, later) -> Column:
     """Whole seconds from ``earlier`` to ``later`` (zoneless), truncated toward zero."""
-    return F.timestamp_diff("SECOND", _col(earlier), _col(later))
+    diff = ntz_micros(later) - ntz_micros(earlier)
+    return F.when(diff >= 0, F.floor(diff / F.lit(MICROS_PER_SECOND))).otherwise(
+        -F.floor(-diff / F.lit(MICROS_PER_SECOND))).cast("long")
 
 
 def lag_seconds(instant, ntz) -> Column:
