@@ -29,6 +29,15 @@ def list_dirs(spark: SparkSession, path: str) -> list:
     return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
 
 
+def delete_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder this run created itself (staging data, superseded snapshots)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(p):
+        fs.delete(p, True)
+
+
 def ensure_table(spark: SparkSession, path: str, schema: T.StructType, partition_by: list | None = None) -> None:
     """Create an empty Parquet table with ``schema`` at ``path`` if none is there."""
     if exists(spark, path):
@@ -86,6 +95,7 @@ def merge_by_key(spark: SparkSession, updates: DataFrame, path: str, keys: list,
         merged = upd
     merged.write.mode("overwrite").partitionBy("bucket").parquet(staging)
     replace_partitions(spark.read.parquet(staging), path, ["bucket"])
+    delete_own(spark, staging)
 
 
 def next_version(spark: SparkSession, path: str) -> int:

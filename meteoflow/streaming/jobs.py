@@ -97,12 +97,22 @@ def summary_aggregates() -> list:
 
 
 def start_snapshot_query(frame: DataFrame, out_path: str, checkpoint: str, mode: str = "complete",
-                         available_now: bool = False, interval: str | None = None) -> StreamingQuery:
-    """Write each complete result of an aggregating stream as a new numbered snapshot."""
+                         available_now: bool = False, interval: str | None = None,
+                         keep: int = 3) -> StreamingQuery:
+    """Write each complete result of an aggregating stream as a new numbered snapshot.
+
+    Readers take the newest complete snapshot. Of the snapshots this query run
+    wrote, only the newest ``keep`` are kept.
+    """
     spark = frame.sparkSession
+    written = []
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_path}/v={batch_id + 1}")
+        target = f"{out_path}/v={batch_id + 1}"
+        batch.write.mode("overwrite").parquet(target)
+        written.append(target)
+        while len(written) > keep:
+            files.delete_own(spark, written.pop(0))
 
     writer = frame.writeStream.outputMode(mode).foreachBatch(process).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, interval).start()

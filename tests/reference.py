@@ -21,17 +21,30 @@ class _Number(str):
     pass
 
 
+def _dump(v) -> str:
+    """Compact JSON of a parsed value, numbers as written."""
+    if v is None:
+        return "null"
+    if isinstance(v, bool):
+        return "true" if v else "false"
+    if isinstance(v, _Number):
+        return str(v)
+    if isinstance(v, str):
+        return json.dumps(v, ensure_ascii=False)
+    if isinstance(v, _Pairs):
+        return "{" + ",".join(json.dumps(k, ensure_ascii=False) + ":" + _dump(x) for k, x in v) + "}"
+    return "[" + ",".join(_dump(x) for x in v) + "]"
+
+
 def _text(v):
     """A JSON value as text, the way a string-valued map holds it."""
     if v is None:
         return None
     if isinstance(v, _Number):
         return str(v)
-    if isinstance(v, str):
+    if isinstance(v, str) and not isinstance(v, _Number):
         return v
-    if isinstance(v, bool):
-        return "true" if v else "false"
-    return json.dumps(v)
+    return _dump(v)
 
 
 def decode_message(value: bytes | None, by: str = "position"):

@@ -71,6 +71,14 @@ CASES = [
     b'\xff{"CityName":"A"}',
     b'',
     None,
+    b'{"CityName":"\xed\xa0\x80","Temperature":1,"Humidity":1,"CreationTime":"2024-01-01 00:00:00"}',
+    b'{"CityName":"\xc0\xaf","Temperature":1,"Humidity":1,"CreationTime":"2024-01-01 00:00:00"}',
+    b'{"CityName":"\xf0\x9f\x8c\xa7","Temperature":1,"Humidity":1,"CreationTime":"2024-01-01 00:00:00"}',
+    b'{"CityName":"A","Temperature":" 280.5 ","Humidity":"81","CreationTime":"2024-01-01 00:00:00"}',
+    b'{"CityName":"A","Temperature":"2.8e2","Humidity":"8.1E1","CreationTime":"2024-01-01 00:00:00"}',
+    b'{"CityName":"A","Temperature":"280.5d","Humidity":81,"CreationTime":"2024-01-01 00:00:00"}',
+    b'{"CityName":"A","Temperature":280.5,"Humidity":81,"CreationTime":"2024-01-01T00:00:00"}',
+    b'{"CityName":{"x":1},"Temperature":280.5,"Humidity":81,"CreationTime":"2024-01-01 00:00:00"}',
 ]
 
 

@@ -167,3 +167,28 @@ def test_outbound_audit_has_every_attempt(spark, odd, tmp_path):
     ok = audit.where("reason IS NULL")
     assert ok.where("message IS NULL").count() == 0
     assert audit.where("reason IS NOT NULL AND message IS NOT NULL").count() == 0
+
+
+def test_log_error_summary_on_data(spark, odd):
+    from meteoflow.plans import logs as LG2
+    rows = pq.read_table(os.path.join(odd, "log_lines.parquet")).to_pylist()
+    files = collections.defaultdict(list)
+    for r in rows:
+        files[r["file"]].append(r)
+    expected = []
+    for f, rs in files.items():
+        rs.sort(key=lambda r: r["line_no"])
+        lines = [r["line"] for r in rs]
+        types, open_tb = set(), False
+        for line in lines:
+            if line[:1].isspace():
+                continue
+            if open_tb:
+                types.add(line.split(": ", 1)[0])
+            open_tb = line == "Traceback (most recent call last):"
+        expected.append((f, len(lines), sum(l.startswith(PREFIX) for l in lines),
+                         sum(l.startswith("WARNING:root:Key: ") for l in lines),
+                         sum(l.startswith("ERROR:") for l in lines),
+                         sum(l == "Traceback (most recent call last):" for l in lines), tuple(sorted(types))))
+    got = [tuple(r)[:6] + (tuple(r[6]),) for r in LG2.log_error_summary(spark, odd).collect()]
+    assert sorted(got) == sorted(expected)
