@@ -84,11 +84,13 @@ def merge_by_key(spark: SparkSession, updates: DataFrame, path: str, keys: list,
     """
     upd = updates.withColumn("bucket", bucket).dropDuplicates(keys + ["bucket"])
     upd = upd.select(*[f.name for f in schema.fields], "bucket")
-    touched = [r["bucket"] for r in upd.select("bucket").distinct().collect()]
-    if not touched:
+    if upd.isEmpty():
         return
     if exists(spark, path):
-        current = spark.read.parquet(path).where(F.col("bucket").isin(touched))
+        # A semi-join on the partition column lets dynamic partition pruning read
+        # only the touched buckets; the bucket list never reaches the driver.
+        touched = upd.select("bucket").distinct()
+        current = spark.read.parquet(path).join(F.broadcast(touched), "bucket", "left_semi")
         kept = current.join(upd.select(*keys), keys, "left_anti").select(*upd.columns)
         merged = kept.unionByName(upd)
     else:
