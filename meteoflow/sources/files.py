@@ -73,6 +73,10 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list) -> None:
      .partitionBy(*partition_by).parquet(path))
 
 
+# Largest number of touched buckets listed in a partition filter.
+MAX_LISTED_BUCKETS = 10_000
+
+
 def merge_by_key(spark: SparkSession, updates: DataFrame, path: str, keys: list, bucket: F.Column,
                  staging: str, schema: T.StructType) -> None:
     """Upsert ``updates`` into the table at ``path`` on ``keys``.
@@ -87,10 +91,15 @@ def merge_by_key(spark: SparkSession, updates: DataFrame, path: str, keys: list,
     if upd.isEmpty():
         return
     if exists(spark, path):
-        # A semi-join on the partition column lets dynamic partition pruning read
-        # only the touched buckets; the bucket list never reaches the driver.
         touched = upd.select("bucket").distinct()
-        current = spark.read.parquet(path).join(F.broadcast(touched), "bucket", "left_semi")
+        listed = touched.limit(MAX_LISTED_BUCKETS + 1).collect()
+        current = spark.read.parquet(path)
+        if len(listed) <= MAX_LISTED_BUCKETS:
+            # A short list prunes the untouched bucket folders before reading.
+            current = current.where(F.col("bucket").isin([r["bucket"] for r in listed]))
+        else:
+            # Most buckets are touched: read all, keep rows of touched buckets.
+            current = current.join(F.broadcast(touched), "bucket", "left_semi")
         kept = current.join(upd.select(*keys), keys, "left_anti").select(*upd.columns)
         merged = kept.unionByName(upd)
     else:
