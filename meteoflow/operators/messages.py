@@ -43,7 +43,7 @@ def assign_dense_ids(rows: DataFrame, base=0, order=("partition", "offset"),
     bucket ``(partition, offset div bucket_size)``, a running sum over that small
     table gives each bucket its first id, and rows are numbered within buckets.
     Bucket boundaries are fixed numbers, so a replayed batch gets the same ids.
-    ``base`` is an int or a one-value Column (the highest id already used).
+    ``base`` is an int (the highest id already used).
     """
     p, o = order
     b = rows.withColumn("_bucket", F.floor(F.col(o) / F.lit(bucket_size)).cast("long"))
@@ -51,8 +51,10 @@ def assign_dense_ids(rows: DataFrame, base=0, order=("partition", "offset"),
     starts = counts.select(p, "_bucket", F.coalesce(F.sum("_cnt").over(
         Window.orderBy(p, "_bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_start"))
     local = b.withColumn("_lrn", F.row_number().over(Window.partitionBy(p, "_bucket").orderBy(o)))
-    # One row per bucket, so the table is bounded by offsets / bucket_size.
-    joined = local.join(F.broadcast(starts), [p, "_bucket"], "left")
+    # One row per bucket: offsets / bucket_size rows, which grows with the topic.
+    # Adaptive execution broadcasts it when its measured size is small and
+    # shuffle-joins it otherwise (buckets are bounded, so neither side skews).
+    joined = local.join(starts, [p, "_bucket"], "left")
     base_col = base if not isinstance(base, int) else F.lit(base)
     return joined.withColumn(out, (base_col + F.col("_start") + F.col("_lrn")).cast("long")).drop(
         "_bucket", "_lrn", "_start")

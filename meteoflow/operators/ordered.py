@@ -51,10 +51,9 @@ def _rows_per_segment(df: DataFrame, rows: int | None) -> int:
 
 def join_on_keys(left: DataFrame, right: DataFrame, keys: list, broadcast: bool,
                  how: str = "left") -> DataFrame:
-    """Join on ``keys`` treating NULL keys as equal; ``right`` brings its other columns."""
+    """Join on ``keys`` (at least one) treating NULL keys as equal; ``right`` brings its other columns."""
     if not keys:
-        right = F.broadcast(right) if broadcast else right
-        return left.crossJoin(right) if how == "inner" else left.join(right, how=how)
+        raise ValueError("join_on_keys needs at least one key")
     renamed = right
     for i, k in enumerate(keys):
         renamed = renamed.withColumnRenamed(k, f"_rk{i}")
@@ -333,7 +332,9 @@ def values_at_ranks(df: DataFrame, keys: list, value: str, targets: dict,
         F.sum("_cnt").over(_carry_window(keys).rowsBetween(Window.unboundedPreceding, -1)),
         F.lit(0)).alias("_base"))
     ranked = _join_carry(local, carry, s).withColumn("_rank", F.col("_base") + F.col("_lrn"))
-    if s.counts is not None:
+    if not keys:
+        ranked = ranked.withColumn("_n", F.lit(s.counts.first()["_n"]).cast("long"))
+    elif s.counts is not None:
         ranked = join_on_keys(ranked, s.counts, keys, broadcast=True)
     else:
         ranked = join_on_keys(ranked, data.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")), keys,

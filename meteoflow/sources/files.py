@@ -98,8 +98,9 @@ def merge_by_key(spark: SparkSession, updates: DataFrame, path: str, keys: list,
             # A short list prunes the untouched bucket folders before reading.
             current = current.where(F.col("bucket").isin([r["bucket"] for r in listed]))
         else:
-            # Most buckets are touched: read all, keep rows of touched buckets.
-            current = current.join(F.broadcast(touched), "bucket", "left_semi")
+            # Most buckets are touched: read all and keep rows of touched buckets
+            # (adaptive execution picks broadcast or shuffle by measured size).
+            current = current.join(touched, "bucket", "left_semi")
         kept = current.join(upd.select(*keys), keys, "left_anti").select(*upd.columns)
         merged = kept.unionByName(upd)
     else:
