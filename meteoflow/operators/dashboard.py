@@ -95,7 +95,7 @@ def temperature_series(readings: DataFrame) -> DataFrame:
     rows = readings.where(k.isNotNull() & F.col("CreationTime").isNotNull() & F.col("CityName").isNotNull())
     rows = rows.select("id", "CityName", "CreationTime", U.to_celsius(k).alias("Temperature"))
     numbered = ordered.row_number(rows, ["CityName"], [F.col("CreationTime").asc(), F.col("id").asc()],
-                                  ntz_micros("CreationTime"), "seq")
+                                  ntz_micros("CreationTime"), "seq", tiebreak=F.col("id"))
     return numbered.select("id", "CityName", "seq", "CreationTime", "Temperature")
 
 

@@ -76,7 +76,7 @@ def materialized(df: DataFrame) -> DataFrame:
 
 
 def segment(df: DataFrame, keys: list, position: Column, rows_per_segment: int | None = None,
-            refine: bool = False) -> Segmented:
+            refine: bool = True, tiebreak: Column | None = None) -> Segmented:
     """Add SEG, the segment of each row within its key.
 
     ``position`` is a numeric column that never decreases along the ordering
@@ -85,14 +85,16 @@ def segment(df: DataFrame, keys: list, position: Column, rows_per_segment: int |
     collected in one small job and broadcast when there are at most
     MAX_BROADCAST_KEYS keys; beyond that one width serves all keys.
 
-    Widths assume positions spread evenly over their range, which holds for
-    times, ids and offsets. For positions that bunch up (values such as delays),
-    ``refine=True`` counts the rows of each segment and splits every segment
-    holding more than twice the target again over its own range.
+    Widths assume positions spread evenly over their range. When a key holds
+    more than twice the target, ``refine`` counts the rows of each segment and
+    splits every segment holding more than twice the target at approximate
+    quantiles of the position - or, when all its rows share one position (a pile
+    of copies), at quantiles of ``tiebreak``, the next ordering column.
     """
     rows = _rows_per_segment(df, rows_per_segment)
     spark = df.sparkSession
     d = df.withColumn("_segx", position.cast("double"))
+    d = d.withColumn("_tiex", (tiebreak if tiebreak is not None else F.lit(None)).cast("double"))
     stats = d.groupBy(*keys).agg(F.min("_segx").alias("_lo"), F.max("_segx").alias("_hi"),
                                  F.count(F.lit(1)).alias("_n"))
     collected = stats.limit(MAX_BROADCAST_KEYS + 1).collect()
@@ -135,7 +137,7 @@ def segment(df: DataFrame, keys: list, position: Column, rows_per_segment: int |
     largest = max((r["_n"] for r in collected), default=0)
     if refine and (len(collected) > MAX_BROADCAST_KEYS or largest > 2 * rows):
         d, segments = _refine(d, keys, rows, segments)
-    return Segmented(d.drop("_segx"), list(keys), segments, counts)
+    return Segmented(d.drop("_segx", "_tiex"), list(keys), segments, counts)
 
 
 _SPLIT = 64          # most sub-segments a segment is split into per round
@@ -146,42 +148,50 @@ def _refine(d: DataFrame, keys: list, rows: int, segments: int) -> tuple:
     """Split segments holding more than twice ``rows`` rows by equal-depth boundaries.
 
     Each round counts rows per segment (partial aggregation), takes approximate
-    quantiles of the position over the overfull segments only, and gives each of
-    their rows a sub-segment: the number of boundaries at or below its position.
-    Segment ids are scaled so the order of (segment, sub-segment) is kept.
+    quantiles over the overfull segments only - of the position, or of the
+    tie-breaker where every row of the segment has the same position - and gives
+    each of their rows a sub-segment: the number of boundaries at or below its
+    value. Segment ids are scaled so the order of (segment, sub-segment) is kept.
     """
     for _ in range(_ROUNDS):
-        counts = d.groupBy(*keys, SEG).agg(F.count(F.lit(1)).alias("_c")).where(F.col("_c") > 2 * rows)
+        counts = d.groupBy(*keys, SEG).agg(F.count(F.lit(1)).alias("_c"), F.min("_segx").alias("_lo2"),
+                                           F.max("_segx").alias("_hi2")).where(F.col("_c") > 2 * rows)
         # At most total rows / (2 * rows) segments can be this full.
         over = counts.limit(MAX_BROADCAST_SEGMENTS).collect()
         if not over:
             break
         m = min(_SPLIT, max(2, math.ceil(max(r["_c"] for r in over) / rows)))
         fractions = [i / m for i in range(1, m)]
-        full = d.sparkSession.createDataFrame([tuple(r[k] for k in keys) + (r[SEG],) for r in over],
-                                              counts.select(*keys, SEG).schema)
-        inside = join_on_keys(d, full.withColumn("_in", F.lit(True)), keys + [SEG], broadcast=True)
-        bounds = (inside.where(F.col("_in")).groupBy(*keys, SEG)
-                  .agg(F.percentile_approx("_segx", fractions, 10_000).alias("_b")).collect())
+        key_fields = list(counts.select(*keys, SEG).schema.fields)
+        full = d.sparkSession.createDataFrame(
+            [tuple(r[k] for k in keys) + (r[SEG], r["_lo2"] == r["_hi2"]) for r in over],
+            T.StructType(key_fields + [T.StructField("_tie", T.BooleanType())]))
+        inside = join_on_keys(d, full, keys + [SEG], broadcast=True).where(F.col("_tie").isNotNull())
+        split_on = F.when(F.col("_tie") & F.col("_tiex").isNotNull(), F.col("_tiex")).otherwise(F.col("_segx"))
+        bounds = (inside.groupBy(*keys, SEG, "_tie")
+                  .agg(F.percentile_approx(split_on, fractions, 10_000).alias("_b")).collect())
         table = d.sparkSession.createDataFrame(
-            [tuple(r[k] for k in keys) + (r[SEG], [float(b) for b in r["_b"]]) for r in bounds],
-            counts.select(*keys, SEG).schema.add("_b", T.ArrayType(T.DoubleType())))
+            [tuple(r[k] for k in keys) + (r[SEG], r["_tie"], [float(b) for b in r["_b"]]) for r in bounds],
+            T.StructType(key_fields + [T.StructField("_tie", T.BooleanType()),
+                                       T.StructField("_b", T.ArrayType(T.DoubleType()))]))
         d = join_on_keys(d, table, keys + [SEG], broadcast=True)
-        sub = F.coalesce(F.size(F.filter("_b", lambda b: b <= F.col("_segx"))), F.lit(0))
-        d = d.withColumn(SEG, F.col(SEG) * _SPLIT + sub).drop("_b")
+        value = F.when(F.col("_tie") & F.col("_tiex").isNotNull(), F.col("_tiex")).otherwise(F.col("_segx"))
+        sub = F.coalesce(F.size(F.filter("_b", lambda b: b <= value)), F.lit(0))
+        d = d.withColumn(SEG, F.col(SEG) * _SPLIT + sub).drop("_b", "_tie")
         segments = segments + len(bounds) * m
     return d, segments
 
 
 def nearest_valid(df: DataFrame, keys: list, order: list, reverse_order: list, position: Column, value: Column,
-                  valid: Column, before_out: str, after_out: str, rows_per_segment: int | None = None) -> DataFrame:
+                  valid: Column, before_out: str, after_out: str, rows_per_segment: int | None = None,
+                  tiebreak: Column | None = None) -> DataFrame:
     """``value`` of the nearest earlier and the nearest later row of the key where ``valid`` holds.
 
     ``reverse_order`` is ``order`` with every direction flipped. Both directions
     share one segmentation and one shuffle; each uses a running frame (a frame
     reaching to the end of the partition would cost quadratic time).
     """
-    s = segment(df.withColumn("_ordv", F.when(valid, value)), keys, position, rows_per_segment)
+    s = segment(df.withColumn("_ordv", F.when(valid, value)), keys, position, rows_per_segment, tiebreak=tiebreak)
     running = Window.unboundedPreceding
     local = (s.df.withColumn("_lrn", F.row_number().over(_local_window(keys, order)))
              .withColumn("_lb", F.last("_ordv", ignorenulls=True).over(
@@ -225,9 +235,9 @@ def _join_carry(local: DataFrame, carry: DataFrame, s: Segmented) -> DataFrame:
 
 
 def row_number(df: DataFrame, keys: list, order: list, position: Column, out: str,
-               rows_per_segment: int | None = None) -> DataFrame:
+               rows_per_segment: int | None = None, tiebreak: Column | None = None) -> DataFrame:
     """``out`` = 1..n within each key along ``order``."""
-    s = segment(df, keys, position, rows_per_segment)
+    s = segment(df, keys, position, rows_per_segment, tiebreak=tiebreak)
     local = s.df.withColumn("_lrn", F.row_number().over(_local_window(keys, order)))
     summary = local.groupBy(*keys, SEG).agg(F.count(F.lit(1)).alias("_cnt"))
     carry = summary.select(*keys, SEG, F.coalesce(
@@ -270,13 +280,13 @@ def max_before(df: DataFrame, keys: list, order: list, position: Column, value:
 
 
 def previous_rows(df: DataFrame, keys: list, order: list, position: Column, fields: list, k: int,
-                  out: str, rows_per_segment: int | None = None) -> DataFrame:
+                  out: str, rows_per_segment: int | None = None, tiebreak: Column | None = None) -> DataFrame:
     """``out`` = array of up to ``k`` structs of ``fields`` from the rows just before
     this one in its key, oldest first (empty for the first row).
 
     For the next rows instead, pass a descending ``order`` and a negated ``position``.
     """
-    s = segment(df.withColumn("_ordrow", F.struct(*fields)), keys, position, rows_per_segment)
+    s = segment(df.withColumn("_ordrow", F.struct(*fields)), keys, position, rows_per_segment, tiebreak=tiebreak)
     wl = _local_window(keys, order)
     local = (s.df.withColumn("_lrn", F.row_number().over(wl))
              .withColumn("_lprev", F.collect_list("_ordrow").over(wl.rowsBetween(-k, -1)))
@@ -314,18 +324,22 @@ def last_valid_before(df: DataFrame, keys: list, order: list, position: Column,
 
 
 def values_at_ranks(df: DataFrame, keys: list, value: str, targets: dict,
-                    rows_per_segment: int | None = None, materialize: bool = False) -> DataFrame:
+                    rows_per_segment: int | None = None, materialize: bool = False,
+                    tiebreak: str | None = None) -> DataFrame:
     """Exact order statistics per key.
 
     ``targets`` maps an output name to a Column of the 1-based rank wanted,
     written in terms of ``_n`` (rows of the key). Returns one row per key with
     ``_n`` and one column per target. Rows with a NULL ``value`` are ignored.
+    ``tiebreak`` names a numeric column that orders rows of equal value, so a
+    pile of equal values can still be spread over several tasks.
     """
-    data = df.where(F.col(value).isNotNull()).select(*keys, value)
+    extra = [tiebreak] if tiebreak else []
+    data = df.where(F.col(value).isNotNull()).select(*keys, value, *extra)
     if materialize:
         data = materialized(data)
-    s = segment(data, keys, F.col(value), rows_per_segment, refine=True)
-    order = [F.col(value).asc()]
+    s = segment(data, keys, F.col(value), rows_per_segment, tiebreak=F.col(tiebreak) if tiebreak else None)
+    order = [F.col(value).asc()] + [F.col(c).asc() for c in extra]
     local = s.df.withColumn("_lrn", F.row_number().over(_local_window(keys, order)))
     summary = local.groupBy(*keys, SEG).agg(F.count(F.lit(1)).alias("_cnt"))
     carry = summary.select(*keys, SEG, F.coalesce(

@@ -51,7 +51,8 @@ def moving_average_temperature(readings: DataFrame, window_rows: int = 5) -> Dat
     """Per reading: mean Celsius over it and up to ``window_rows - 1`` readings before it."""
     rows = _timed(readings).where(F.col("Temperature").isNotNull()).select(
         "id", KEY, TIME, U.to_celsius("Temperature").alias("_c"))
-    prev = ordered.previous_rows(rows, [KEY], _time_order(), ntz_micros(TIME), ["_c"], window_rows - 1, "_prev")
+    prev = ordered.previous_rows(rows, [KEY], _time_order(), ntz_micros(TIME), ["_c"], window_rows - 1, "_prev",
+                                 tiebreak=F.col("id"))
     values = F.concat(F.transform("_prev", lambda r: r["_c"]), F.array("_c"))
     total = F.aggregate(values, F.lit(0.0), lambda acc, x: acc + x)
     return prev.select("id", KEY, TIME, (total / F.size(values)).alias("avg5_c"),
@@ -62,7 +63,7 @@ def temperature_change(readings: DataFrame) -> DataFrame:
     """Per reading: the previous reading of its city, the change in Kelvin and seconds elapsed."""
     rows = _timed(readings).where(F.col("Temperature").isNotNull()).select("id", KEY, TIME, "Temperature")
     prev = ordered.previous_rows(rows, [KEY], _time_order(), ntz_micros(TIME),
-                                 ["id", TIME, "Temperature"], 1, "_prev")
+                                 ["id", TIME, "Temperature"], 1, "_prev", tiebreak=F.col("id"))
     p = F.get(F.col("_prev"), 0)
     return prev.select("id", KEY, p["id"].alias("prev_id"),
                        (F.col("Temperature") - p["Temperature"]).alias("delta_k"),
@@ -75,8 +76,9 @@ def feed_gaps(readings: DataFrame, threshold_seconds: int = 3600) -> DataFrame:
     Repeated times need no de-duplication (a shuffle of every row): they give a
     zero gap, which never passes the threshold.
     """
-    times = _timed(readings).select(KEY, TIME)
-    prev = ordered.previous_rows(times, [KEY], [F.col(TIME).asc()], ntz_micros(TIME), [TIME], 1, "_prev")
+    times = _timed(readings).select(KEY, TIME, "id")
+    prev = ordered.previous_rows(times, [KEY], _time_order(), ntz_micros(TIME), [TIME], 1, "_prev",
+                                 tiebreak=F.col("id"))
     start = F.get(F.col("_prev"), 0)[TIME]
     gaps = prev.select(KEY, start.alias("gap_start"), F.col(TIME).alias("gap_end"),
                        seconds_between_ntz(start, F.col(TIME)).cast("long").alias("gap_seconds"))
@@ -199,7 +201,7 @@ def fill_missing_temperatures(readings: DataFrame) -> DataFrame:
     good = F.col("Temperature").isNotNull() & ~F.isnan("Temperature")
     point = F.struct(ntz_micros(TIME).alias("m"), F.col("Temperature").alias("t"))
     after = ordered.nearest_valid(rows, [KEY], _time_order(), [F.col(TIME).desc(), F.col("id").desc()],
-                                  ntz_micros(TIME), point, good, "_before", "_after")
+                                  ntz_micros(TIME), point, good, "_before", "_after", tiebreak=F.col("id"))
     b, a = F.col("_before"), F.col("_after")
     m = ntz_micros(TIME)
     span = (a["m"] - b["m"]).cast("double")
@@ -220,10 +222,10 @@ def temperature_outliers(readings: DataFrame, threshold: float = 5.0) -> DataFra
     rows = readings.where(F.col(KEY).isNotNull() & k.isNotNull()).select("id", KEY, k.alias("Temperature"))
     n = F.col("_n")
     mid = {"_lo": F.floor((n + 1) / 2), "_hi": F.ceil((n + 1) / 2)}
-    med = ordered.values_at_ranks(rows, [KEY], "Temperature", mid).select(
+    med = ordered.values_at_ranks(rows, [KEY], "Temperature", mid, tiebreak="id").select(
         KEY, ((F.col("_lo") + F.col("_hi")) / 2).alias("med"))
     dev = rows.join(med, KEY).withColumn("_dev", F.abs(F.col("Temperature") - F.col("med")))
-    mad = ordered.values_at_ranks(dev.select(KEY, "_dev"), [KEY], "_dev", mid).select(
+    mad = ordered.values_at_ranks(dev.select(KEY, "_dev", "id"), [KEY], "_dev", mid, tiebreak="id").select(
         KEY, ((F.col("_lo") + F.col("_hi")) / 2).alias("mad"))
     scored = dev.join(mad, KEY).where(F.col("mad") > 0).withColumn(
         "score", F.col("_dev") / F.col("mad"))

@@ -78,7 +78,8 @@ def retry_outcomes(classified: DataFrame, within_seconds: int = 15) -> DataFrame
     rows = classified.select("request_id", "city", "fetched_at", "status", "reason")
     pos = ntz_micros("fetched_at")
     nxt = ordered.previous_rows(rows, ["city"], [F.col("fetched_at").desc(), F.col("request_id").desc()], -pos,
-                                ["request_id", "fetched_at", "status", "reason"], 1, "_next")
+                                ["request_id", "fetched_at", "status", "reason"], 1, "_next",
+                                tiebreak=-F.col("request_id"))
     r = F.get(F.col("_next"), 0)
     gap_us = ntz_micros(r["fetched_at"]) - ntz_micros("fetched_at")
     hit = r.isNotNull() & (gap_us <= F.lit(within_seconds * 1_000_000))

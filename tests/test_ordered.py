@@ -121,7 +121,7 @@ def test_refined_segments_bound_bunched_values(spark):
     # Made-up heavy-tailed values: most are tiny, a few are huge.
     vals = [(i % 3, float(i % 97) / 1000.0 if i % 50 else float(i) * 1000.0) for i in range(6000)]
     df = spark.createDataFrame(vals, "k int, v double")
-    plain = ordered.segment(df, ["k"], F.col("v"), rows_per_segment=100)
+    plain = ordered.segment(df, ["k"], F.col("v"), rows_per_segment=100, refine=False)
     fine = ordered.segment(df, ["k"], F.col("v"), rows_per_segment=100, refine=True)
     biggest = lambda s: s.df.groupBy("k", ordered.SEG).count().agg(F.max("count")).first()[0]
     assert biggest(plain) > 1000
@@ -131,3 +131,16 @@ def test_refined_segments_bound_bunched_values(spark):
     for r in got.collect():
         xs = sorted(v for k, v in vals if k == r["k"])
         assert r["p"] == xs[-(-95 * len(xs) // 100) - 1] and r["q"] == xs[-(-len(xs) // 2) - 1]
+
+
+def test_pile_of_copies_is_split_by_tiebreak(spark):
+    # Made-up rows: one key whose rows mostly share one time, plus a spread.
+    vals = [(1, 5_000_000 if i % 10 else i, i) for i in range(5000)] + [(2, i, i) for i in range(300)]
+    df = spark.createDataFrame(vals, "k int, t long, id long")
+    s = ordered.segment(df, ["k"], F.col("t"), rows_per_segment=100, tiebreak=F.col("id"))
+    biggest = s.df.groupBy("k", ordered.SEG).count().agg(F.max("count")).first()[0]
+    assert biggest <= 400
+    got = ordered.row_number(df, ["k"], [F.col("t").asc(), F.col("id").asc()], F.col("t"), "rn", 100,
+                             tiebreak=F.col("id"))
+    want = df.withColumn("rn", F.row_number().over(Window.partitionBy("k").orderBy("t", "id")))
+    assert_same_rows(got.select("id", "k", "rn").collect(), want.select("id", "k", "rn").collect(), label="pile")
