@@ -9,11 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from meteoflow import schemas
 from meteoflow.functions import units as U
-from meteoflow.functions.timecols import floor_ntz, lag_seconds, micros_to_ntz, ntz_micros
+from meteoflow.functions.timecols import floor_ntz, micros_to_ntz, ntz_micros
 from meteoflow.operators import messages as MSG
 from meteoflow.operators import responses as RS
 from meteoflow.operators import topic_stats as TS
-from meteoflow.schemas import READING_COLUMNS, READING_FIELDS
+from meteoflow.schemas import READING_COLUMNS
 from meteoflow.sources import files
 
 SUMMARY_REFRESH = "15 seconds"

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from meteoflow import schemas
 from meteoflow.operators import messages as MSG
-from meteoflow.plans import topic as TP
 from meteoflow.streaming import jobs as J
 from tests.compare import assert_same_rows
 
@@ -27,7 +26,6 @@ def topic_dir(tmp_path, odd):
     rows = pq.read_table(os.path.join(odd, "topic_records.parquet"))
     rows = rows.sort_by([("partition", "ascending"), ("offset", "ascending")])
     import pyarrow as pa
-    import pyarrow.compute as pc
     n = rows.num_rows
     rows = rows.set_column(rows.schema.get_field_index("partition"), "partition",
                            pa.array([0] * n, pa.int32()))
