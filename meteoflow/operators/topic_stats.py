@@ -84,10 +84,11 @@ def delivery_lag_by_city(decoded: DataFrame, late_after_seconds: float = 300.0)
     """Per city: messages, exact nearest-rank p50 and p95 lag, maximum lag and late count."""
     rows = delivered(decoded).where(F.col("CityName").isNotNull()).select(
         "CityName", "lag", (F.col("partition").cast("double") * F.lit(2.0 ** 40) + F.col("offset")).alias("_pos"))
+    # Decoding is the costly part: do it once, then rank and aggregate the narrow result.
+    rows = ordered.materialized(rows)
     n = F.col("_n")
     ranks = ordered.values_at_ranks(rows, ["CityName"], "lag", {"p50_lag": F.ceil(n * 0.5),
-                                                              "p95_lag": F.ceil(n * 0.95)}, materialize=True,
-                                    tiebreak="_pos")
+                                                              "p95_lag": F.ceil(n * 0.95)}, tiebreak="_pos")
     extra = rows.groupBy("CityName").agg(F.max("lag").alias("max_lag"),
                                          F.count(F.when(F.col("lag") > late_after_seconds, 1)).alias("late_messages"))
     return ranks.join(extra, "CityName").select("CityName", F.col("_n").alias("messages"), "p50_lag", "p95_lag",

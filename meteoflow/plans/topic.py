@@ -29,12 +29,21 @@ def decoded_topic(spark: SparkSession, data_dir: str, by: str = "position") -> D
     return MSG.decode_records(topic_records(spark, data_dir), by=by)
 
 
-def split_rejects(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:
-    """Reason per record (NULL when valid); rejects are written with their raw value to a quarantine table."""
+def split_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Reason per record (NULL when valid); rejects are written with their raw value to a quarantine table.
+
+    Records are decoded once: the reasons (with the raw value of rejects) are
+    written to ``<out>/reasons``, the quarantine table ``<out>/quarantine`` is
+    filled from that, and the job returns the written reasons.
+    """
+    out = out_dir or new_work_dir(spark, "split_rejects")
     decoded = decoded_topic(spark, data_dir)
-    path = quarantine_path or new_work_dir(spark, "quarantine")
-    files.append(MSG.quarantine_rows(decoded), path)
-    return decoded.select("topic", "partition", "offset", "reason")
+    raw = F.when(F.col("reason").isNotNull(), F.col("value"))
+    (decoded.select("topic", "partition", "offset", "timestamp", "reason", raw.alias("value"))
+     .write.mode("overwrite").parquet(f"{out}/reasons"))
+    reasons = spark.read.parquet(f"{out}/reasons")
+    files.append(reasons.where(F.col("reason").isNotNull()), f"{out}/quarantine")
+    return reasons.select("topic", "partition", "offset", "reason")
 
 
 def decode_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
