@@ -31,8 +31,6 @@ MAX_NAME_LENGTH = 255
 NUMERIC_TEXT = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 TIME_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
-# Bare NaN / Infinity tokens, rewritten to null only for listing the field names.
-_NON_NUMERIC_TOKEN = r"(:\s*)[+-]?(NaN|Infinity)(?=\s*[,}])"
 
 
 def _col(c) -> Column:
@@ -68,22 +66,23 @@ def decode_stages(value="value", by: str = "position") -> list:
     raw = _col(value)
     text = F.col("_m_text")
     entries = F.col("_m_entries")
-    names = F.col("_m_names")
     stage1 = {"_m_text": raw.cast("string")}
+    # The parsed map keeps the fields in document order and keeps repeated
+    # names, so it alone gives both the field names and the values by position.
     stage2 = {
         "_m_utf8": F.is_valid_utf8(text),
         "_m_entries": F.from_json(text, "map<string,string>", {"allowSingleQuotes": "false"}),
-        "_m_names": F.json_object_keys(F.regexp_replace(text, _NON_NUMERIC_TOKEN, "$1null")),
     }
-    n_names = F.coalesce(F.size(names), F.lit(-1))
-    distinct_four = (n_names == 4) & (F.size(F.array_distinct(names)) == 4)
+    names = F.map_keys(entries)
+    distinct_four = (F.size(entries) == 4) & (F.size(F.array_distinct(names)) == 4)
     if by == "name":
         expected = F.array(*[F.lit(x) for x in sorted(READING_FIELDS)])
-        shape_ok = distinct_four & (F.array_sort(F.map_keys(entries)) == expected)
+        shape_ok = distinct_four & (F.array_sort(names) == expected)
         texts = [F.try_element_at(entries, F.lit(name)) for name in READING_FIELDS]
     else:
         shape_ok = distinct_four
-        texts = [F.try_element_at(entries, F.try_element_at(names, F.lit(i + 1))) for i in range(4)]
+        values = F.map_values(entries)
+        texts = [F.try_element_at(values, F.lit(i + 1)) for i in range(4)]
     stage3 = {"_m_shape": shape_ok, "_m_city": texts[0], "_m_temp": texts[1], "_m_hum": texts[2],
               "_m_time": texts[3]}
     city_t, temp_t, hum_t, time_t = (F.col(c) for c in ("_m_city", "_m_temp", "_m_hum", "_m_time"))
