@@ -58,8 +58,17 @@ def instant_to_utc_ntz(ts) -> Column:
 
 def floor_ntz(ntz, seconds: int) -> Column:
     """Cut a zoneless time down to a multiple of ``seconds`` (hour = 3600)."""
+    t = _col(ntz)
+    zero = F.lit(0)
+    if seconds == 3600:
+        return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), zero, zero)
+    if seconds == 60:
+        return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.minute(t), zero)
+    if seconds == 1:
+        return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.minute(t),
+                                    F.second(t).cast("decimal(8,6)"))
     step = seconds * MICROS_PER_SECOND
-    m = ntz_micros(ntz)
+    m = ntz_micros(t)
     return micros_to_ntz(m - F.pmod(m, F.lit(step)))
 
 
