@@ -31,6 +31,7 @@ _NUMBER = r"-?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?"
 _VALUE = rf"{_STRING}|None|{_NUMBER}"
 _ENTRY = rf"\s*({_STRING})\s*:\s*({_VALUE})\s*"
 DICT_LITERAL = r"^\{" + ",".join([_ENTRY] * 4) + r"\}$"
+ENTRY = rf"({_STRING})\s*:\s*({_VALUE})"
 
 
 def _literal(text: str | None) -> str | None:
@@ -53,11 +54,12 @@ def sent_messages(lines: DataFrame) -> DataFrame:
     """Messages recovered from producer lines, typed; ``parsed`` is false for lines that fail."""
     sent = lines.where(F.col("line").startswith(SENT_PREFIX)).select(
         "file", "line_no", F.substring("line", len(SENT_PREFIX) + 1, 1 << 30).alias("_d"))
-    groups = {}
-    for i in range(4):
-        groups[f"_k{i}"] = F.regexp_extract("_d", DICT_LITERAL, 2 * i + 1)
-        groups[f"_v{i}"] = F.regexp_extract("_d", DICT_LITERAL, 2 * i + 2)
-    m = sent.withColumn("_match", F.col("_d").rlike(DICT_LITERAL)).withColumns(groups)
+    # One pass checks the whole dict; two passes list its keys and values in order.
+    m = sent.withColumn("_match", F.col("_d").rlike(DICT_LITERAL)).withColumns({
+        "_keys": F.regexp_extract_all("_d", F.lit(ENTRY), F.lit(1)),
+        "_vals": F.regexp_extract_all("_d", F.lit(ENTRY), F.lit(2))})
+    m = m.withColumns({**{f"_k{i}": F.try_element_at("_keys", F.lit(i + 1)) for i in range(4)},
+                       **{f"_v{i}": F.try_element_at("_vals", F.lit(i + 1)) for i in range(4)}})
     # Decode each literal: plain strings by stripping quotes, escaped ones in Python.
     decoded = {}
     for i in range(4):
