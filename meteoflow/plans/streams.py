@@ -60,10 +60,9 @@ def stream_hourly_city_stats(spark: SparkSession, data_dir: str, work: str | Non
 
 def stream_current_conditions(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     w = work or new_work_dir(spark, "stream_current_conditions")
-    _await(J.start_keyed_updates(J.current_conditions_frame(_topic(spark, data_dir)), f"{w}/current",
-                                 ["CityName"], F.lit("all"), f"{w}/checkpoint", J.CURRENT_SCHEMA,
-                                 available_now=True))
-    return files.read(spark, f"{w}/current", J.CURRENT_SCHEMA).select(*J.CURRENT_SCHEMA.fieldNames())
+    _await(J.start_small_state_updates(J.current_conditions_frame(_topic(spark, data_dir)), f"{w}/current",
+                                       ["CityName"], f"{w}/checkpoint", J.CURRENT_SCHEMA, available_now=True))
+    return files.read_current(spark, f"{w}/current", J.CURRENT_SCHEMA)
 
 
 def stream_dedupe(spark: SparkSession, data_dir: str, work: str | None = None, buckets: int = 16) -> DataFrame:

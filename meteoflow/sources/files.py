@@ -115,13 +115,21 @@ def next_version(spark: SparkSession, path: str) -> int:
     return max(versions, default=0) + 1
 
 
-def read_current(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The newest complete version of a snapshot table (empty if none)."""
+def current_version_path(spark: SparkSession, path: str) -> str | None:
+    """Folder of the newest complete snapshot of a snapshot table."""
     versions = sorted((int(n.split("=", 1)[1]) for n in list_dirs(spark, path) if n.startswith("v=")), reverse=True)
     for v in versions:
         if exists(spark, f"{path}/v={v}/_SUCCESS"):
-            return spark.read.schema(schema).parquet(f"{path}/v={v}")
-    return spark.createDataFrame([], schema)
+            return f"{path}/v={v}"
+    return None
+
+
+def read_current(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The newest complete version of a snapshot table (empty if none)."""
+    current = current_version_path(spark, path)
+    if current is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(current)
 
 
 def upsert_snapshot(spark: SparkSession, updates: DataFrame, path: str, keys: list, newer: F.Column | None,

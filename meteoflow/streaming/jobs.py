@@ -157,6 +157,29 @@ def start_keyed_updates(frame: DataFrame, out_path: str, keys: list, bucket: F.C
     return _trigger(writer, available_now, interval).start()
 
 
+def start_small_state_updates(frame: DataFrame, out_path: str, keys: list, checkpoint: str, schema: T.StructType,
+                              available_now: bool = False, interval: str | None = None,
+                              keep: int = 3) -> StreamingQuery:
+    """Upsert the rows an aggregating stream updates into a small keyed state table.
+
+    Suited to state with one row per city: each micro-batch writes the next
+    complete snapshot (current rows, replaced by the batch's rows per key);
+    readers take the newest complete snapshot. Of the snapshots this query run
+    wrote, only the newest ``keep`` are kept.
+    """
+    spark = frame.sparkSession
+    written = []
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        files.upsert_snapshot(spark, batch, out_path, keys, None, schema)
+        written.append(files.current_version_path(spark, out_path))
+        while len(written) > keep:
+            files.delete_own(spark, written.pop(0))
+
+    writer = frame.writeStream.outputMode("update").foreachBatch(process).option("checkpointLocation", checkpoint)
+    return _trigger(writer, available_now, interval).start()
+
+
 def hourly_city_stats_frame(records: DataFrame) -> DataFrame:
     """Per (city, hour of CreationTime) statistics of accepted readings; nothing dropped for lateness."""
     acc = MSG.accepted(MSG.decode_records(records)).where(

@@ -111,6 +111,17 @@ def test_keyed_streams_equal_batch(spark, topic_dir, tmp_path):
         assert_same_rows([tuple(r) for r in got], [tuple(r) for r in want], label=frame.__name__)
 
 
+def test_current_conditions_state_table(spark, topic_dir, tmp_path):
+    out, ck = str(tmp_path / "current"), str(tmp_path / "ck")
+    _drain(J.start_small_state_updates(J.current_conditions_frame(_stream(spark, topic_dir)), out, ["CityName"], ck,
+                                       J.CURRENT_SCHEMA, available_now=True))
+    from meteoflow.sources import files
+    got = files.read_current(spark, out, J.CURRENT_SCHEMA).collect()
+    want = J.current_conditions_frame(_batch(spark, topic_dir)).collect()
+    assert_same_rows([tuple(r) for r in got], [tuple(r) for r in want], label="current")
+    assert len(files.list_dirs(spark, out)) <= 3
+
+
 def test_lag_alerts_append_once(spark, topic_dir, tmp_path):
     out, ck = str(tmp_path / "alerts"), str(tmp_path / "ck")
     _drain(J.start_append(J.lag_alerts_frame(_stream(spark, topic_dir)), out, ck, available_now=True))
