@@ -15,6 +15,7 @@ from meteoflow.operators import responses as RS
 from meteoflow.operators import topic_stats as TS
 from meteoflow.schemas import READING_COLUMNS
 from meteoflow.sources import files
+from meteoflow.sources.topic import to_topic_records, write_topic
 
 SUMMARY_REFRESH = "15 seconds"
 
@@ -274,8 +275,16 @@ def windowed_stats_frame(records: DataFrame, delay: str = "1 hour", window: str
 
 # ---------------------------------------------------------------- publishing
 
-def publish_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out_dir: str) -> None:
-    """Audit, quarantine and publish one micro-batch of landed responses, idempotently."""
+def publish_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out_dir: str,
+                  kafka_options: dict | None = None, topic: str = "weather.readings") -> None:
+    """Audit, quarantine and publish one micro-batch of landed responses.
+
+    The archive of published messages (``<out_dir>/topic``, partition
+    ``batch=N``) is replaced on replay, so it holds each message once. With
+    ``kafka_options`` the batch is also sent to the Kafka topic, from the written
+    archive; a replayed batch is sent again (at-least-once), and consumers that
+    need exactly-once read the archive or deduplicate on the request id.
+    """
     classified = RS.classify(batch).persist()
     try:
         files.replace_partitions(RS.audit_rows(classified).withColumn("batch", _batch_col(batch_id)),
@@ -286,10 +295,13 @@ def publish_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out_dir:
         files.replace_partitions(msgs, f"{out_dir}/topic", ["batch"])
     finally:
         classified.unpersist()
+    if kafka_options:
+        sent = spark.read.parquet(f"{out_dir}/topic").where(F.col("batch") == batch_id)
+        write_topic(to_topic_records(sent), topic, fmt="kafka", options=kafka_options)
 
 
 def start_publish(responses: DataFrame, out_dir: str, checkpoint: str, available_now: bool = False,
-                  interval: str | None = None) -> StreamingQuery:
+                  interval: str | None = None, kafka_options: dict | None = None) -> StreamingQuery:
     """Continuously turn newly landed responses into topic messages with audit and quarantine.
 
     Messages of micro-batch N are written to partition ``batch=N`` of the topic
@@ -298,7 +310,7 @@ def start_publish(responses: DataFrame, out_dir: str, checkpoint: str, available
     spark = responses.sparkSession
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        publish_batch(spark, batch, batch_id, out_dir)
+        publish_batch(spark, batch, batch_id, out_dir, kafka_options)
 
     writer = responses.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, interval).start()
