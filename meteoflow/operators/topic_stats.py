@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from meteoflow.functions.timecols import floor_instant, instant_micros, lag_seconds, ntz_micros, utc_date
 from meteoflow.operators import ordered
-from meteoflow.operators.messages import accepted, decode_records
+from meteoflow.operators.messages import accepted
 
 
 def partition_balance(records: DataFrame) -> DataFrame:
@@ -126,7 +126,3 @@ def heavy_hitter_cities(decoded: DataFrame, share: float = 0.01) -> DataFrame:
     per_city = accepted(decoded).groupBy("CityName").agg(F.count(F.lit(1)).alias("messages"))
     with_total = per_city.withColumn("_total", F.sum("messages").over(Window.partitionBy()))
     return with_total.where(F.col("messages") >= F.col("_total") * share).select("CityName", "messages")
-
-
-def decode_topic(records: DataFrame, by: str = "position") -> DataFrame:
-    return decode_records(records, by=by)
