@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from meteoflow.plans import dashboard as D
 from meteoflow.plans import readings as R
 from meteoflow.plans import topic as TP
+from tests.compare import normalize
 
 
 def _stable(df):
@@ -20,7 +21,7 @@ def _stable(df):
         elif isinstance(f.dataType, (T.TimestampNTZType, T.DateType)):
             c = c.cast("string")
         cols.append(c.alias(f.name))
-    return sorted(tuple(r) for r in df.select(*cols).collect())
+    return normalize([tuple(r) for r in df.select(*cols).collect()], digits=12)
 
 
 JOBS = [TP.reject_summary, TP.throughput_per_minute, TP.delivery_lag_by_city, TP.future_stamped_messages,
@@ -36,3 +37,32 @@ def test_same_result_in_any_session_time_zone(spark, odd, job):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert other == base
+
+
+def _all_jobs():
+    import inspect
+
+    from meteoflow.plans import exports, logs, readings, responses, streams, topic
+    from meteoflow.plans import dashboard
+    skip = {"sql_database_sync", "city_climate_clusters", "publish_classified", "ingest_records",
+            "upsert_records", "ingest_into_table", "events_as_readings", "topic_records", "decoded_topic",
+            "classified_responses"}
+    jobs = []
+    for module in (dashboard, readings, topic, responses, logs, exports, streams):
+        for name, fn in inspect.getmembers(module, inspect.isfunction):
+            params = list(inspect.signature(fn).parameters)
+            if fn.__module__ == module.__name__ and params[:2] == ["spark", "data_dir"] and name not in skip \
+                    and not name.startswith("_"):
+                jobs.append(fn)
+    return jobs
+
+
+@pytest.mark.parametrize("job", _all_jobs(), ids=lambda j: j.__name__)
+def test_every_job_ignores_session_time_zone(spark, tiny, job):
+    base = _stable(job(spark, tiny))
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kathmandu")
+    try:
+        other = _stable(job(spark, tiny))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert other == base
