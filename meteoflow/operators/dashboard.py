@@ -110,3 +110,30 @@ def city_domain(readings: DataFrame) -> DataFrame:
     numbered = ordered.row_number(names, [], [F.col("CityName").asc()], ordered.string_position(F.col("CityName")),
                                   "ordinal")
     return numbered.select("CityName", F.col("ordinal").cast("int").alias("ordinal"))
+
+
+def headline_from_summary(summary: DataFrame) -> DataFrame:
+    """The headline numbers from the per-city live summary, without rescanning readings.
+
+    Extremes combine across cities and convert afterwards; conversion keeps order.
+    """
+    agg = summary.agg(F.coalesce(F.sum("item_count"), F.lit(0)).cast("long").alias("item_count"),
+                      F.max("max_kelvin").alias("_kmax"), F.min("min_kelvin").alias("_kmin"))
+    rows = agg.select("*", _units_rows())
+    return rows.select(
+        UNITS_COLUMN, "item_count",
+        U.truncate_toward_zero(U.convert_by_column("_kmax", UNITS_COLUMN)).alias("max_temperature"),
+        U.truncate_toward_zero(U.convert_by_column("_kmin", UNITS_COLUMN)).alias("min_temperature"))
+
+
+def temperature_bars_from_summary(summary: DataFrame) -> DataFrame:
+    """The per-city temperature bars from the live summary (cities with a temperature only)."""
+    rows = summary.where(F.col("item_count") > 0).select("*", _units_rows())
+    is_c = F.col(UNITS_COLUMN) == F.lit(U.CELSIUS)
+    zero = F.lit(0.0)
+    return rows.select(
+        "CityName", UNITS_COLUMN,
+        F.when(is_c, F.col("pos_sum_c")).otherwise(F.col("pos_sum_f")).alias("stack_top"),
+        F.when(is_c, F.col("neg_sum_c")).otherwise(F.col("neg_sum_f")).alias("stack_bottom"),
+        F.greatest(U.convert_by_column("max_kelvin", UNITS_COLUMN), zero).alias("overlay_top"),
+        F.least(U.convert_by_column("min_kelvin", UNITS_COLUMN), zero).alias("overlay_bottom"))

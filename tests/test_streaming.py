@@ -146,3 +146,15 @@ def test_publish_stream_equals_batch(spark, odd, tmp_path):
     got = J.read_published(spark, out).collect()
     want = RS.messages(RS.classify(read_table(spark, odd, "api_responses"))).collect()
     assert_same_rows([tuple(r) for r in got], [tuple(r) for r in want], label="publish")
+
+
+def test_dashboard_numbers_derive_from_live_summary(spark, topic_dir, tmp_path):
+    from meteoflow.operators import dashboard as D
+    out, ck = str(tmp_path / "summary2"), str(tmp_path / "ck2")
+    _drain(J.start_live_summary(_stream(spark, topic_dir), out, ck, available_now=True))
+    summary = J.latest_snapshot(spark, out, J.LIVE_SUMMARY_SCHEMA)
+    stored = MSG.readings_from_records(MSG.decode_records(_batch(spark, topic_dir)))
+    assert_same_rows([tuple(r) for r in D.headline_from_summary(summary).collect()],
+                     [tuple(r) for r in D.headline(stored).collect()], label="headline")
+    assert_same_rows([tuple(r) for r in D.temperature_bars_from_summary(summary).collect()],
+                     [tuple(r) for r in D.temperature_bars(stored).collect()], label="bars")
