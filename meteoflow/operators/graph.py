@@ -1,9 +1,10 @@
 """Connected components of a string graph, as iterated DataFrame joins.
 
-Each node starts labelled with itself; every round, each node takes the smallest
-label among itself and its neighbours, until no label changes. Each round is a
-join and an aggregation over the edges; the labels are checkpointed to the
-shared checkpoint folder so lineage stays short.
+Each node starts labelled with itself. Every round, each node takes the
+smallest label among itself and its neighbours, then jumps to its label's own
+label (pointer jumping), so long chains converge in about log(length) rounds
+instead of one round per hop. Each round is a few joins and an aggregation;
+labels are checkpointed to the shared checkpoint folder so lineage stays short.
 """
 
 from __future__ import annotations
@@ -25,8 +26,11 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
         offered = both.join(labels.withColumnRenamed("node", "b"), "b").select(
             F.col("a").alias("node"), F.col("component").alias("offer"))
         best = offered.groupBy("node").agg(F.min("offer").alias("offer"))
-        nxt = labels.join(best, "node", "left").select(
-            "node", F.least("component", F.coalesce("offer", "component")).alias("component")).checkpoint()
+        step = labels.join(best, "node", "left").select(
+            "node", F.least("component", F.coalesce("offer", "component")).alias("component"))
+        jump = step.select(F.col("node").alias("component"), F.col("component").alias("_via"))
+        nxt = step.join(jump, "component", "left").select(
+            "node", F.least("component", F.coalesce("_via", "component")).alias("component")).checkpoint()
         changed = nxt.join(labels.withColumnRenamed("component", "_old"), "node").where(
             F.col("component") != F.col("_old")).limit(1).count()
         labels = nxt

@@ -148,3 +148,13 @@ def test_condition_counts(spark, odd, responses):
             counts[(r["city"], r["fetched_at"].date(), cond)] += 1
     expected = [k + (n,) for k, n in counts.items()]
     assert_same_rows([tuple(r) for r in P.condition_counts(spark, odd).collect()], expected, label="conditions")
+
+
+def test_connected_components_on_a_long_chain(spark):
+    from meteoflow.operators.graph import connected_components
+    # Made-up chain of 200 names plus a separate pair.
+    edges = [(f"n{i:03d}", f"n{i + 1:03d}") for i in range(199)] + [("x", "y")]
+    labels = {r["node"]: r["component"]
+              for r in connected_components(spark.createDataFrame(edges, "src string, dst string")).collect()}
+    assert set(labels[f"n{i:03d}"] for i in range(200)) == {"n000"}
+    assert labels["x"] == labels["y"] == "x"
