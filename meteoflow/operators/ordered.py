@@ -40,6 +40,7 @@ class Segmented:
     keys: list                     # key column names
     segments: int                  # upper bound on the number of (key, segment) pairs
     counts: DataFrame | None = None  # rows per key (``_n``), when the keys were broadcast
+    single: bool = False           # every key fits in one segment: no carries needed
 
 
 def _rows_per_segment(df: DataFrame, rows: int | None) -> int:
@@ -99,6 +100,15 @@ def segment(df: DataFrame, keys: list, position: Column, rows_per_segment: int |
                                  F.count(F.lit(1)).alias("_n"))
     collected = stats.limit(MAX_BROADCAST_KEYS + 1).collect()
     counts = None
+    if len(collected) <= MAX_BROADCAST_KEYS and max((r["_n"] for r in collected), default=0) <= rows:
+        # Every key fits in one segment: the per-key window is already bounded.
+        if keys:
+            counts = spark.createDataFrame([tuple(r[k] for k in keys) + (r["_n"],) for r in collected],
+                                           stats.select(*keys, "_n").schema)
+        else:
+            counts = spark.createDataFrame([(r["_n"],) for r in collected] or [(0,)], "_n long")
+        return Segmented(d.drop("_segx").withColumn(SEG, F.lit(0).cast("long")), list(keys), len(collected),
+                         counts, single=True)
     if len(collected) <= MAX_BROADCAST_KEYS:
         widths, total = [], 0
         for r in collected:
@@ -198,6 +208,9 @@ def nearest_valid(df: DataFrame, keys: list, order: list, reverse_order: list, p
                  _local_window(keys, order).rowsBetween(running, -1)))
              .withColumn("_la", F.last("_ordv", ignorenulls=True).over(
                  _local_window(keys, reverse_order).rowsBetween(running, -1))))
+    if s.single:
+        return (local.withColumn(before_out, F.col("_lb")).withColumn(after_out, F.col("_la"))
+                .drop("_ordv", "_lrn", "_lb", "_la", SEG))
     present = F.when(F.col("_ordv").isNotNull(), F.col("_lrn"))
     summary = local.groupBy(*keys, SEG).agg(F.max_by("_ordv", present).alias("_slast"),
                                             F.min_by("_ordv", present).alias("_sfirst"))
@@ -239,6 +252,8 @@ def row_number(df: DataFrame, keys: list, order: list, position: Column, out: st
     """``out`` = 1..n within each key along ``order``."""
     s = segment(df, keys, position, rows_per_segment, tiebreak=tiebreak)
     local = s.df.withColumn("_lrn", F.row_number().over(_local_window(keys, order)))
+    if s.single:
+        return local.withColumn(out, F.col("_lrn").cast("long")).drop("_lrn", SEG)
     summary = local.groupBy(*keys, SEG).agg(F.count(F.lit(1)).alias("_cnt"))
     carry = summary.select(*keys, SEG, F.coalesce(
         F.sum("_cnt").over(_carry_window(keys).rowsBetween(Window.unboundedPreceding, -1)),
@@ -257,6 +272,8 @@ def running_sum(df: DataFrame, keys: list, order: list, position: Column, value:
     s = segment(df.withColumn("_ordv", value.cast(dec)), keys, position, rows_per_segment)
     local = s.df.withColumn("_lsum", F.sum("_ordv").over(
         _local_window(keys, order).rowsBetween(Window.unboundedPreceding, 0)))
+    if s.single:
+        return local.withColumn(out, F.col("_lsum").cast("double")).drop("_ordv", "_lsum", SEG)
     summary = local.groupBy(*keys, SEG).agg(F.sum("_ordv").alias("_ssum"))
     carry = summary.select(*keys, SEG, F.coalesce(
         F.sum("_ssum").over(_carry_window(keys).rowsBetween(Window.unboundedPreceding, -1)),
@@ -272,6 +289,8 @@ def max_before(df: DataFrame, keys: list, order: list, position: Column, value:
     s = segment(df.withColumn("_ordv", value), keys, position, rows_per_segment)
     local = s.df.withColumn("_lmax", F.max("_ordv").over(
         _local_window(keys, order).rowsBetween(Window.unboundedPreceding, -1)))
+    if s.single:
+        return local.withColumn(out, F.col("_lmax")).drop("_ordv", "_lmax", SEG)
     summary = local.groupBy(*keys, SEG).agg(F.max("_ordv").alias("_smax"))
     carry = summary.select(*keys, SEG, F.max("_smax").over(
         _carry_window(keys).rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"))
@@ -291,6 +310,8 @@ def previous_rows(df: DataFrame, keys: list, order: list, position: Column, fiel
     local = (s.df.withColumn("_lrn", F.row_number().over(wl))
              .withColumn("_lprev", F.collect_list("_ordrow").over(wl.rowsBetween(-k, -1)))
              .withColumn("_lcnt", F.count(F.lit(1)).over(Window.partitionBy(*keys, SEG))))
+    if s.single:
+        return local.withColumn(out, F.col("_lprev")).drop("_ordrow", "_lrn", "_lprev", "_lcnt", SEG)
     tail = local.where(F.col("_lrn") > F.col("_lcnt") - k)
     summary = tail.groupBy(*keys, SEG).agg(
         F.sort_array(F.collect_list(F.struct("_lrn", "_ordrow"))).alias("_tail"))
@@ -315,6 +336,8 @@ def last_valid_before(df: DataFrame, keys: list, order: list, position: Column,
     local = (s.df.withColumn("_lrn", F.row_number().over(wl))
              .withColumn("_llast", F.last("_ordv", ignorenulls=True).over(
                  wl.rowsBetween(Window.unboundedPreceding, -1))))
+    if s.single:
+        return local.withColumn(out, F.col("_llast")).drop("_ordv", "_lrn", "_llast", SEG)
     summary = local.groupBy(*keys, SEG).agg(
         F.max_by("_ordv", F.when(F.col("_ordv").isNotNull(), F.col("_lrn"))).alias("_slast"))
     carry = summary.select(*keys, SEG, F.last("_slast", ignorenulls=True).over(
@@ -341,11 +364,14 @@ def values_at_ranks(df: DataFrame, keys: list, value: str, targets: dict,
     s = segment(data, keys, F.col(value), rows_per_segment, tiebreak=F.col(tiebreak) if tiebreak else None)
     order = [F.col(value).asc()] + [F.col(c).asc() for c in extra]
     local = s.df.withColumn("_lrn", F.row_number().over(_local_window(keys, order)))
-    summary = local.groupBy(*keys, SEG).agg(F.count(F.lit(1)).alias("_cnt"))
-    carry = summary.select(*keys, SEG, F.coalesce(
-        F.sum("_cnt").over(_carry_window(keys).rowsBetween(Window.unboundedPreceding, -1)),
-        F.lit(0)).alias("_base"))
-    ranked = _join_carry(local, carry, s).withColumn("_rank", F.col("_base") + F.col("_lrn"))
+    if s.single:
+        ranked = local.withColumn("_rank", F.col("_lrn"))
+    else:
+        summary = local.groupBy(*keys, SEG).agg(F.count(F.lit(1)).alias("_cnt"))
+        carry = summary.select(*keys, SEG, F.coalesce(
+            F.sum("_cnt").over(_carry_window(keys).rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0)).alias("_base"))
+        ranked = _join_carry(local, carry, s).withColumn("_rank", F.col("_base") + F.col("_lrn"))
     if not keys:
         ranked = ranked.withColumn("_n", F.lit(s.counts.first()["_n"]).cast("long"))
     elif s.counts is not None:

@@ -32,10 +32,19 @@ SEGMENTED = [(D.stack_segments, "CityName"), (D.temperature_series, "CityName"),
 
 @pytest.mark.parametrize("job,key", SEGMENTED, ids=[j.__name__ for j, _ in SEGMENTED])
 def test_row_level_windows_shuffle_on_key_and_segment(spark, sf001, job, key):
-    plan = _plan(job(spark, sf001))
+    spark.conf.set("spark.meteoflow.scan.rowsPerSegment", "200")
+    try:
+        plan = _plan(job(spark, sf001))
+    finally:
+        spark.conf.unset("spark.meteoflow.scan.rowsPerSegment")
     assert f"hashpartitioning({key}" in plan and "_seg" in plan
 
 
+def test_keys_that_fit_one_segment_need_no_carry_join(spark, sf001):
+    plan = _plan(D.temperature_series(spark, sf001))
+    assert "hashpartitioning(CityName" in plan and "Join" not in plan
+
+
 def test_headline_reads_one_column(spark, sf001):
     plan = _plan(D.dashboard_headline(spark, sf001))
     assert "ReadSchema: struct<Temperature:double>" in plan
