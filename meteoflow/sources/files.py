@@ -88,24 +88,30 @@ def merge_by_key(spark: SparkSession, updates: DataFrame, path: str, keys: list,
     """
     upd = updates.withColumn("bucket", bucket).dropDuplicates(keys + ["bucket"])
     upd = upd.select(*[f.name for f in schema.fields], "bucket")
-    if upd.isEmpty():
-        return
-    if exists(spark, path):
-        touched = upd.select("bucket").distinct()
-        listed = touched.limit(MAX_LISTED_BUCKETS + 1).collect()
-        current = spark.read.parquet(path)
-        if len(listed) <= MAX_LISTED_BUCKETS:
-            # A short list prunes the untouched bucket folders before reading.
-            current = current.where(F.col("bucket").isin([r["bucket"] for r in listed]))
+    # Several passes read the updates; keep them for the duration of the merge
+    # instead of recomputing them (in a streaming batch, the whole micro-batch).
+    upd = upd.persist()
+    try:
+        if upd.isEmpty():
+            return
+        if exists(spark, path):
+            touched = upd.select("bucket").distinct()
+            listed = touched.limit(MAX_LISTED_BUCKETS + 1).collect()
+            current = spark.read.parquet(path)
+            if len(listed) <= MAX_LISTED_BUCKETS:
+                # A short list prunes the untouched bucket folders before reading.
+                current = current.where(F.col("bucket").isin([r["bucket"] for r in listed]))
+            else:
+                # Most buckets are touched: read all and keep rows of touched buckets
+                # (adaptive execution picks broadcast or shuffle by measured size).
+                current = current.join(touched, "bucket", "left_semi")
+            kept = current.join(upd.select(*keys), keys, "left_anti").select(*upd.columns)
+            merged = kept.unionByName(upd)
         else:
-            # Most buckets are touched: read all and keep rows of touched buckets
-            # (adaptive execution picks broadcast or shuffle by measured size).
-            current = current.join(touched, "bucket", "left_semi")
-        kept = current.join(upd.select(*keys), keys, "left_anti").select(*upd.columns)
-        merged = kept.unionByName(upd)
-    else:
-        merged = upd
-    merged.write.mode("overwrite").partitionBy("bucket").parquet(staging)
+            merged = upd
+        merged.write.mode("overwrite").partitionBy("bucket").parquet(staging)
+    finally:
+        upd.unpersist()
     replace_partitions(spark.read.parquet(staging), path, ["bucket"])
     delete_own(spark, staging)
 
