@@ -26,13 +26,17 @@ def dashboard_headline(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.headline(readings(spark, data_dir))
 
 
+# The five city keys the stand-in readings view cycles through, in order.
+STAND_IN_CITIES = ("London", "Prague", "Tokyo", "New York", "Mladá Boleslav")
+
+
 def events_as_readings(events: DataFrame) -> DataFrame:
     """A stand-in readings view over the shared events table.
 
     Cycles through five cities by event id and maps the event value into a
     Kelvin range that crosses 0 degrees Celsius.
     """
-    cities = F.array(*[F.lit(c) for c in ("London", "Prague", "Tokyo", "New York", "Mladá Boleslav")])
+    cities = F.array(*[F.lit(c) for c in STAND_IN_CITIES])
     return events.select(
         (F.col("event_id") + 1).alias("id"),
         F.element_at(cities, (F.pmod(F.col("event_id"), F.lit(5)) + 1).cast("int")).alias("CityName"),
