@@ -40,16 +40,24 @@ def assign_dense_ids(rows: DataFrame, base=0, order=("partition", "offset"),
     """Number rows 1..n (plus ``base``) densely in ``(partition, offset)`` order.
 
     A global ``row_number`` would run in one task. Instead rows are counted per
-    bucket ``(partition, offset div bucket_size)``, a running sum over that small
-    table gives each bucket its first id, and rows are numbered within buckets.
+    bucket ``(partition, offset div bucket_size)``; running sums over the
+    partitions' totals and, within each partition, over its buckets give each
+    bucket its first id; rows are numbered within buckets.
     Bucket boundaries are fixed numbers, so a replayed batch gets the same ids.
     ``base`` is an int (the highest id already used).
     """
     p, o = order
     b = rows.withColumn("_bucket", F.floor(F.col(o) / F.lit(bucket_size)).cast("long"))
     counts = b.groupBy(p, "_bucket").agg(F.count(F.lit(1)).alias("_cnt"))
-    starts = counts.select(p, "_bucket", F.coalesce(F.sum("_cnt").over(
-        Window.orderBy(p, "_bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_start"))
+    before = Window.unboundedPreceding
+    # First id of each topic partition: a running sum over one row per partition.
+    totals = counts.groupBy(p).agg(F.sum("_cnt").alias("_ptotal"))
+    part_start = totals.select(p, F.coalesce(F.sum("_ptotal").over(Window.orderBy(p).rowsBetween(before, -1)),
+                                             F.lit(0)).alias("_pstart"))
+    # First id of each bucket: the partition's start plus the buckets before it.
+    starts = counts.join(part_start, p).select(
+        p, "_bucket", (F.col("_pstart") + F.coalesce(F.sum("_cnt").over(
+            Window.partitionBy(p).orderBy("_bucket").rowsBetween(before, -1)), F.lit(0))).alias("_start"))
     local = b.withColumn("_lrn", F.row_number().over(Window.partitionBy(p, "_bucket").orderBy(o)))
     # One row per bucket: offsets / bucket_size rows, which grows with the topic.
     # Adaptive execution broadcasts it when its measured size is small and
