@@ -258,8 +258,10 @@ def windowed_stats_frame(records: DataFrame, delay: str = "1 hour", window: str
     """Hourly per-city statistics that close after an event-time watermark.
 
     CreationTime is a zoneless producer time; as event time it is read as UTC.
-    Readings arriving after their window closed (watermark = latest event time
-    minus ``delay``) are dropped.
+    The watermark is the latest event time seen minus ``delay``. A window is
+    written once the watermark passes its end; a reading older than the
+    watermark is dropped (Spark judges each micro-batch's rows against the
+    watermark as of the batch before it).
     """
     acc = MSG.accepted(MSG.decode_records(records)).where(
         F.col("CityName").isNotNull() & F.col("CreationTime").isNotNull())

@@ -158,3 +158,37 @@ def test_dashboard_numbers_derive_from_live_summary(spark, topic_dir, tmp_path):
                      [tuple(r) for r in D.headline(stored).collect()], label="headline")
     assert_same_rows([tuple(r) for r in D.temperature_bars_from_summary(summary).collect()],
                      [tuple(r) for r in D.temperature_bars(stored).collect()], label="bars")
+
+
+def test_watermark_drops_readings_for_closed_windows(spark, tmp_path):
+    import datetime as dt
+    import json as _json
+
+    def record(offset, ct):
+        # Made-up topic record: one reading of city A at producer time ``ct``.
+        value = _json.dumps({"CityName": "A", "Temperature": 280.0, "Humidity": 50, "CreationTime": ct}).encode()
+        return ("t", 0, offset, dt.datetime(2024, 1, 1, 23, 0), 0, None, value)
+
+    folder = tmp_path / "wm"
+    folder.mkdir()
+    batches = [
+        [record(0, "2024-01-01 10:10:00"), record(1, "2024-01-01 12:20:00")],
+        [record(2, "2024-01-01 15:00:00")],
+        [record(3, "2024-01-01 08:30:00"), record(4, "2024-01-01 14:30:00")],
+        [record(5, "2024-01-01 18:00:00")],
+    ]
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, schemas.TOPIC).coalesce(1).write.parquet(str(folder / f"b{i}"))
+        for f in glob.glob(str(folder / f"b{i}" / "*.parquet")):
+            shutil.move(f, str(folder / f"part-{i}.parquet"))
+        shutil.rmtree(str(folder / f"b{i}"))
+    out, ck = str(tmp_path / "windows"), str(tmp_path / "ck")
+    _drain(J.start_append(J.windowed_stats_frame(_stream(spark, str(folder))), out, ck, available_now=True))
+    got = {r["window_start"].hour: r["readings"] for r in spark.read.parquet(out).collect()}
+    # Late rows are judged against the watermark of the batch before the last
+    # one: 12:20 - 1 h = 11:20 when the third file arrives, so 08:30 is dropped.
+    assert 8 not in got
+    # 14:30 is older than the newest reading but within the delay: counted once
+    # 18:00 moves the watermark past the end of its window.
+    assert got.get(14) == 1 and got.get(15) == 1 and got.get(10) == 1 and got.get(12) == 1
+    assert 18 not in got
