@@ -83,3 +83,59 @@ def city_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spellings linked through (key asked, name returned) pairs, grouped transitively."""
     edges = RS.alias_edges(classified_responses(spark, data_dir))
     return G.component_table(G.connected_components(edges))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating
+# what each job above returns; the tests compare the jobs with it.
+
+_CLASSIFIED = """
+WITH parsed AS (
+  SELECT *, CASE WHEN coalesce(json_valid(body), false) THEN json_type(body) = 'OBJECT' ELSE false END AS is_object
+  FROM api_responses
+), typed AS (
+  SELECT *,
+         CASE WHEN is_object THEN json_type(body, '$.main.temp') END AS temp_type,
+         CASE WHEN is_object THEN json_type(body, '$.main.humidity') END AS hum_type,
+         CASE WHEN is_object THEN json_exists(body, '$.name') END AS has_name
+  FROM parsed
+), classified AS (
+  SELECT *,
+         CASE WHEN body IS NULL THEN 'no_response'
+              WHEN NOT is_object THEN 'bad_json'
+              WHEN NOT has_name OR temp_type IS NULL OR hum_type IS NULL THEN 'bad_shape'
+              WHEN temp_type NOT IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'NULL') THEN 'bad_value'
+              WHEN hum_type = 'NULL' THEN NULL
+              WHEN hum_type IN ('BIGINT', 'UBIGINT')
+                   AND TRY_CAST(json_extract_string(body, '$.main.humidity') AS INTEGER) IS NOT NULL THEN NULL
+              WHEN hum_type = 'DOUBLE'
+                   AND CAST(json_extract(body, '$.main.humidity') AS DOUBLE)
+                       = floor(CAST(json_extract(body, '$.main.humidity') AS DOUBLE))
+                   AND TRY_CAST(CAST(json_extract(body, '$.main.humidity') AS DOUBLE) AS INTEGER) IS NOT NULL THEN NULL
+              ELSE 'bad_value' END AS reason
+  FROM typed
+)
+"""
+
+CLASSIFY_RESPONSES_SQL = _CLASSIFIED + """
+SELECT request_id, city, status, reason FROM classified
+"""
+
+API_ERROR_RATES_SQL = _CLASSIFIED + """
+SELECT city, CAST(fetched_at AS DATE) AS day, count(*) AS requests,
+       count(*) FILTER (WHERE status = 200) AS ok, count(*) FILTER (WHERE status = 404) AS not_found,
+       count(*) FILTER (WHERE status = 401) AS unauthorized, count(*) FILTER (WHERE status = 429) AS throttled,
+       count(*) FILTER (WHERE status BETWEEN 500 AND 599) AS server_error,
+       count(*) FILTER (WHERE status IS NULL) AS timeouts, count(*) FILTER (WHERE reason IS NULL) AS accepted,
+       avg(elapsed_ms) AS mean_elapsed_ms
+FROM classified GROUP BY 1, 2
+"""
+
+KEY_COVERAGE_SQL = _CLASSIFIED + """
+, per_city AS (
+  SELECT city, count(*) AS requests, count(*) FILTER (WHERE reason IS NULL) AS accepted,
+         max(fetched_at) FILTER (WHERE reason IS NULL) AS last_accepted_at
+  FROM classified GROUP BY city)
+SELECT k.city_id, k.city, k.active, coalesce(p.requests, 0) AS requests, coalesce(p.accepted, 0) AS accepted,
+       p.last_accepted_at
+FROM city_keys k LEFT JOIN per_city p ON p.city = k.city
+"""

@@ -200,6 +200,12 @@ SELECT topic, "partition", prev + 1 AS gap_start, "offset" - 1 AS gap_end, "offs
 FROM p WHERE "offset" - prev > 1
 """
 
+FIRST_MESSAGES_SQL = """
+SELECT topic, "partition", "offset", try(decode("key")) AS key_text, try(decode(value)) AS value_text
+FROM (SELECT *, row_number() OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS rn FROM topic_records)
+WHERE rn <= 5
+"""
+
 DUPLICATE_MESSAGES_SQL = """
 WITH r AS (SELECT value, "timestamp", "partition", "offset",
                   row_number() OVER (PARTITION BY value ORDER BY "timestamp", "partition", "offset") AS rn,

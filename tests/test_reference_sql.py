@@ -6,6 +6,7 @@ import pytest
 
 from meteoflow.plans import dashboard as D
 from meteoflow.plans import readings as R
+from meteoflow.plans import responses as RSP
 from meteoflow.plans import topic as TP
 from tests.compare import assert_same_rows
 from tests.conftest import duck
@@ -42,6 +43,10 @@ CASES = [
     ("assign_ids", TP.assign_ids, TP.ASSIGN_IDS_SQL),
     ("offset_gaps", TP.offset_gaps, TP.OFFSET_GAPS_SQL),
     ("duplicate_messages", TP.duplicate_messages, TP.DUPLICATE_MESSAGES_SQL),
+    ("first_messages", TP.first_messages, TP.FIRST_MESSAGES_SQL),
+    ("classify_responses", RSP.classify_responses, RSP.CLASSIFY_RESPONSES_SQL),
+    ("api_error_rates", RSP.api_error_rates, RSP.API_ERROR_RATES_SQL),
+    ("key_coverage", RSP.key_coverage, RSP.KEY_COVERAGE_SQL),
 ]
 
 
