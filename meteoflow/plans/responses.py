@@ -139,3 +139,34 @@ SELECT k.city_id, k.city, k.active, coalesce(p.requests, 0) AS requests, coalesc
        p.last_accepted_at
 FROM city_keys k LEFT JOIN per_city p ON p.city = k.city
 """
+
+CONDITION_COUNTS_SQL = _CLASSIFIED + """
+SELECT city, CAST(fetched_at AS DATE) AS day, json_extract_string(body, '$.weather[0].main') AS condition,
+       count(*) AS responses
+FROM classified WHERE reason IS NULL GROUP BY 1, 2, 3
+"""
+
+RETRY_OUTCOMES_SQL = _CLASSIFIED + """
+, nxt AS (
+  SELECT request_id, city, reason, fetched_at,
+         lead(request_id) OVER w AS n_id, lead(status) OVER w AS n_status, lead(reason) OVER w AS n_reason,
+         lead(fetched_at) OVER w AS n_at
+  FROM classified WINDOW w AS (PARTITION BY city ORDER BY fetched_at, request_id))
+SELECT request_id, city, reason,
+       CASE WHEN hit THEN n_id END AS retry_id, CASE WHEN hit THEN n_status END AS retry_status,
+       CASE WHEN hit THEN n_reason IS NULL END AS retry_accepted,
+       CASE WHEN hit THEN CAST(floor((epoch_us(n_at) - epoch_us(fetched_at)) / 1000) AS BIGINT) END AS gap_ms
+FROM (SELECT *, n_id IS NOT NULL AND epoch_us(n_at) - epoch_us(fetched_at) <= 15000000 AS hit FROM nxt)
+WHERE reason IS NOT NULL
+"""
+
+PUBLISH_READINGS_SQL = _CLASSIFIED + """
+SELECT request_id,
+       CASE WHEN json_type(body, '$.name') = 'VARCHAR' THEN json_extract_string(body, '$.name')
+            WHEN json_type(body, '$.name') = 'NULL' THEN NULL
+            ELSE CAST(json_extract(body, '$.name') AS VARCHAR) END AS CityName,
+       CAST(json_extract(body, '$.main.temp') AS DOUBLE) AS Temperature,
+       CAST(CAST(json_extract(body, '$.main.humidity') AS DOUBLE) AS INTEGER) AS Humidity,
+       strftime(fetched_at, '%Y-%m-%d %H:%M:%S') AS CreationTime
+FROM classified WHERE reason IS NULL
+"""

@@ -47,6 +47,9 @@ CASES = [
     ("classify_responses", RSP.classify_responses, RSP.CLASSIFY_RESPONSES_SQL),
     ("api_error_rates", RSP.api_error_rates, RSP.API_ERROR_RATES_SQL),
     ("key_coverage", RSP.key_coverage, RSP.KEY_COVERAGE_SQL),
+    ("condition_counts", RSP.condition_counts, RSP.CONDITION_COUNTS_SQL),
+    ("retry_outcomes", RSP.retry_outcomes, RSP.RETRY_OUTCOMES_SQL),
+    ("publish_readings", RSP.publish_readings, RSP.PUBLISH_READINGS_SQL),
 ]
 
 
