@@ -215,3 +215,103 @@ WITH r AS (SELECT value, "timestamp", "partition", "offset",
 SELECT value, copies, "partition" AS first_partition, "offset" AS first_offset, last_timestamp
 FROM r WHERE rn = 1 AND copies >= 2
 """
+
+# Topic records decoded by the message rules, by position (bare NaN and Infinity
+# tokens are marked first so the JSON parser accepts them and they fail as values).
+_DECODED = r"""
+WITH t AS (
+  SELECT *, try(decode(value)) AS txt FROM topic_records
+), j AS (
+  SELECT *, regexp_replace(txt, ':\s*[+-]?(NaN|Infinity)(\s*[,}])', ':"~nonfinite~"\2', 'g') AS jtxt FROM t
+), o AS (
+  SELECT *, CASE WHEN coalesce(json_valid(jtxt), false) THEN json_type(jtxt) = 'OBJECT' ELSE false END AS is_obj
+  FROM j
+), k AS (
+  SELECT *, CASE WHEN is_obj THEN json_keys(jtxt) END AS ks FROM o
+), v AS (
+  SELECT *,
+    list_transform(range(1, 5), lambda i: CASE WHEN is_obj AND len(ks) = 4 THEN
+        CASE json_type(jtxt, '$."' || replace(ks[i], '"', '\"') || '"')
+             WHEN 'VARCHAR' THEN json_extract_string(jtxt, '$."' || replace(ks[i], '"', '\"') || '"')
+             WHEN 'NULL' THEN NULL
+             ELSE CAST(json_extract(jtxt, '$."' || replace(ks[i], '"', '\"') || '"') AS VARCHAR) END END) AS vs
+  FROM k
+), typed AS (
+  SELECT *, vs[1] AS c_t, vs[2] AS t_t, vs[3] AS h_t, vs[4] AS ct_t,
+    CASE WHEN regexp_full_match(vs[2], '\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*')
+         THEN TRY_CAST(trim(vs[2]) AS DOUBLE) END AS t_v,
+    CASE WHEN regexp_full_match(vs[3], '\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*')
+         THEN TRY_CAST(round(TRY_CAST(trim(vs[3]) AS DECIMAL(38,18))) AS INTEGER) END AS h_v,
+    CASE WHEN regexp_full_match(vs[4], '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
+         THEN TRY_CAST(vs[4] AS TIMESTAMP) END AS ct_v
+  FROM v
+), judged AS (
+  SELECT *,
+    CASE WHEN value IS NULL THEN 'null_value' WHEN txt IS NULL THEN 'bad_utf8' WHEN NOT is_obj THEN 'bad_json'
+         WHEN len(ks) <> 4 OR len(list_distinct(ks)) <> 4 THEN 'bad_shape'
+         WHEN (t_t IS NOT NULL AND (t_v IS NULL OR isinf(t_v) OR isnan(t_v)))
+           OR (h_t IS NOT NULL AND h_v IS NULL) OR (ct_t IS NOT NULL AND ct_v IS NULL)
+           OR (c_t IS NOT NULL AND length(c_t) > 255) THEN 'bad_value' END AS reason
+  FROM typed
+), decoded AS (
+  SELECT topic, "partition", "offset", "timestamp", value, reason,
+         CASE WHEN reason IS NULL THEN c_t END AS CityName, CASE WHEN reason IS NULL THEN t_v END AS Temperature,
+         CASE WHEN reason IS NULL THEN h_v END AS Humidity, CASE WHEN reason IS NULL THEN ct_v END AS CreationTime
+  FROM judged
+)
+"""
+
+SPLIT_REJECTS_SQL = _DECODED + """
+SELECT topic, "partition", "offset", reason FROM decoded
+"""
+
+INGEST_TOPIC_SQL = _DECODED + """
+SELECT row_number() OVER (ORDER BY "partition", "offset") AS id, CityName, Temperature, Humidity, CreationTime
+FROM decoded WHERE reason IS NULL
+"""
+
+REJECT_SUMMARY_SQL = _DECODED + """
+SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS day, coalesce(reason, 'accepted') AS reason,
+       count(*) AS records, CAST(coalesce(sum(octet_length(value)), 0) AS BIGINT) AS bytes
+FROM decoded GROUP BY 1, 2
+"""
+
+THROUGHPUT_PER_MINUTE_SQL = _DECODED + """
+SELECT date_trunc('minute', "timestamp") AS minute, count(*) AS records,
+       count(*) FILTER (WHERE reason IS NULL) AS accepted,
+       CAST(coalesce(sum(octet_length(value)), 0) AS BIGINT) AS bytes
+FROM decoded GROUP BY 1
+"""
+
+FUTURE_STAMPED_MESSAGES_SQL = _DECODED + """
+SELECT topic, "partition", "offset", CityName, CreationTime,
+       (epoch_us(CreationTime) - epoch_us("timestamp")) / 1e6 AS ahead_seconds
+FROM decoded
+WHERE reason IS NULL AND CreationTime IS NOT NULL AND (epoch_us(CreationTime) - epoch_us("timestamp")) / 1e6 > 60
+"""
+
+DELIVERY_LAG_BY_CITY_SQL = _DECODED + """
+, lags AS (
+  SELECT CityName, (epoch_us("timestamp") - epoch_us(CreationTime)) / 1e6 AS lag
+  FROM decoded WHERE reason IS NULL AND CityName IS NOT NULL AND CreationTime IS NOT NULL
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY CityName ORDER BY lag) AS r, count(*) OVER (PARTITION BY CityName) AS n
+  FROM lags)
+SELECT CityName, max(n) AS messages, max(lag) FILTER (WHERE r = ceil(0.5 * n)) AS p50_lag,
+       max(lag) FILTER (WHERE r = ceil(0.95 * n)) AS p95_lag, max(lag) AS max_lag,
+       count(*) FILTER (WHERE lag > 300) AS late_messages
+FROM ranked GROUP BY CityName
+"""
+
+HEAVY_HITTER_CITIES_SQL = _DECODED + """
+, c AS (SELECT CityName, count(*) AS messages FROM decoded WHERE reason IS NULL GROUP BY CityName)
+SELECT CityName, messages FROM c WHERE messages >= 0.01 * (SELECT sum(messages) FROM c)
+"""
+
+TOPIC_TABLE_RECONCILE_SQL = _DECODED + """
+, a AS (SELECT CityName, Temperature, Humidity, CreationTime, 1 AS x, 0 AS y FROM decoded WHERE reason IS NULL
+        UNION ALL SELECT CityName, Temperature, Humidity, CreationTime, 0, 1 FROM weather_data)
+SELECT CityName, Temperature, Humidity, CreationTime, CAST(sum(x) AS BIGINT) AS in_topic,
+       CAST(sum(y) AS BIGINT) AS in_table
+FROM a GROUP BY ALL HAVING sum(x) <> sum(y)
+"""

@@ -44,6 +44,14 @@ CASES = [
     ("offset_gaps", TP.offset_gaps, TP.OFFSET_GAPS_SQL),
     ("duplicate_messages", TP.duplicate_messages, TP.DUPLICATE_MESSAGES_SQL),
     ("first_messages", TP.first_messages, TP.FIRST_MESSAGES_SQL),
+    ("split_rejects", TP.split_rejects, TP.SPLIT_REJECTS_SQL),
+    ("ingest_topic", TP.ingest_topic, TP.INGEST_TOPIC_SQL),
+    ("reject_summary", TP.reject_summary, TP.REJECT_SUMMARY_SQL),
+    ("throughput_per_minute", TP.throughput_per_minute, TP.THROUGHPUT_PER_MINUTE_SQL),
+    ("future_stamped_messages", TP.future_stamped_messages, TP.FUTURE_STAMPED_MESSAGES_SQL),
+    ("delivery_lag_by_city", TP.delivery_lag_by_city, TP.DELIVERY_LAG_BY_CITY_SQL),
+    ("heavy_hitter_cities", TP.heavy_hitter_cities, TP.HEAVY_HITTER_CITIES_SQL),
+    ("topic_table_reconcile", TP.topic_table_reconcile, TP.TOPIC_TABLE_RECONCILE_SQL),
     ("classify_responses", RSP.classify_responses, RSP.CLASSIFY_RESPONSES_SQL),
     ("api_error_rates", RSP.api_error_rates, RSP.API_ERROR_RATES_SQL),
     ("key_coverage", RSP.key_coverage, RSP.KEY_COVERAGE_SQL),
