@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteoflow.functions.timecols import ntz_micros
+from meteoflow.plans import topic as topic_plans
 from meteoflow.session import new_work_dir
 from meteoflow.sources import files
 from meteoflow.sources.tables import stream_table
@@ -92,3 +93,52 @@ def stream_publish_readings(spark: SparkSession, data_dir: str, work: str | None
     responses = stream_table(spark, data_dir, "api_responses")
     _await(J.start_publish(responses, f"{w}/out", f"{w}/checkpoint", available_now=True))
     return J.read_published(spark, f"{w}/out")
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating
+# the final table each stream above maintains; the tests compare the jobs with it.
+
+STREAM_INGEST_SQL = topic_plans.INGEST_TOPIC_SQL
+
+STREAM_REJECT_COUNTS_SQL = topic_plans._DECODED + """
+SELECT "partition", coalesce(reason, 'accepted') AS reason, count(*) AS records FROM decoded GROUP BY 1, 2
+"""
+
+STREAM_LAG_ALERTS_SQL = topic_plans._DECODED + """
+SELECT topic, "partition", "offset", CityName, CreationTime,
+       (epoch_us("timestamp") - epoch_us(CreationTime)) / 1e6 AS lag_seconds
+FROM decoded
+WHERE reason IS NULL AND CreationTime IS NOT NULL AND (epoch_us("timestamp") - epoch_us(CreationTime)) / 1e6 > 600
+"""
+
+LIVE_SUMMARY_SQL = topic_plans._DECODED + """
+, c AS (SELECT CityName, Temperature AS t, Temperature - 273.15 AS c, ((Temperature * 9) / 5) - 459.67 AS f,
+               Humidity FROM decoded WHERE reason IS NULL)
+SELECT CityName, count(t) AS item_count, max(t) AS max_kelvin, min(t) AS min_kelvin,
+       coalesce(sum(c) FILTER (WHERE c >= 0), 0) AS pos_sum_c, coalesce(sum(c) FILTER (WHERE c < 0), 0) AS neg_sum_c,
+       coalesce(sum(f) FILTER (WHERE f >= 0), 0) AS pos_sum_f, coalesce(sum(f) FILTER (WHERE f < 0), 0) AS neg_sum_f,
+       CAST(coalesce(sum(Humidity), 0) AS BIGINT) AS humidity_sum
+FROM c GROUP BY CityName
+"""
+
+STREAM_HOURLY_CITY_STATS_SQL = topic_plans._DECODED + """
+SELECT CityName, date_trunc('hour', CreationTime) AS window_start, count(*) AS readings,
+       count(Temperature) AS temp_readings, min(Temperature) AS min_k, max(Temperature) AS max_k,
+       avg(Temperature) AS mean_k
+FROM decoded WHERE reason IS NULL AND CityName IS NOT NULL AND CreationTime IS NOT NULL GROUP BY 1, 2
+"""
+
+STREAM_CURRENT_CONDITIONS_SQL = topic_plans._DECODED + """
+SELECT CityName, Temperature, Humidity, CreationTime, "partition", "offset" FROM (
+  SELECT *, row_number() OVER (PARTITION BY CityName
+                               ORDER BY CreationTime DESC, "timestamp" DESC, "partition" DESC, "offset" DESC) AS rn
+  FROM decoded WHERE reason IS NULL AND CityName IS NOT NULL AND CreationTime IS NOT NULL)
+WHERE rn = 1
+"""
+
+STREAM_DEDUPE_SQL = """
+SELECT topic, "partition", "offset", value FROM (
+  SELECT *, row_number() OVER (PARTITION BY value ORDER BY "timestamp", "partition", "offset") AS rn
+  FROM topic_records WHERE value IS NOT NULL)
+WHERE rn = 1
+"""

@@ -315,3 +315,7 @@ SELECT CityName, Temperature, Humidity, CreationTime, CAST(sum(x) AS BIGINT) AS
        CAST(sum(y) AS BIGINT) AS in_table
 FROM a GROUP BY ALL HAVING sum(x) <> sum(y)
 """
+
+UPSERT_BY_SOURCE_POSITION_SQL = _DECODED + """
+SELECT topic, "partition", "offset", CityName, Temperature, Humidity, CreationTime FROM decoded WHERE reason IS NULL
+"""

@@ -7,6 +7,7 @@ import pytest
 from meteoflow.plans import dashboard as D
 from meteoflow.plans import readings as R
 from meteoflow.plans import responses as RSP
+from meteoflow.plans import streams as ST
 from meteoflow.plans import topic as TP
 from tests.compare import assert_same_rows
 from tests.conftest import duck
@@ -52,6 +53,14 @@ CASES = [
     ("delivery_lag_by_city", TP.delivery_lag_by_city, TP.DELIVERY_LAG_BY_CITY_SQL),
     ("heavy_hitter_cities", TP.heavy_hitter_cities, TP.HEAVY_HITTER_CITIES_SQL),
     ("topic_table_reconcile", TP.topic_table_reconcile, TP.TOPIC_TABLE_RECONCILE_SQL),
+    ("upsert_by_source_position", TP.upsert_by_source_position, TP.UPSERT_BY_SOURCE_POSITION_SQL),
+    ("stream_ingest", ST.stream_ingest, ST.STREAM_INGEST_SQL),
+    ("stream_reject_counts", ST.stream_reject_counts, ST.STREAM_REJECT_COUNTS_SQL),
+    ("stream_lag_alerts", ST.stream_lag_alerts, ST.STREAM_LAG_ALERTS_SQL),
+    ("live_summary", ST.live_summary, ST.LIVE_SUMMARY_SQL),
+    ("stream_hourly_city_stats", ST.stream_hourly_city_stats, ST.STREAM_HOURLY_CITY_STATS_SQL),
+    ("stream_current_conditions", ST.stream_current_conditions, ST.STREAM_CURRENT_CONDITIONS_SQL),
+    ("stream_dedupe", ST.stream_dedupe, ST.STREAM_DEDUPE_SQL),
     ("classify_responses", RSP.classify_responses, RSP.CLASSIFY_RESPONSES_SQL),
     ("api_error_rates", RSP.api_error_rates, RSP.API_ERROR_RATES_SQL),
     ("key_coverage", RSP.key_coverage, RSP.KEY_COVERAGE_SQL),
