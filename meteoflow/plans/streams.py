@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteoflow.functions.timecols import ntz_micros
+from meteoflow.plans import responses as response_plans
 from meteoflow.plans import topic as topic_plans
 from meteoflow.session import new_work_dir
 from meteoflow.sources import files
@@ -142,3 +143,5 @@ SELECT topic, "partition", "offset", value FROM (
   FROM topic_records WHERE value IS NOT NULL)
 WHERE rn = 1
 """
+
+STREAM_PUBLISH_READINGS_SQL = response_plans.PUBLISH_READINGS_SQL

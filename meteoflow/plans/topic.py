@@ -319,3 +319,22 @@ FROM a GROUP BY ALL HAVING sum(x) <> sum(y)
 UPSERT_BY_SOURCE_POSITION_SQL = _DECODED + """
 SELECT topic, "partition", "offset", CityName, Temperature, Humidity, CreationTime FROM decoded WHERE reason IS NULL
 """
+
+# The same rules binding fields by name: the four names must be exactly these.
+_BY_NAME_VALUES = """[CASE json_type(jtxt, '$.CityName') WHEN 'VARCHAR' THEN json_extract_string(jtxt, '$.CityName')
+                          WHEN 'NULL' THEN NULL ELSE CAST(json_extract(jtxt, '$.CityName') AS VARCHAR) END,
+                     CASE json_type(jtxt, '$.Temperature') WHEN 'VARCHAR' THEN json_extract_string(jtxt, '$.Temperature')
+                          WHEN 'NULL' THEN NULL ELSE CAST(json_extract(jtxt, '$.Temperature') AS VARCHAR) END,
+                     CASE json_type(jtxt, '$.Humidity') WHEN 'VARCHAR' THEN json_extract_string(jtxt, '$.Humidity')
+                          WHEN 'NULL' THEN NULL ELSE CAST(json_extract(jtxt, '$.Humidity') AS VARCHAR) END,
+                     CASE json_type(jtxt, '$.CreationTime') WHEN 'VARCHAR' THEN json_extract_string(jtxt, '$.CreationTime')
+                          WHEN 'NULL' THEN NULL ELSE CAST(json_extract(jtxt, '$.CreationTime') AS VARCHAR) END]"""
+_POSITIONAL_VALUES = _DECODED[_DECODED.index("list_transform("):_DECODED.index(" AS vs\n")]
+_DECODED_BY_NAME = (_DECODED.replace(_POSITIONAL_VALUES, "CASE WHEN is_obj AND len(ks) = 4 THEN " + _BY_NAME_VALUES + " END")
+                    .replace("WHEN len(ks) <> 4 OR len(list_distinct(ks)) <> 4 THEN 'bad_shape'",
+                             "WHEN len(ks) <> 4 OR len(list_distinct(ks)) <> 4 OR list_sort(ks) <> "
+                             "['CityName', 'CreationTime', 'Humidity', 'Temperature'] THEN 'bad_shape'"))
+
+DECODE_BY_NAME_SQL = _DECODED_BY_NAME + """
+SELECT topic, "partition", "offset", CityName, Temperature, Humidity, CreationTime, reason FROM decoded
+"""

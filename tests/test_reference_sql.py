@@ -61,6 +61,8 @@ CASES = [
     ("stream_hourly_city_stats", ST.stream_hourly_city_stats, ST.STREAM_HOURLY_CITY_STATS_SQL),
     ("stream_current_conditions", ST.stream_current_conditions, ST.STREAM_CURRENT_CONDITIONS_SQL),
     ("stream_dedupe", ST.stream_dedupe, ST.STREAM_DEDUPE_SQL),
+    ("stream_publish_readings", ST.stream_publish_readings, ST.STREAM_PUBLISH_READINGS_SQL),
+    ("decode_by_name", TP.decode_by_name, TP.DECODE_BY_NAME_SQL),
     ("classify_responses", RSP.classify_responses, RSP.CLASSIFY_RESPONSES_SQL),
     ("api_error_rates", RSP.api_error_rates, RSP.API_ERROR_RATES_SQL),
     ("key_coverage", RSP.key_coverage, RSP.KEY_COVERAGE_SQL),
