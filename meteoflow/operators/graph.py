@@ -1,10 +1,15 @@
-"""Connected components of a string graph, as iterated DataFrame joins.
+"""Connected components of a graph of any size, as iterated DataFrame joins.
 
-Each node starts labelled with itself. Every round, each node takes the
-smallest label among itself and its neighbours, then jumps to its label's own
-label (pointer jumping), so long chains converge in about log(length) rounds
-instead of one round per hop. Each round is a few joins and an aggregation;
-labels are checkpointed to the shared checkpoint folder so lineage stays short.
+Every round runs two steps over the links. In the first, each node tells its
+larger neighbours the smallest node it knows; in the second, each node passes
+that smallest node on to its smaller neighbours. Both keep every component
+connected and pull its links towards its smallest node, until each component is
+a star around it. The number of rounds grows with the logarithm of the longest
+chain, and the loop ends only when a round changes nothing.
+
+Links are written to the shared checkpoint folder after each round, so lineage
+stays short. A node with very many links is pre-aggregated before the shuffle,
+and joins on it can be split by adaptive execution.
 """
 
 from __future__ import annotations
@@ -15,28 +20,44 @@ from pyspark.sql import functions as F
 from meteoflow.session import checkpoint_root
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 100) -> DataFrame:
-    """``node``, ``component`` (the smallest node string of its component, by code point)."""
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """``node``, ``component`` (the smallest node of its component).
+
+    Nodes may be of any type with an order. Links with a null end are ignored;
+    a node linked only to itself is a component of its own.
+    """
     checkpoint_root(edges.sparkSession)
-    e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(
-        F.col("a").isNotNull() & F.col("b").isNotNull())
-    both = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
-    labels = both.select(F.col("a").alias("node")).distinct().withColumn("component", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
-        offered = both.join(labels.withColumnRenamed("node", "b"), "b").select(
-            F.col("a").alias("node"), F.col("component").alias("offer"))
-        best = offered.groupBy("node").agg(F.min("offer").alias("offer"))
-        step = labels.join(best, "node", "left").select(
-            "node", F.least("component", F.coalesce("offer", "component")).alias("component"))
-        jump = step.select(F.col("node").alias("component"), F.col("component").alias("_via"))
-        nxt = step.join(jump, "component", "left").select(
-            "node", F.least("component", F.coalesce("_via", "component")).alias("component")).checkpoint()
-        changed = nxt.join(labels.withColumnRenamed("component", "_old"), "node").where(
-            F.col("component") != F.col("_old")).limit(1).count()
-        labels = nxt
-        if changed == 0:
+    given = edges.select(F.least(src, dst).alias("lo"), F.greatest(src, dst).alias("hi")).where(
+        F.col(src).isNotNull() & F.col(dst).isNotNull()).distinct().checkpoint()
+    links = given.where("lo <> hi")
+    state = _state(links)
+    while state[0]:
+        links = _towards_smallest(links).checkpoint()
+        before, state = state, _state(links)
+        if state == before:
             break
-    return labels
+    alone = given.where("lo = hi").select(F.col("lo").alias("node")).join(
+        given.where("lo <> hi").select(F.explode(F.array("lo", "hi")).alias("node")), "node", "left_anti")
+    centres = links.select(F.col("lo").alias("node")).distinct().unionByName(alone)
+    return links.select(F.col("hi").alias("node"), F.col("lo").alias("component")).unionByName(
+        centres.select("node", F.col("node").alias("component")))
+
+
+def _towards_smallest(links: DataFrame) -> DataFrame:
+    """One round: both steps over links of a smaller node ``lo`` and a larger one ``hi``."""
+    ends = links.select("lo", F.col("lo").alias("near")).unionByName(
+        links.select(F.col("hi").alias("lo"), F.col("lo").alias("near")))
+    known = ends.groupBy("lo").agg(F.min("near").alias("least"))
+    raised = links.join(known, "lo").select(F.col("least").alias("lo"), "hi")
+    least = raised.groupBy("hi").agg(F.min("lo").alias("least"))
+    passed = raised.join(least, "hi").where("lo <> least").select(F.col("least").alias("lo"), F.col("lo").alias("hi"))
+    return passed.unionByName(least.select(F.col("least").alias("lo"), "hi")).distinct()
+
+
+def _state(links: DataFrame) -> tuple:
+    """Number of links and a checksum over them; equal states mean equal links."""
+    return tuple(links.agg(F.count(F.lit(1)), F.expr("bit_xor(xxhash64(lo, hi))"),
+                           F.expr("bit_xor(xxhash64(hi, lo))")).first())
 
 
 def component_table(labels: DataFrame) -> DataFrame:

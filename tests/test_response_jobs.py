@@ -150,11 +150,19 @@ def test_condition_counts(spark, odd, responses):
     assert_same_rows([tuple(r) for r in P.condition_counts(spark, odd).collect()], expected, label="conditions")
 
 
-def test_connected_components_on_a_long_chain(spark):
+def test_connected_components_on_a_long_shuffled_chain(spark):
+    import random
+
     from meteoflow.operators.graph import connected_components
-    # Made-up chain of 200 names plus a separate pair.
-    edges = [(f"n{i:03d}", f"n{i + 1:03d}") for i in range(199)] + [("x", "y")]
+    # Made-up names, linked in shuffled order, plus a pair, a loner and a broken link.
+    names = [f"n{i:04d}" for i in range(1000)]
+    random.Random(7).shuffle(names)
+    edges = [*zip(names, names[1:]), ("x", "y"), ("z", "z"), ("w", None), (names[5], names[5])]
     labels = {r["node"]: r["component"]
               for r in connected_components(spark.createDataFrame(edges, "src string, dst string")).collect()}
-    assert set(labels[f"n{i:03d}"] for i in range(200)) == {"n000"}
-    assert labels["x"] == labels["y"] == "x"
+    assert labels == {**dict.fromkeys(names, "n0000"), "x": "x", "y": "x", "z": "z"}
+
+
+def test_connected_components_without_links(spark):
+    from meteoflow.operators.graph import connected_components
+    assert connected_components(spark.createDataFrame([], "src long, dst long")).count() == 0
