@@ -25,7 +25,7 @@ from meteoflow.llm.batches import slices, utf8
 
 MARKER = "▁"
 UNKNOWN_PENALTY = 10.0
-CACHED_WORDS = 250_000
+CACHED_WORDS = 400_000
 
 
 def double_array(words: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -100,8 +100,8 @@ class Pieces:
                 known[pieces[-1]] = i
         return cls(pieces, np.array(scores, np.float32), raw, double_array(known))
 
-    def encode_words(self, words: list[bytes]) -> list[np.ndarray]:
-        """Ids of each word, by Viterbi over all words side by side."""
+    def encode_words(self, words: list[bytes]) -> list[bytes]:
+        """Ids of each word as 32-bit integers, by Viterbi over all words side by side."""
         order = sorted(range(len(words)), key=lambda i: -len(words[i]))
         sizes = np.array([len(words[i]) for i in order], np.int64)
         text = np.frombuffer(b"".join(words[i] + b"\0" for i in order), np.uint8)
@@ -135,16 +135,22 @@ class Pieces:
             score = best[alone] + unknown
             better = score > best[to]
             best[to[better]], came[to[better]], piece[to[better]] = score[better], alone[better], -1
-        out: list[np.ndarray] = [np.empty(0, np.int32)] * len(words)
-        for i, low, size in zip(order, first, sizes):
-            ids, at = [], low + size
-            while at > low:
-                if piece[at] >= 0:
-                    ids.append(int(piece[at]))
-                else:
-                    ids += self.bytes_[text[came[at]:at]][::-1].tolist()
-                at = came[at]
-            out[i] = np.array(ids[::-1], np.int32)
+        # Walk back from all ends at once, marking where pieces end.
+        ends, at, low = np.zeros(len(text), bool), first + sizes, first
+        while len(at):
+            ends[at] = True
+            at = came[at]
+            more = at > low
+            at, low = at[more], low[more]
+        ends = np.flatnonzero(ends)
+        counts = np.where(piece[ends] >= 0, 1, ends - came[ends])
+        ids = np.repeat(piece[ends], counts)
+        place = np.arange(len(ids)) - np.repeat(np.cumsum(counts) - counts - came[ends], counts)
+        ids[ids < 0] = self.bytes_[text[place[ids < 0]]]
+        cuts = 4 * np.r_[0, np.cumsum(np.bincount(np.searchsorted(first, ends, side="right") - 1, counts, len(words)))]
+        raw, out = ids.astype("<i4").tobytes(), [b""] * len(words)
+        for i, begin, end in zip(order, cuts.astype(int).tolist(), cuts[1:].astype(int).tolist()):
+            out[i] = raw[begin:end]
         return out
 
     def encoder(self) -> Callable[[Column | str], Column]:
@@ -154,10 +160,10 @@ class Pieces:
         @F.arrow_udf("array<int>")
         def encode(texts: pa.Array) -> pa.Array:
             parts = []
-            for batch in slices(texts):
+            for batch in slices(texts, 8 << 20):
                 split = [words_of(t) for t in batch]
                 new = [w for w in set().union(*split) if w not in cache]
-                here = {w: ids.tobytes() for w, ids in zip(new, model.encode_words(new))} if new else {}
+                here = dict(zip(new, model.encode_words(new)))
                 found = [b"".join([cache.get(w) or here[w] for w in words]) for words in split]
                 if len(cache) + len(here) > CACHED_WORDS:
                     cache.clear()
@@ -175,8 +181,11 @@ class Pieces:
 
         @F.arrow_udf("string")
         def decode(lists: pa.Array) -> pa.Array:
-            texts = (b"".join([pieces[i] for i in ids.as_py() or ()]) for ids in lists)
-            return pa.array([t[1:].decode("utf-8", "replace") for t in texts], pa.string())
+            ids, at, texts = lists.flatten().to_numpy().tolist(), 0, []
+            for n in lists.value_lengths().fill_null(0).to_pylist():
+                texts.append(b"".join([pieces[i] for i in ids[at:at + n]])[1:].decode("utf-8", "replace"))
+                at += n
+            return pa.array(texts, pa.string())
 
         return decode
 
