@@ -29,7 +29,7 @@ from meteoflow.schemas import READING_FIELDS
 REASONS = ("null_value", "bad_utf8", "bad_json", "bad_shape", "bad_value")
 MAX_NAME_LENGTH = 255
 NUMERIC_TEXT = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
-TIME_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+TIME_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
@@ -67,12 +67,19 @@ def decode_stages(value="value", by: str = "position") -> list:
     text = F.col("_m_text")
     entries = F.col("_m_entries")
     stage1 = {"_m_text": raw.cast("string")}
+    options = {"allowSingleQuotes": "false"}
     # The parsed map keeps the fields in document order and keeps repeated
     # names, so it alone gives both the field names and the values by position.
     stage2 = {
         "_m_utf8": F.is_valid_utf8(text),
-        "_m_entries": F.from_json(text, "map<string,string>", {"allowSingleQuotes": "false"}),
+        "_m_array": F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>", options),
     }
+    # Parsers stop after the first value, so text behind an object shows only in a
+    # frame: an array must close with one element, and where the text itself has a
+    # closing bracket, the object must also fit as a field of another.
+    framed = F.size(F.json_object_keys(F.concat(F.lit('{"r":'), text, F.lit("}")))) == 1
+    only_one = (F.size("_m_array") == 1) & (~F.contains(text, F.lit("]")) | F.coalesce(framed, F.lit(False)))
+    stage_object = {"_m_entries": F.when(only_one, F.get("_m_array", F.lit(0)))}
     names = F.map_keys(entries)
     distinct_four = (F.size(entries) == 4) & (F.size(F.array_distinct(names)) == 4)
     if by == "name":
@@ -104,7 +111,7 @@ def decode_stages(value="value", by: str = "position") -> list:
     ok = F.col("reason").isNull()
     stage6 = {"CityName": F.when(ok, city_t), "Temperature": F.when(ok, temperature),
               "Humidity": F.when(ok, humidity), "CreationTime": F.when(ok, ctime)}
-    return [stage1, stage2, stage3, stage4, stage5, stage6]
+    return [stage1, stage2, stage_object, stage3, stage4, stage5, stage6]
 
 
 HELPER_PREFIX = "_m_"

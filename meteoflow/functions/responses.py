@@ -32,8 +32,10 @@ def _is_number(kind: Column) -> Column:
 def parsed_columns(body="body") -> dict:
     """The parsed document: a VARIANT, NULL unless the body is one JSON object."""
     b = _col(body)
-    doc = F.try_parse_json(b)
-    return {"_doc": F.when(b.rlike(r"^\s*\{"), doc)}
+    # Text behind the object breaks at least one of the two frames around it.
+    framed = F.try_parse_json(F.concat(F.lit("["), b, F.lit("]"))).isNotNull() & F.try_parse_json(
+        F.concat(F.lit('{"r":'), b, F.lit("}"))).isNotNull()
+    return {"_doc": F.when(b.rlike(r"^\s*\{") & framed, F.try_parse_json(b))}
 
 
 def response_columns(body="body", fetched_at="fetched_at") -> dict:

@@ -51,10 +51,18 @@ def truncate_toward_zero(value) -> Column:
     return _col(value).cast("long")
 
 
+# From here on, values are summed as doubles: sums of decimals could overflow.
+LARGE = 1e15
+
+
 def exact_sum(value, scale: int = 10) -> Column:
     """Sum of doubles that does not depend on row order.
 
     Each value is rounded to ``scale`` decimals and summed as a decimal, so partial
     aggregates merge to the same result however rows are partitioned or replayed.
+    Values too large for that are summed as doubles and added.
     """
-    return F.sum(_col(value).cast(f"decimal(38,{scale})")).cast("double")
+    v = _col(value)
+    large = F.sum(F.when(F.abs(v) >= LARGE, v))
+    exact = F.sum(F.when(F.abs(v) < LARGE, v).cast(f"decimal(38,{scale})")).cast("double")
+    return F.when(large.isNull(), exact).otherwise(large + F.coalesce(exact, F.lit(0.0)))

@@ -26,7 +26,7 @@ RECEIVED_PREFIX = "WARNING:root:Key: "
 ERROR_PREFIX = "ERROR:"
 TRACEBACK_START = "Traceback (most recent call last):"
 
-_STRING = r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*\""""
+_STRING = r"""'(?:[^'\\]|\\.)*+'|"(?:[^"\\]|\\.)*+\""""
 _NUMBER = r"-?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?"
 _VALUE = rf"{_STRING}|None|{_NUMBER}"
 _ENTRY = rf"\s*({_STRING})\s*:\s*({_VALUE})\s*"

@@ -118,10 +118,14 @@ def dedupe_readings(spark: SparkSession, data_dir: str, out_path: str | None = N
 
 
 def export_daily_folders(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
-    """Write the readings partitioned by day of CreationTime; rewriting replaces only those days."""
+    """Write the readings partitioned by day of CreationTime, in few files a day.
+
+    An export replaces the one before it, days without readings now included.
+    """
     path = out_path or new_work_dir(spark, "export_daily_folders")
     rows = readings(spark, data_dir).withColumn("day", F.col("CreationTime").cast("date"))
-    files.replace_partitions(rows, path, ["day"])
+    rows.hint("rebalance", F.col("day")).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
+        "day").parquet(path)
     out = spark.read.parquet(path)
     return out.select("id", "CityName", "Temperature", "Humidity", "CreationTime",
                       F.col("day").cast("date").alias("day"))

@@ -151,7 +151,7 @@ def upsert_by_source_position(spark: SparkSession, data_dir: str, table_path: st
     work = new_work_dir(spark, "upsert_by_source_position")
     path = table_path or f"{work}/table"
     upsert_records(spark, topic_records(spark, data_dir), path, f"{work}/staging-1")
-    return spark.read.parquet(path).select(*[f.name for f in POSITION_SCHEMA.fields])
+    return files.read(spark, path, POSITION_SCHEMA)
 
 
 def republish_table(spark: SparkSession, data_dir: str, topic_path: str | None = None,

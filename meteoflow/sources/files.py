@@ -6,7 +6,6 @@ helpers add the table-level rules (idempotent re-writes, merges) on top.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,6 +18,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_dir(spark: SparkSession, path: str) -> bool:
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
 def list_dirs(spark: SparkSession, path: str) -> list:
     """Names of the sub-folders of ``path`` (empty when it does not exist)."""
     jvm = spark.sparkContext._jvm
@@ -49,15 +54,12 @@ def ensure_table(spark: SparkSession, path: str, schema: T.StructType, partition
 
 
 def read(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    try:
-        return reader.parquet(path)
-    except AnalysisException:
-        if schema is None:
-            raise
+    """The table at ``path``; with a ``schema``, an empty one where nothing has been written yet."""
+    if schema is None:
+        return spark.read.parquet(path)
+    if not exists(spark, path):
         return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
 def append(df: DataFrame, path: str, partition_by: list | None = None) -> None:
@@ -84,8 +86,12 @@ def merge_by_key(spark: SparkSession, updates: DataFrame, path: str, keys: list,
     The table is partitioned by a ``bucket`` column computed from the keys; only
     the buckets that ``updates`` touches are read, merged (an update replaces the
     row with the same key) and rewritten. Re-running the same update changes
-    nothing. ``staging`` is a fresh folder for the merged buckets.
+    nothing. ``staging`` holds the merged buckets until they are published. A rerun
+    that finds them complete there publishes them first, as the table may lack
+    buckets that an interrupted run was replacing.
     """
+    if exists(spark, f"{staging}/_SUCCESS"):
+        replace_partitions(spark.read.parquet(staging), path, ["bucket"])
     upd = updates.withColumn("bucket", bucket).dropDuplicates(keys + ["bucket"])
     upd = upd.select(*[f.name for f in schema.fields], "bucket")
     # Several passes read the updates; keep them for the duration of the merge

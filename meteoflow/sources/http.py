@@ -66,5 +66,15 @@ def lookup_by_key(keys: DataFrame, transport: Transport, partitions: int = 8,
     return requests.mapInPandas(_fetcher(transport), RESPONSE_SCHEMA)
 
 
+def land_responses(keys: DataFrame, transport: Transport, path: str, partitions: int = 8,
+                   base: str = DEFAULT_BASE_URL) -> DataFrame:
+    """Look up every key once, append the responses to the table at ``path`` and return that table.
+
+    Reading the result again reads the table and calls nothing.
+    """
+    lookup_by_key(keys, transport, partitions, base).write.mode("append").parquet(path)
+    return keys.sparkSession.read.parquet(path)
+
+
 def active_keys(city_keys: DataFrame) -> DataFrame:
     return city_keys.where(F.col("active"))

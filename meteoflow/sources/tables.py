@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from meteoflow import schemas
+from meteoflow.sources import files
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -41,6 +40,6 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, max_files: int |
     reader = spark.readStream.schema(schemas.BY_NAME[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
-    if os.path.isdir(path) or "://" in path:
+    if files.is_dir(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)

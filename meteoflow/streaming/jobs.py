@@ -54,7 +54,8 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table_pat
             base = prior.agg(F.coalesce(F.max("last_id"), F.lit(0))).first()[0]
         rows = MSG.readings_from_records(decoded, base).withColumn("batch", _batch_col(batch_id))
         files.replace_partitions(rows, table_path, ["batch"])
-        written = spark.read.parquet(table_path).where(F.col("batch") == batch_id)
+        # With its declared schema, as a table without any accepted record has no files yet.
+        written = files.read(spark, table_path, rows.schema).where(F.col("batch") == batch_id)
         stats = written.agg(F.count(F.lit(1)).alias("accepted"),
                             F.coalesce(F.max("id"), F.lit(base)).cast("long").alias("last_id"))
         files.replace_partitions(stats.withColumn("batch", _batch_col(batch_id)), stats_path, ["batch"])
@@ -188,7 +189,7 @@ def hourly_city_stats_frame(records: DataFrame) -> DataFrame:
     t = F.col("Temperature")
     return acc.groupBy("CityName", floor_ntz("CreationTime", 3600).alias("window_start")).agg(
         F.count(F.lit(1)).alias("readings"), F.count(t).alias("temp_readings"), F.min(t).alias("min_k"),
-        F.max(t).alias("max_k"), (F.sum(t.cast("decimal(38,10)")) / F.count(t)).cast("double").alias("mean_k"))
+        F.max(t).alias("max_k"), (U.exact_sum(t) / F.when(F.count(t) > 0, F.count(t))).alias("mean_k"))
 
 
 HOURLY_SCHEMA = T.StructType([
