@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meteoflow.operators.once import evaluate_once
+
 WHITE = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
 WINDOW = 5
@@ -88,7 +90,9 @@ def measure(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> Data
         "n_repeat_words": F.when(F.size(F.array_distinct("windows")) == F.size("windows"), 0).otherwise(
             covered_words(F.col("windows"))),
     }
-    return counted.select("doc_id", *(c.cast("long").alias(name) for name, c in counts.items()))
+    # A filter on a count must not be moved below: it would make the arrays anew for every word.
+    return evaluate_once(counted.select("doc_id", *(c.cast("long").alias(name) for name, c in counts.items())),
+                         list(counts))
 
 
 def apply_rules(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", rules: tuple[Rule, ...] = RULES,

@@ -59,7 +59,8 @@ class ToxicityModel:
             for i, text in enumerate(texts):
                 at = table[0][gram_buckets(text.as_py())]
                 out[i] = weights[np.unique(at[at > 0]) - 1].sum()
-            return pa.array(1 / (1 + np.exp(-np.clip(out + intercept, -500, 500))))
+            with np.errstate(over="ignore"):
+                return pa.array(1 / (1 + np.exp(-(out + intercept))))
 
         return toxicity(utf8(text))
 
@@ -86,7 +87,7 @@ def learn_toxicity(docs: DataFrame, label: str = "toxic", text: str = "text", do
     sizes = {r["toxic"]: r for r in sample.groupBy("toxic").agg(F.count(F.lit(1)).alias("n"),
                                                                 F.sum("weight").alias("w")).collect()}
     if len(sizes) < 2:
-        return ToxicityModel(np.empty(0, np.int32), np.empty(0), 500.0 if 1 in sizes else -500.0)
+        return ToxicityModel(np.empty(0, np.int32), np.empty(0), np.inf if 1 in sizes else -np.inf)
     counts = sample.select("toxic", F.explode("grams").alias("gram")).groupBy("gram").agg(
         (F.sum("toxic") + 1).alias("p"), (F.sum(1 - F.col("toxic")) + 1).alias("q"))
     ratio = F.log(F.col("p") / F.lit(float(sizes[1]["n"] + 2))) - F.log(F.col("q") / F.lit(float(sizes[0]["n"] + 2)))
