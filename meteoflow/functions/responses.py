@@ -15,6 +15,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from meteoflow.functions.messages import TIME_FORMAT
+from meteoflow.functions.timecols import micros_to_ntz
 
 REASONS = ("no_response", "bad_json", "bad_shape", "bad_value")
 _INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
@@ -72,3 +73,33 @@ def response_columns(body="body", fetched_at="fetched_at") -> dict:
         "CreationTime": F.when(ok, F.date_format(_col(fetched_at), TIME_FORMAT)),
         "condition": F.when(ok, F.try_variant_get(doc, "$.weather[0].main", "string")),
     }
+
+
+# Columns of an observation that are single values: path in the document and type.
+OBSERVATION_FIELDS = {
+    "name": ("$.name", "string"), "country": ("$.sys.country", "string"), "lon": ("$.coord.lon", "double"),
+    "lat": ("$.coord.lat", "double"), "temp": ("$.main.temp", "double"), "feels_like": ("$.main.feels_like", "double"),
+    "pressure": ("$.main.pressure", "double"), "humidity": ("$.main.humidity", "int"),
+    "wind_speed": ("$.wind.speed", "double"), "clouds": ("$.clouds.all", "double"),
+    "visibility": ("$.visibility", "double"),
+}
+# Seconds since 1970 at the start of year 1 and at the end of year 9999.
+FIRST_SECOND, LAST_SECOND = -62_135_596_800, 253_402_300_799
+
+
+def observation_columns(doc: Column) -> dict:
+    """Expressions for the columns of an observation; NULL where the document has another JSON type."""
+    def typed(value: Column, path: str, kind: str) -> Column:
+        found = F.schema_of_variant(F.try_variant_get(value, path, "variant"))
+        fits = {"string": found == "STRING", "long": found.isin(*_INTEGER_TYPES)}.get(kind, _is_number(found))
+        return F.when(fits, F.try_variant_get(value, path, kind))
+
+    seconds = typed(doc, "$.dt", "long")
+    weather = F.coalesce(F.try_variant_get(doc, "$.weather", "array<variant>"), F.array().cast("array<variant>"))
+    return {
+        "place_id": typed(doc, "$.id", "long"),
+        "observed_at": F.when(seconds.between(FIRST_SECOND, LAST_SECOND), micros_to_ntz(seconds * 1_000_000)),
+        **{name: typed(doc, path, kind) for name, (path, kind) in OBSERVATION_FIELDS.items()},
+        "conditions": F.array_sort(F.array_distinct(F.array_compact(
+            F.transform(weather, lambda w: typed(w, "$.main", "string"))))),
+    }

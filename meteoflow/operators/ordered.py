@@ -25,6 +25,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from meteoflow.functions.units import LARGE
+
 SEG = "_seg"
 ROWS_PER_SEGMENT_CONF = "spark.meteoflow.scan.rowsPerSegment"
 DEFAULT_ROWS_PER_SEGMENT = 1_000_000
@@ -267,20 +269,25 @@ def running_sum(df: DataFrame, keys: list, order: list, position: Column, value:
     """``out`` = sum of ``value`` over this row and all earlier rows of its key.
 
     Summed as DECIMAL(38, scale) so the result does not depend on partitioning.
+    Values too large for that are summed as doubles and added.
     """
-    dec = f"decimal(38,{scale})"
-    s = segment(df.withColumn("_ordv", value.cast(dec)), keys, position, rows_per_segment)
-    local = s.df.withColumn("_lsum", F.sum("_ordv").over(
-        _local_window(keys, order).rowsBetween(Window.unboundedPreceding, 0)))
+    zero, none = F.lit(0).cast(f"decimal(38,{scale})"), F.lit(0.0)
+    parts = F.struct(F.when(F.abs(value) < LARGE, value).cast(f"decimal(38,{scale})").alias("exact"),
+                     F.when(F.abs(value) >= LARGE, value).alias("large"))
+    s = segment(df.withColumn("_ordv", parts), keys, position, rows_per_segment)
+    so_far = _local_window(keys, order).rowsBetween(Window.unboundedPreceding, 0)
+    local = s.df.withColumns({"_lsum": F.coalesce(F.sum("_ordv.exact").over(so_far), zero),
+                              "_llarge": F.coalesce(F.sum("_ordv.large").over(so_far), none)})
     if s.single:
-        return local.withColumn(out, F.col("_lsum").cast("double")).drop("_ordv", "_lsum", SEG)
-    summary = local.groupBy(*keys, SEG).agg(F.sum("_ordv").alias("_ssum"))
-    carry = summary.select(*keys, SEG, F.coalesce(
-        F.sum("_ssum").over(_carry_window(keys).rowsBetween(Window.unboundedPreceding, -1)),
-        F.lit(0).cast(dec)).alias("_carry"))
+        return local.withColumn(out, F.col("_lsum").cast("double") + F.col("_llarge")).drop(
+            "_ordv", "_lsum", "_llarge", SEG)
+    summary = local.groupBy(*keys, SEG).agg(F.sum("_ordv.exact").alias("_ssum"), F.sum("_ordv.large").alias("_slarge"))
+    before = _carry_window(keys).rowsBetween(Window.unboundedPreceding, -1)
+    carry = summary.select(*keys, SEG, F.coalesce(F.sum("_ssum").over(before), zero).alias("_carry"),
+                           F.coalesce(F.sum("_slarge").over(before), none).alias("_clarge"))
     res = _join_carry(local, carry, s)
-    return res.withColumn(out, (F.col("_carry") + F.col("_lsum")).cast("double")).drop(
-        "_ordv", "_lsum", "_carry", SEG)
+    total = (F.col("_carry") + F.col("_lsum")).cast("double") + F.col("_clarge") + F.col("_llarge")
+    return res.withColumn(out, total).drop("_ordv", "_lsum", "_llarge", "_carry", "_clarge", SEG)
 
 
 def max_before(df: DataFrame, keys: list, order: list, position: Column, value: Column, out: str,

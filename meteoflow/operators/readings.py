@@ -26,6 +26,14 @@ def _time_order() -> list:
     return [F.col(TIME).asc(), F.col("id").asc()]
 
 
+def _time_rank() -> F.Column:
+    """One number that orders readings by time, then id (from 0).
+
+    Aggregates ordered by a number keep hash aggregation; by a struct, Spark sorts every row.
+    """
+    return ntz_micros(TIME).cast("decimal(19,0)") * F.lit("1" + "0" * 19).cast("decimal(20,0)") + F.col("id")
+
+
 def daily_city_stats(readings: DataFrame) -> DataFrame:
     """Per (city, calendar day): counts, min/max/mean Celsius and mean humidity."""
     c = U.to_celsius("Temperature")
@@ -94,8 +102,8 @@ def resample_hourly(readings: DataFrame) -> DataFrame:
     """
     rows = _timed(readings).where(F.col("Temperature").isNotNull())
     hourly = rows.groupBy(KEY, floor_ntz(TIME, 3600).alias("hour")).agg(
-        F.max(F.struct(TIME, "id", "Temperature")).alias("_last"))
-    hourly = hourly.select(KEY, "hour", U.to_celsius(F.col("_last")["Temperature"]).alias("_c"))
+        F.max_by("Temperature", _time_rank()).alias("_last"))
+    hourly = hourly.select(KEY, "hour", U.to_celsius("_last").alias("_c"))
     bounds = hourly.groupBy(KEY).agg(F.min("hour").alias("_lo"), F.max("hour").alias("_hi"))
     grid = bounds.select(KEY, F.explode(F.sequence("_lo", "_hi", F.expr("INTERVAL 1 HOUR"))).alias("hour"))
     joined = grid.join(hourly, [KEY, "hour"], "left")
@@ -144,10 +152,9 @@ def humidity_histogram(readings: DataFrame) -> DataFrame:
 
 def latest_per_city(readings: DataFrame) -> DataFrame:
     """The newest reading of each city (ties to the largest id), as stored."""
-    rows = _timed(readings)
-    latest = rows.groupBy(KEY).agg(F.max(F.struct(TIME, "id", "Temperature", "Humidity")).alias("_r"))
-    return latest.select(KEY, F.col("_r")["id"].alias("id"), F.col("_r")["Temperature"].alias("Temperature"),
-                         F.col("_r")["Humidity"].alias("Humidity"), F.col("_r")[TIME].alias(TIME))
+    latest = _timed(readings).withColumn("_rank", _time_rank()).groupBy(KEY).agg(
+        *(F.max_by(c, "_rank").alias(c) for c in ("id", "Temperature", "Humidity", TIME)))
+    return latest.select(KEY, "id", "Temperature", "Humidity", TIME)
 
 
 def dedupe_readings(readings: DataFrame) -> DataFrame:
@@ -156,13 +163,10 @@ def dedupe_readings(readings: DataFrame) -> DataFrame:
     Grouping treats NULL as equal to NULL; partial aggregation keeps replay-heavy
     groups cheap.
     """
-    grouped = readings.groupBy("CityName", "Temperature", "Humidity", "CreationTime").agg(
-        F.min(F.struct("id", F.col("CityName").alias("c"), F.col("Temperature").alias("t"),
-                       F.col("Humidity").alias("h"), F.col(TIME).alias("ct"))).alias("_first"),
-        F.count(F.lit(1)).alias("copies"))
-    f = F.col("_first")
-    return grouped.select(f["id"].alias("id"), f["c"].alias("CityName"), f["t"].alias("Temperature"),
-                          f["h"].alias("Humidity"), f["ct"].alias(TIME), "copies")
+    # The temperature comes from the row itself, as grouping takes -0.0 for 0.0.
+    return readings.groupBy("CityName", F.col("Temperature").alias("_t"), "Humidity", TIME).agg(
+        F.min("id").alias("id"), F.min_by("Temperature", "id").alias("Temperature"),
+        F.count(F.lit(1)).alias("copies")).select("id", "CityName", "Temperature", "Humidity", TIME, "copies")
 
 
 def plausibility_flags(readings: DataFrame, kelvin_low: float = 183.15, kelvin_high: float = 333.15,

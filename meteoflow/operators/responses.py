@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from meteoflow.functions import messages as msg
 from meteoflow.functions import names as N
-from meteoflow.functions.responses import parsed_columns, response_columns
+from meteoflow.functions.responses import observation_columns, parsed_columns, response_columns
 from meteoflow.functions.timecols import ntz_date, ntz_micros
 from meteoflow.operators import ordered
 from meteoflow.operators.once import evaluate_once
@@ -17,6 +17,8 @@ MESSAGE_COLUMNS = ["request_id", "CityName", "Temperature", "Humidity", "Creatio
 
 def classify(responses: DataFrame) -> DataFrame:
     """Add ``reason`` (NULL when accepted) and the extracted message fields to each response."""
+    # A repeated field name is allowed in JSON; its last value counts.
+    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     parsed = responses.withColumns(parsed_columns("body"))
     cols = response_columns("body", "fetched_at")
     out = parsed.withColumns(cols).drop("_doc", "_parsed")
@@ -110,6 +112,23 @@ def city_name_reconcile(classified: DataFrame) -> DataFrame:
                         (N.fold_name(F.col("city")) == N.fold_name(F.col("name"))).alias("same_place"))
 
 
+def observations(responses: DataFrame) -> DataFrame:
+    """Whole weather documents as typed rows, one per place and observation time.
+
+    Takes the accepted responses with an integral ``id`` and ``dt``. Polls between two
+    updates return the same observation: the latest response gives the values, and
+    ``polls`` counts them. A field that is absent or of another JSON type is NULL.
+    """
+    accepted = classify(responses).where(F.col("reason").isNull()).select("request_id", "fetched_at", "body")
+    fields = observation_columns(F.try_parse_json("body"))
+    rows = evaluate_once(accepted.select("request_id", "fetched_at", *(c.alias(n) for n, c in fields.items())),
+                         list(fields)).where("place_id IS NOT NULL AND observed_at IS NOT NULL")
+    rest = [n for n in fields if n not in ("place_id", "observed_at")]
+    latest = rows.groupBy("place_id", "observed_at").agg(
+        F.max_by(F.struct(*rest), F.struct("fetched_at", "request_id")).alias("_r"), F.count(F.lit(1)).alias("polls"))
+    return latest.select("place_id", "observed_at", "_r.*", "polls")
+
+
 def request_urls(keys: DataFrame, base: str = N.DEFAULT_BASE_URL) -> DataFrame:
     return keys.select("city_id", "city", N.request_url("city", base).alias("url"))
 

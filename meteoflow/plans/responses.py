@@ -55,6 +55,13 @@ def outbound_audit(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return spark.read.parquet(f"{work}/audit")
 
 
+def observation_table(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Keep the API's whole weather documents: writes and returns the table of observations."""
+    path = path or f"{new_work_dir(spark, 'observation_table')}/observations"
+    RS.observations(read_table(spark, data_dir, "api_responses")).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def api_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return RS.api_error_rates(classified_responses(spark, data_dir))
 

@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from meteoflow import schemas
 from meteoflow.operators import logs as L
 from meteoflow.operators import messages as MSG
+from meteoflow.operators import ordered
 from meteoflow.operators import reconcile as REC
 from meteoflow.operators import topic_stats as TS
 from meteoflow.schemas import READING_COLUMNS, READING_FIELDS
@@ -129,6 +130,57 @@ def ingest_into_table(spark: SparkSession, data_dir: str, table_path: str) -> Da
     return ingest_records(spark, topic_records(spark, data_dir), table_path, f"{work}/quarantine")
 
 
+def backfill(spark: SparkSession, records: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
+    """Append the accepted records that the readings table at ``table_path`` lacks; returns the table.
+
+    A content that the records hold more often than the table is missing the copies
+    latest in (partition, offset) order. Rows already stored stay as they are, so
+    running it again adds nothing.
+    """
+    decoded = ordered.materialized(MSG.decode_records(records))
+    files.append(MSG.quarantine_rows(decoded), quarantine_path)
+    stored = spark.read.schema(schemas.READINGS).parquet(table_path)
+    base = stored.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+    missing = ordered.materialized(MSG.assign_dense_ids(REC.missing_copies(MSG.accepted(decoded), stored), base))
+    files.append(missing.select(*READING_COLUMNS), table_path)
+    return spark.read.schema(schemas.READINGS).parquet(table_path).select(*READING_COLUMNS)
+
+
+class RejectedRecordError(ValueError):
+    """A strict load met a record that breaks the message rules."""
+
+
+def load_strictly(decoded: DataFrame, table_path: str) -> None:
+    """Append decoded records to the readings table, or nothing if any of them is rejected.
+
+    The error names the first rejected position and its reason. All rows are written by
+    one job, whose files become visible together.
+    """
+    first = MSG.rejected(decoded).orderBy("partition", "offset").select("partition", "offset", "reason").first()
+    if first:
+        raise RejectedRecordError(f"partition {first['partition']}, offset {first['offset']}: {first['reason']}")
+    spark = decoded.sparkSession
+    files.ensure_table(spark, table_path, schemas.READINGS)
+    base = spark.read.schema(schemas.READINGS).parquet(table_path).agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+    files.append(MSG.readings_from_records(decoded, base), table_path)
+
+
+def strict_ingest(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
+    """Load the topic unless a record is bad; per topic partition, what was read, rejected and stored."""
+    path = table_path or f"{new_work_dir(spark, 'strict_ingest')}/readings"
+    decoded = ordered.materialized(decoded_topic(spark, data_dir).drop("key", "value"))
+    try:
+        load_strictly(decoded, path)
+        loaded = True
+    except RejectedRecordError:
+        loaded = False
+    bad = F.when(F.col("reason").isNotNull(), F.col("offset"))
+    return decoded.groupBy("topic", "partition").agg(
+        F.count(F.lit(1)).alias("records"), F.count("reason").alias("rejected"), F.min(bad).alias("first_bad_offset"),
+        F.min_by("reason", bad).alias("first_bad_reason")).withColumn(
+        "stored", F.when(F.lit(loaded), F.col("records")).otherwise(F.lit(0)).cast("long"))
+
+
 POSITION_SCHEMA = T.StructType([
     schemas.TOPIC["topic"], schemas.TOPIC["partition"], schemas.TOPIC["offset"],
     *[schemas.READINGS[c] for c in READING_FIELDS]])

@@ -258,7 +258,9 @@ def start_append(frame: DataFrame, out_path: str, checkpoint: str, available_now
 def windowed_stats_frame(records: DataFrame, delay: str = "1 hour", window: str = "1 hour") -> DataFrame:
     """Hourly per-city statistics that close after an event-time watermark.
 
-    CreationTime is a zoneless producer time; as event time it is read as UTC.
+    CreationTime is a zoneless producer time; as event time it is read as UTC. It
+    counts up to the broker's time only: a producer whose clock runs ahead would
+    otherwise close windows that others still report to.
     The watermark is the latest event time seen minus ``delay``. A window is
     written once the watermark passes its end; a reading older than the
     watermark is dropped (Spark judges each micro-batch's rows against the
@@ -266,7 +268,7 @@ def windowed_stats_frame(records: DataFrame, delay: str = "1 hour", window: str
     """
     acc = MSG.accepted(MSG.decode_records(records)).where(
         F.col("CityName").isNotNull() & F.col("CreationTime").isNotNull())
-    acc = acc.withColumn("event_time", F.timestamp_micros(ntz_micros("CreationTime")))
+    acc = acc.withColumn("event_time", F.least(F.timestamp_micros(ntz_micros("CreationTime")), "timestamp"))
     t = F.col("Temperature")
     agg = acc.withWatermark("event_time", delay).groupBy("CityName", F.window("event_time", window)).agg(
         F.count(F.lit(1)).alias("readings"), F.count(t).alias("temp_readings"), F.min(t).alias("min_k"),
