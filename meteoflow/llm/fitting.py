@@ -9,20 +9,36 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meteoflow.llm.batches import utf8
+from meteoflow.session import new_work_dir
+
 # Partitions that sum up a sample. Each sends one array of sums to the driver.
 FIT_PARTS = 8
 
 
-def sample_per_label(rows: DataFrame, label: str, key: str, per_label: int) -> DataFrame:
-    """About ``per_label`` rows of each non-null label, or all it has, chosen by a hash of ``key``.
+def _sized(rows: DataFrame) -> DataFrame:
+    """Rows written as a table, so that joins know their size and broadcast them only if it is small."""
+    path = new_work_dir(rows.sparkSession, "fitting")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, text: str, doc_id: str, per_label: int) -> DataFrame:
+    """About ``per_label`` texts of each non-null label, or all it has: ``doc_id``, ``label``, ``weight``, ``text``.
 
-    Adds ``weight``, the number of rows that a chosen row stands for.
+    ``labels`` has the ids and labels. A hash of the id draws from it before any text is
+    read, so only the texts drawn are shuffled. ``weight`` is the number of labels that
+    a text stands for. An id counts once, with its smallest label and text; a null id
+    never.
     """
-    rows = rows.where(F.col(label).isNotNull())
-    rates = rows.groupBy(label).agg((F.lit(float(per_label)) / F.count(F.lit(1))).alias("_rate"))
-    draw = F.pmod(F.xxhash64(F.lit("sample"), F.col(key)), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    return rows.join(rates, label).where(draw < F.col("_rate")).withColumn(
-        "weight", F.greatest(F.lit(1.0), 1 / F.col("_rate"))).drop("_rate")
+    labels = labels.select(F.col(doc_id).alias("doc_id"), F.col(label).alias("label")).dropna()
+    rates = _sized(labels.groupBy("label").agg((F.lit(float(per_label)) / F.count(F.lit(1))).alias("rate")))
+    draw = F.pmod(F.xxhash64(F.lit("sample"), F.col("doc_id")), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    drawn = _sized(labels.join(rates, "label").where(draw < F.col("rate")).groupBy("doc_id").agg(
+        F.min(F.struct("label", F.greatest(F.lit(1.0), 1 / F.col("rate")).alias("weight"))).alias("drawn")).select(
+        "doc_id", "drawn.*"))
+    texts = docs.select(F.col(doc_id).alias("doc_id"), utf8(text).alias("text")).join(drawn, "doc_id")
+    return texts.groupBy("doc_id", "label", "weight").agg(F.min("text").alias("text")).repartition(FIT_PARTS)
 
 
 def partition_sums(rows: DataFrame, add: Callable[[pa.RecordBatch], dict[str, np.ndarray]]) -> dict[str, np.ndarray]:

@@ -40,10 +40,6 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "held_out", "found.lang_pred", "found.score")
 
 
-def _labelled(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    return docs.select("doc_id", "text").join(_table(spark, data_dir, "labels"), "doc_id")
-
-
 def _scored(docs: DataFrame, out: Column, score: Column) -> DataFrame:
     return docs.select("doc_id", out.alias("held_out"), score.alias("score")).withColumn(
         "predicted", (F.col("score") >= 0.5).cast("int"))
@@ -53,7 +49,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of every document; one fold of them in three is not learned from."""
     docs = _table(spark, data_dir, "documents")
     out = held_out(F.col("doc_id"), 3, 1)
-    model = quality_model.learn_quality(_labelled(spark, docs.where(~out), data_dir))
+    model = quality_model.learn_quality(docs, _table(spark, data_dir, "labels").where(~out))
     return _scored(docs, out, model.score("text"))
 
 
@@ -61,7 +57,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity score of every document; one fold of them in five is not learned from."""
     docs = _table(spark, data_dir, "documents")
     out = held_out(F.col("doc_id"), 5, 0)
-    model = toxicity.learn_toxicity(_labelled(spark, docs.where(~out), data_dir))
+    model = toxicity.learn_toxicity(docs, _table(spark, data_dir, "labels").where(~out))
     return _scored(docs, out, model.score("text"))
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meteoflow.llm.batches import bound_batches, slices, utf8
-from meteoflow.llm.fitting import FIT_PARTS, partition_sums, sample_per_label
+from meteoflow.llm.fitting import labelled_texts, partition_sums
 from meteoflow.llm.letters import SPACE, letters
 
 DIMENSIONS = 512
@@ -102,11 +102,10 @@ def learn_languages(docs: DataFrame, text: str = "text", lang: str = "lang", doc
                     per_language: int = 2000) -> LanguageProfiles:
     """Profiles of every non-null ``lang``, from about ``per_language`` of its documents at most."""
     bound_batches(docs.sparkSession)
-    rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(lang).alias("lang"), utf8(text).alias("text"))
 
     def add(batch: pa.RecordBatch) -> dict[str, np.ndarray]:
         sums: dict[str, np.ndarray] = {}
-        langs, at = np.array(batch.column("lang").to_pylist(), object), 0
+        langs, at = np.array(batch.column("label").to_pylist(), object), 0
         for part in _small(batch.column("text")):
             vectors, here = text_vectors(part).astype(np.float64), langs[at:at + len(part)]
             at += len(part)
@@ -114,8 +113,7 @@ def learn_languages(docs: DataFrame, text: str = "text", lang: str = "lang", doc
                 sums[name] = sums.get(name, 0) + vectors[here == name].sum(axis=0)
         return sums
 
-    sample = sample_per_label(rows, "lang", "doc_id", per_language).select("lang", "text").repartition(FIT_PARTS)
-    sums = partition_sums(sample, add)
+    sums = partition_sums(labelled_texts(docs, docs, lang, text, doc_id, per_language), add)
     names = sorted(n for n, v in sums.items() if v.any())
     vectors = np.array([sums[n] / np.linalg.norm(sums[n]) for n in names], np.float32).reshape(-1, DIMENSIONS)
     return LanguageProfiles(names, vectors)

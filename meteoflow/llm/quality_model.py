@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meteoflow.llm.batches import bound_batches, utf8
-from meteoflow.llm.fitting import FIT_PARTS, isotonic, partition_sums, sample_per_label
+from meteoflow.llm.fitting import isotonic, labelled_texts, partition_sums
 from meteoflow.session import checkpoint_root
 
 KINDS = ("upper", "lower", "digit", "space", "stop", "symbol", "other")
@@ -71,10 +71,12 @@ class QualityModel:
         return quality(utf8(text))
 
 
-def learn_quality(docs: DataFrame, label: str = "quality", text: str = "text", doc_id: str = "doc_id",
-                  per_label: int = 8000, waves: int = 300, width: float = 4.0, ridge: float = 1e-2) -> QualityModel:
+def learn_quality(docs: DataFrame, labels: DataFrame | None = None, label: str = "quality",
+                  text: str = "text", doc_id: str = "doc_id", per_label: int = 8000, waves: int = 300,
+                  width: float = 4.0, ridge: float = 1e-2) -> QualityModel:
     """Fit on about ``per_label`` documents at most of either ``label``, 1 (good) and 0.
 
+    ``labels`` has the labels by document id; by default ``docs`` has them itself.
     A third of the sample calibrates. The sample is weighted to the labels' real
     shares. Without labelled rows every text scores 0.5.
     """
@@ -86,10 +88,9 @@ def learn_quality(docs: DataFrame, label: str = "quality", text: str = "text", d
     def stats(texts: pa.Array) -> pa.Array:
         return pa.array([statistics(t.as_py()) for t in texts], pa.list_(pa.float64()))
 
-    rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(label).alias("good"), utf8(text).alias("text")).where(
-        "good IN (0, 1)")
-    sample = sample_per_label(rows, "good", "doc_id", per_label).repartition(FIT_PARTS).select(
-        "good", "weight", (F.pmod(F.xxhash64(F.lit("fold"), "doc_id"), F.lit(3)) == 0).alias("calibrates"),
+    labels = (docs if labels is None else labels).where(F.col(label).isin(0, 1))
+    sample = labelled_texts(docs, labels, label, text, doc_id, per_label).select(
+        F.col("label").alias("good"), "weight", (F.pmod(F.xxhash64(F.lit("fold"), "doc_id"), F.lit(3)) == 0).alias("calibrates"),
         stats("text").alias("stats")).checkpoint()
 
     def read(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meteoflow.llm.batches import bound_batches, utf8
-from meteoflow.llm.fitting import FIT_PARTS, partition_sums, sample_per_label
+from meteoflow.llm.fitting import labelled_texts, partition_sums
 from meteoflow.llm.letters import letters
 from meteoflow.session import checkpoint_root
 
@@ -65,10 +65,12 @@ class ToxicityModel:
         return toxicity(utf8(text))
 
 
-def learn_toxicity(docs: DataFrame, label: str = "toxic", text: str = "text", doc_id: str = "doc_id",
-                   per_label: int = 4000, features: int = 1000, ridge: float = 1.0, steps: int = 8) -> ToxicityModel:
+def learn_toxicity(docs: DataFrame, labels: DataFrame | None = None, label: str = "toxic",
+                   text: str = "text", doc_id: str = "doc_id", per_label: int = 4000, features: int = 1000,
+                   ridge: float = 1.0, steps: int = 8) -> ToxicityModel:
     """Fit on about ``per_label`` documents at most of either ``label``, 1 (toxic) and 0.
 
+    ``labels`` has the labels by document id; by default ``docs`` has them itself.
     The sample is weighted to the labels' real shares. Without rows of both labels
     every text scores their share, or 0 if there are none.
     """
@@ -80,10 +82,9 @@ def learn_toxicity(docs: DataFrame, label: str = "toxic", text: str = "text", do
     def grams(texts: pa.Array) -> pa.Array:
         return pa.array([np.unique(gram_buckets(t.as_py())) for t in texts], pa.list_(pa.int32()))
 
-    rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(label).alias("toxic"), utf8(text).alias("text")).where(
-        "toxic IN (0, 1)")
-    sample = sample_per_label(rows, "toxic", "doc_id", per_label).repartition(FIT_PARTS).select(
-        "toxic", "weight", grams("text").alias("grams")).checkpoint()
+    labels = (docs if labels is None else labels).where(F.col(label).isin(0, 1))
+    sample = labelled_texts(docs, labels, label, text, doc_id, per_label).select(
+        F.col("label").alias("toxic"), "weight", grams("text").alias("grams")).checkpoint()
     sizes = {r["toxic"]: r for r in sample.groupBy("toxic").agg(F.count(F.lit(1)).alias("n"),
                                                                 F.sum("weight").alias("w")).collect()}
     if len(sizes) < 2:

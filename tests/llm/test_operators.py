@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from meteoflow.llm import (embeddings, language, licenses, packing, pieces, quality_model, quality_rules, simhash,
                            toxicity, urls)
+from meteoflow.llm.fitting import labelled_texts
 
 DOCS = "doc_id long, text string, score string, n_words string"  # the last two clash with results
 
@@ -176,6 +177,19 @@ def test_toxicity_of_held_out_texts(spark, docs, empty):
     assert docs.where(none.score("text") > 0).count() == 0
 
 
+def test_samples_count_an_id_once_and_stand_for_all_labels(spark):
+    docs = spark.createDataFrame([(i % 500, f"text {i}", "x") for i in range(1000)] + [(None, "no id", "x")],
+                                 "doc_id long, text string, label string")
+    labels = spark.createDataFrame([(i, int(i < 100)) for i in range(450)] + [(7, 1)] * 300 + [(None, 1), (8, None), (9, 0)],
+                                   "doc_id int, label int")
+    everything = {r.doc_id: r for r in labelled_texts(docs, labels, "label", "text", "doc_id", 1000).collect()}
+    assert sorted(everything) == list(range(450)) and everything[9].label == 0 and everything[7].label == 1
+    assert all(r.text == min(f"text {i}", f"text {i + 500}").encode() and r.weight == 1 for i, r in everything.items())
+    drawn = labelled_texts(docs, labels.where("label = 0"), "label", "text", "doc_id", 100).collect()
+    assert 70 <= len(drawn) <= 130 and all(r.weight == pytest.approx(3.51) for r in drawn)
+    assert labelled_texts(docs, labels.limit(0), "label", "text", "doc_id", 100).count() == 0
+
+
 def test_quality_of_held_out_texts(spark, docs, empty):
     rows = _labelled(spark, 600, lambda rng, i: (_words(rng, 60).replace(" ", " ### " if i % 3 == 0 else " "), int(i % 3 > 0)), "int")
     model = quality_model.learn_quality(rows.where("doc_id < 400"), label="label")
