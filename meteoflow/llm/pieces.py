@@ -25,7 +25,8 @@ from meteoflow.llm.batches import slices, utf8
 
 MARKER = "▁"
 UNKNOWN_PENALTY = 10.0
-CACHED_WORDS = 400_000
+CACHED_WORDS = 200_000
+BLOCK_BYTES = 1 << 20  # text encoded at a time
 
 
 def double_array(words: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -160,7 +161,7 @@ class Pieces:
         @F.arrow_udf("array<int>")
         def encode(texts: pa.Array) -> pa.Array:
             parts = []
-            for batch in slices(texts, 8 << 20):
+            for batch in slices(texts, BLOCK_BYTES):
                 split = [words_of(t) for t in batch]
                 new = [w for w in set().union(*split) if w not in cache]
                 here = dict(zip(new, model.encode_words(new)))
@@ -181,9 +182,9 @@ class Pieces:
 
         @F.arrow_udf("string")
         def decode(lists: pa.Array) -> pa.Array:
-            ids, at, texts = lists.flatten().to_numpy().tolist(), 0, []
+            ids, at, texts = lists.flatten().to_numpy(), 0, []
             for n in lists.value_lengths().fill_null(0).to_pylist():
-                texts.append(b"".join([pieces[i] for i in ids[at:at + n]])[1:].decode("utf-8", "replace"))
+                texts.append(b"".join([pieces[i] for i in ids[at:at + n].tolist()])[1:].decode("utf-8", "replace"))
                 at += n
             return pa.array(texts, pa.string())
 
