@@ -188,7 +188,8 @@ class Pieces:
                 at += n
             return pa.array(texts, pa.string())
 
-        return decode
+        # With an expression between them, Spark does not chain encoding into decoding and run it twice.
+        return lambda ids: decode(F.coalesce(F.col(ids) if isinstance(ids, str) else ids, F.array().cast("array<int>")))
 
 
 def words_of(text: bytes) -> list[bytes]:
