@@ -1,9 +1,10 @@
 """Near-duplicate vectors by a forest of random projections.
 
-A tree splits the vectors again and again along random directions near their
-median. The halves overlap, so close vectors on either side of a border still meet
-in one of them. Vectors are compared only within leaves, by cosine in double
-precision; several trees find the pairs that one misses.
+A tree splits the vectors again and again along random directions. The parts overlap
+by as much as linked vectors lie apart, so that these still meet in one of them,
+however many vectors crowd around a border. A crowd that lies mostly within the
+overlap is not split. Vectors are compared only within leaves, by cosine
+in double precision; several trees find the pairs that one misses.
 
 Equal vectors are folded into one before the search. A leaf returns a count of links
 for each vector and enough links to connect its groups, not a list of pairs. A leaf
@@ -12,7 +13,7 @@ too large for one task is cut into blocks, and every pair of blocks is compared.
 
 from __future__ import annotations
 
-from math import ceil, log2
+from math import ceil, log2, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -23,10 +24,19 @@ from meteoflow.operators.graph import connected_components
 from meteoflow.session import checkpoint_root
 
 BLOCK = 2000
+# Along a random normal direction, vectors at distance r lie r apart in standard deviation.
+# A border parts at most 1.2 % of pairs when its overlap is this many times r wide.
+DEVIATIONS = 2.5
+# Shares of a node's rows below the borders that are tried.
+BORDERS = np.linspace(0.1, 0.9, 33)
 
 
 def grow(sample: np.ndarray, depth: int, overlap: float, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
-    """Directions and borders (lower, upper) of a tree's inner nodes, node ``i`` above ``2i + 1`` and ``2i + 2``."""
+    """Directions and borders (lower, upper) of a tree's inner nodes, node ``i`` above ``2i + 1`` and ``2i + 2``.
+
+    Borders lie ``overlap`` apart, where they leave the fewest pairs to compare. If no
+    place leaves fewer than the node has, all its rows go on to the first node below.
+    """
     nodes = (1 << depth) - 1
     ways = rng.normal(size=(nodes, sample.shape[1])).astype(np.float32)
     borders = np.zeros((nodes, 2), np.float32)
@@ -35,7 +45,11 @@ def grow(sample: np.ndarray, depth: int, overlap: float, rng: np.random.Generato
         rows = here.pop(i)
         at = sample[rows] @ ways[i]
         if len(rows):
-            borders[i] = np.quantile(at, [0.5 - overlap, 0.5 + overlap])
+            tried, ranked = np.quantile(at, BORDERS)[:, None] + np.array([-overlap, overlap]) / 2, np.sort(at)
+            left = np.searchsorted(ranked, tried[:, 1], side="right") / len(at)
+            right = 1 - np.searchsorted(ranked, tried[:, 0]) / len(at)
+            pairs = left ** 2 + right ** 2
+            borders[i] = tried[pairs.argmin()] if pairs.min() < 1 else np.inf
         here[2 * i + 1], here[2 * i + 2] = rows[at <= borders[i, 1]], rows[at >= borders[i, 0]]
     return ways, borders
 
@@ -93,7 +107,7 @@ def compare_leaf(table: pa.Table, cosine: float) -> pa.Table:
 
 
 def near_duplicates(vectors: DataFrame, vec_id: str = "vec_id", embedding: str = "embedding", label: str = "label",
-                    cosine: float = 0.98, trees: int = 6, overlap: float = 0.06, leaf_size: int = 1000,
+                    cosine: float = 0.98, trees: int = 6, leaf_size: int = 1000,
                     sample_size: int = 20000, seed: int = 11) -> DataFrame:
     """``vec_id``, ``n_links`` and ``component_id``, one row per row of ``vectors``.
 
@@ -125,7 +139,7 @@ def near_duplicates(vectors: DataFrame, vec_id: str = "vec_id", embedding: str =
             share * (1 << 30)))).select("embedding").toArrow()["embedding"].combine_chunks()
         sample = unit(drawn).astype(np.float32)
         depth = max(1, min(ceil(log2(common["most"] / leaf_size)), int(log2(len(sample) / 16 + 1))))
-        rng = np.random.default_rng(seed)
+        rng, overlap = np.random.default_rng(seed), DEVIATIONS * sqrt(max(0.0, 2 - 2 * cosine))
         forest = [grow(sample, depth, overlap, rng) for _ in range(trees)]
 
     @F.arrow_udf("array<int>")

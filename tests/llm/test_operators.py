@@ -248,6 +248,18 @@ def test_embedding_links_equal_all_pairs(spark, monkeypatch):
     assert embeddings.near_duplicates(df.limit(0)).count() == 0
 
 
+def test_embedding_groups_larger_than_a_leaf_keep_their_links(spark):
+    rng = np.random.default_rng(2)
+    x = np.concatenate([rng.normal(size=(3000, 32)), rng.normal(size=32) + rng.normal(size=(2000, 32)) * 0.1]).astype(np.float32)
+    unit = x.astype(float) / np.linalg.norm(x.astype(float), axis=1, keepdims=True)
+    near = unit @ unit.T >= 0.98
+    np.fill_diagonal(near, False)
+    df = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(x)], "vec_id long, embedding array<float>, label int")
+    got = {r.vec_id: r.n_links for r in embeddings.near_duplicates(df, leaf_size=200).collect()}
+    links = np.array([got[i] for i in range(len(x))])
+    assert near.sum() > 1_000_000 and (links <= near.sum(axis=1)).all() and links.sum() >= 0.999 * near.sum()
+
+
 def test_byte_letters_cover_a_vocabulary():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
         single = {w for w in json.load(f)["model"]["vocab"] if len(w) == 1}
