@@ -23,6 +23,8 @@ from meteoflow.llm.letters import SPACE, letters
 DIMENSIONS = 512
 SEED = 20240301
 UNKNOWN = "und"
+# Cosines of unrelated vectors deviate from 0 by 1 / sqrt(DIMENSIONS); four times that is hardly ever chance.
+CHANCE = 4 / DIMENSIONS ** 0.5
 _LETTERS: dict[int, np.ndarray] = {}
 
 
@@ -117,3 +119,26 @@ def learn_languages(docs: DataFrame, text: str = "text", lang: str = "lang", doc
     names = sorted(n for n, v in sums.items() if v.any())
     vectors = np.array([sums[n] / np.linalg.norm(sums[n]) for n in names], np.float32).reshape(-1, DIMENSIONS)
     return LanguageProfiles(names, vectors)
+
+
+def in_known_language(docs: DataFrame, text: str = "text", lang: str = "lang", doc_id: str = "doc_id",
+                      per_language: int = 2000) -> Column:
+    """Whether a text of ``docs`` is in a language that some of them state.
+
+    A text with letters is if its own row states one. Otherwise its cosine must be better than chance. Short texts of a known language may score
+    lower, so they need no more than 99 % of equally long beginnings of labelled texts reach.
+    """
+    profiles = learn_languages(docs, text, lang, doc_id, per_language)
+    only_letters = lambda x: F.btrim(F.regexp_replace(x, "\\P{L}+", " "))
+    sizes = [1 << k for k in range(10)]
+    labelled = labelled_texts(docs, docs, lang, text, doc_id, per_language).select(
+        only_letters(F.substring(F.col("text").cast("string"), 1, 4 * sizes[-1])).alias("text"))
+    cuts = labelled.select("text", F.explode(F.array(*map(F.lit, sizes))).alias("size")).where(
+        F.length("text") >= F.col("size")).select("size", F.expr("left(text, size)").alias("text"))
+    floors = dict(cuts.select("size", profiles.predict("text")["score"].alias("score")).groupBy("size").agg(
+        F.percentile_approx("score", F.lit(0.01), F.lit(1000))).collect())
+    found, length = profiles.predict(text), F.length(only_letters(F.col(text)))
+    floor = F.lit(0.0)
+    for size in sizes:
+        floor = F.when(length >= size, F.lit(min(CHANCE, floors.get(size, CHANCE)))).otherwise(floor)
+    return (found["lang_pred"] != UNKNOWN) & F.when(F.col(lang).isNotNull() | (found["score"] >= CHANCE), True).otherwise(found["score"] >= floor)

@@ -13,6 +13,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from meteoflow.llm import (embeddings, language, licenses, packing, pieces, quality_model, quality_rules, simhash,
                            toxicity, urls)
 from meteoflow.llm.fitting import labelled_texts
@@ -166,6 +167,19 @@ def test_languages_of_held_out_texts(spark, docs, empty):
     assert docs.where(none.predict("text")["lang_pred"] != "und").count() == 0
 
 
+def test_texts_in_languages_not_learned_are_told_apart(spark):
+    # Made-up texts; the languages "aa" and "bb" are learned, texts in other letters are not.
+    rows = _labelled(spark, 300, lambda rng, i: (_words(rng, 60, ("abcdefgh", "ijklmnop")[i % 2]), ("aa", "bb")[i % 2]), "string")
+    rng = random.Random(4)
+    others = [(1000 + i, _words(rng, 40, "жзийклмнопрст" if i % 2 else "のはをにがでと日本語"), None) for i in range(40)]
+    short = [(2000 + i, _words(rng, 2 + i % 3, "abcdefgh"), None) for i in range(100)]
+    docs = rows.select("doc_id", "text", F.col("label").alias("lang")).union(
+        spark.createDataFrame(others + short, "doc_id long, text string, lang string"))
+    kept = [r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").select("doc_id").collect()]
+    assert sum(i < 1000 for i in kept) == 300 and not [i for i in kept if 1000 <= i < 2000]
+    assert sum(i >= 2000 for i in kept) >= 95
+
+
 def test_toxicity_of_held_out_texts(spark, docs, empty):
     rows = _labelled(spark, 600, lambda rng, i: (_words(rng, 60) + " zorkish " * (i % 4 == 0) + _words(rng, 9), int(i % 4 == 0)),
                      "int")
