@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from meteoflow.llm.batches import bound_batches, utf8
 from meteoflow.operators.graph import connected_components
-from meteoflow.session import checkpoint_root
+from meteoflow.session import checkpoint_root, new_work_dir
 
 SEED = 42
 HASHES_AT_ONCE = 1 << 16
@@ -197,8 +197,17 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
 
 def drop_near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", shingle: int = 3,
                          distance: int = 3) -> DataFrame:
-    """``docs`` with only the smallest-id document of each group of near-duplicates, all columns kept."""
-    found = near_duplicates(docs, text, doc_id, shingle, distance)
-    extra = found.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select(
-        F.col("doc_id").alias("extra_id")).distinct()
-    return docs.join(extra, docs[doc_id].eqNullSafe(extra["extra_id"]), "left_anti")
+    """``docs`` with only the smallest-id row of each group of near-duplicates, all columns kept.
+
+    Rows count one by one, also if they share an id or have none; a row without an id
+    stays only if its group has no id. Rows are numbered and written first, so that
+    every later read sees the same numbers.
+    """
+    path = new_work_dir(docs.sparkSession, "unique")
+    docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")).write.parquet(path)
+    rows = docs.sparkSession.read.parquet(path)
+    keyed = rows.select(F.col("doc")[text].alias("text"), F.struct(
+        F.col("doc")[doc_id].isNull().alias("no_id"), F.col("doc")[doc_id].alias("id"), "row").alias("key"))
+    extra = near_duplicates(keyed, "text", "key", shingle, distance).where("doc_id <> component_id").select(
+        F.col("doc_id.row").alias("row"))
+    return rows.join(extra, "row", "left_anti").select("doc.*")

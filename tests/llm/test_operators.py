@@ -110,6 +110,15 @@ def test_near_duplicates_keep_one_of_each_group(docs, empty):
     assert simhash.near_duplicates(empty).count() == 0
 
 
+def test_near_duplicates_are_dropped_by_row(spark):
+    rng = random.Random(8)
+    a, b, c, d, e = (_words(rng, 50) for _ in range(5))
+    rows = [(1, a), (1, a), (2, b), (None, b), (None, c), (None, c), (3, d), (3, e), (4, d)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = Counter(map(tuple, simhash.drop_near_duplicates(docs).collect()))
+    assert got == Counter([(1, a), (2, b), (None, c), (3, d), (3, e)])
+
+
 def test_pieces_restore_every_text_and_split_best(docs, spark):
     model = pieces.Pieces.load(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), by_rank=True)
     odd = spark.createDataFrame([(1, "  two  spaces "), (2, "▁ 日本語 🎉\0"), (3, "\n")], "doc_id long, text string")
