@@ -5,7 +5,7 @@ have them. A shared pair votes for a diagonal, its place in the text less its pl
 in the template: an exact copy puts all its votes on one. Diagonals close to each
 other are merged, because an added or missing word moves the rest of a notice to
 the next one. A merged span counts if its verified words cover enough of the
-template.
+template; a word pair that the text repeats covers its place there once.
 """
 
 from __future__ import annotations
@@ -73,12 +73,12 @@ def scan(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: dict[str,
     votes = found.where(F.size("hits") > 0).select("row", F.inline("hits")).join(
         F.broadcast(places), ["pair", "one", "two"]).groupBy(
         "row", "template", "label", "exact", "pairs", (F.col("at") - F.col("pos")).alias("diagonal")).agg(
-        F.count(F.lit(1)).alias("votes"), F.min("at").alias("start"), (F.max("at") + 2).alias("end"))
+        F.collect_set("pos").alias("found"), F.min("at").alias("start"), (F.max("at") + 2).alias("end"))
     order = Window.partitionBy("row", "template").orderBy("diagonal")
     fresh = F.col("exact") | F.coalesce(F.col("diagonal") - F.lag("diagonal").over(order) > shift, F.lit(True))
     merged = votes.withColumn("fresh", fresh.cast("int")).withColumn("span", F.sum("fresh").over(order)).groupBy(
         "row", "template", "label", "exact", "pairs", "span").agg(
-        F.sum("votes").alias("votes"), F.min("start").alias("start"), F.max("end").alias("end"))
+        F.size(F.array_distinct(F.flatten(F.collect_list("found")))).alias("votes"), F.min("start").alias("start"), F.max("end").alias("end"))
     covered = F.least(F.lit(1.0), F.col("votes") / F.col("pairs"))
     spans = merged.where(F.col("votes") >= F.when(F.col("exact"), F.col("pairs")).otherwise(
         coverage * F.col("pairs"))).groupBy("row").agg(F.collect_list(F.struct(

@@ -231,6 +231,8 @@ def test_license_phrases_and_changed_notices(spark, docs, empty):
     text = "Permission is hereby granted, free of any charge, to any person obtaining a copy of this software"
     spans = licenses.scan(spark.createDataFrame([(1, text)], "doc_id int, text string")).first().spans
     assert [s.label for s in spans] == ["mit"] and 0.75 <= spans[0].covered < 1
+    credits = spark.createDataFrame([(1, "CC BY, CC BY, CC BY, CC BY, CC BY")], "doc_id int, text string")
+    assert {s.label for s in licenses.scan(credits).first().spans} == {"cc-by"}
     assert licenses.scan(empty).count() == 0
 
 
