@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteoflow.llm import (embeddings, language, licenses, packing, pieces, quality_model, quality_rules,
+from meteoflow.llm import (alignment, embeddings, language, licenses, packing, pieces, quality_model, quality_rules,
                            simhash, toxicity, urls)
 from meteoflow.llm.batches import bound_batches
 from meteoflow.llm.fitting import held_out
@@ -102,3 +102,10 @@ def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents").select("doc_id", "text", model.encoder()("text").alias("ids"))
     return docs.select("doc_id", "ids", F.size("ids").cast("long").alias("n_ids"),
                        (model.decoder()("ids") == F.coalesce("text", F.lit(""))).alias("restored"))
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary line up in every document."""
+    folder = os.environ["TOKENIZER_DIR"]
+    return alignment.align(_table(spark, data_dir, "documents"), os.path.join(folder, "byte_bpe_50k.json"),
+                           os.path.join(folder, "piece_bpe_32k.model"))

@@ -23,8 +23,6 @@ from meteoflow.llm.letters import SPACE, letters
 DIMENSIONS = 512
 SEED = 20240301
 UNKNOWN = "und"
-# Cosines of unrelated vectors deviate from 0 by 1 / sqrt(DIMENSIONS); four times that is hardly ever chance.
-CHANCE = 4 / DIMENSIONS ** 0.5
 _LETTERS: dict[int, np.ndarray] = {}
 
 
@@ -125,8 +123,10 @@ def in_known_language(docs: DataFrame, text: str = "text", lang: str = "lang", d
                       per_language: int = 2000) -> Column:
     """Whether a text of ``docs`` is in a language that some of them state.
 
-    A text with letters is if its own row states one. Otherwise its cosine must be better than chance. Short texts of a known language may score
-    lower, so they need no more than 99 % of equally long beginnings of labelled texts reach.
+    The text alone decides, whatever its row states. Its cosine must be at least half of what 95 % of
+    equally long beginnings of labelled texts reach. That leaves room for unusual texts, and stays
+    above what foreign ones reach, even if some of them are labelled wrongly. Null and empty texts, and others without a letter, are in no
+    language. Repeated rows are judged alike; other columns are ignored.
     """
     profiles = learn_languages(docs, text, lang, doc_id, per_language)
     only_letters = lambda x: F.btrim(F.regexp_replace(x, "\\P{L}+", " "))
@@ -136,9 +136,10 @@ def in_known_language(docs: DataFrame, text: str = "text", lang: str = "lang", d
     cuts = labelled.select("text", F.explode(F.array(*map(F.lit, sizes))).alias("size")).where(
         F.length("text") >= F.col("size")).select("size", F.expr("left(text, size)").alias("text"))
     floors = dict(cuts.select("size", profiles.predict("text")["score"].alias("score")).groupBy("size").agg(
-        F.percentile_approx("score", F.lit(0.01), F.lit(1000))).collect())
+        F.percentile_approx("score", F.lit(0.05), F.lit(1000))).collect())
     found, length = profiles.predict(text), F.length(only_letters(F.col(text)))
     floor = F.lit(0.0)
     for size in sizes:
-        floor = F.when(length >= size, F.lit(min(CHANCE, floors.get(size, CHANCE)))).otherwise(floor)
-    return (found["lang_pred"] != UNKNOWN) & F.when(F.col(lang).isNotNull() | (found["score"] >= CHANCE), True).otherwise(found["score"] >= floor)
+        if size in floors:
+            floor = F.when(length >= size, F.lit(floors[size] / 2)).otherwise(floor)
+    return (found["lang_pred"] != UNKNOWN) & (found["score"] >= floor)

@@ -11,6 +11,7 @@ every document at the sequence borders and returns its pieces.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -36,27 +37,36 @@ def byte_letters() -> dict[str, int]:
 
 
 class ByteBpe:
-    """Byte-level BPE of a ``tokenizer.json`` file; strings of special tokens are ordinary text.
+    """Byte-level BPE of a ``tokenizer.json`` file.
 
-    Ids come as bytes, ``width`` of them for each id, the lowest first. Ids of words
-    seen before come from a table of bounded size.
+    Strings of special tokens in a text become those tokens, or with ``plain`` ordinary
+    text. Ids come as bytes of the type ``kind``. Ids of words seen before come from a table
+    of bounded size. ``token_bytes`` maps the ids of ordinary tokens to their bytes.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, plain: bool = False):
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
-        letters, special = byte_letters(), {t["content"] for t in spec["added_tokens"]}
-        ranks = {bytes(letters[c] for c in word): i for word, i in spec["model"]["vocab"].items()
-                 if word not in special}
+        letters, added = byte_letters(), {t["content"]: t["id"] for t in spec["added_tokens"]}
+        ranks = {bytes(letters[c] for c in word): i for word, i in spec["model"]["vocab"].items() if word not in added}
+        self.token_bytes = {i: word for word, i in ranks.items()}
         self.bpe = tiktoken.Encoding("bytes", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
-        self.kind = np.dtype("<u2" if max(ranks.values()) < 1 << 16 else "<u4")
+        self.kind = np.dtype("<u2" if max([*ranks.values(), *added.values()]) < 1 << 16 else "<u4")
         self.words: dict[str, bytes] = {}
+        self.special = {} if plain else {word: np.array([i], self.kind).tobytes() for word, i in added.items()}
+        longest_first = sorted(self.special, key=len, reverse=True)
+        self.cuts = re.compile("(" + "|".join(map(re.escape, longest_first)) + ")") if self.special else None
 
     def ids(self, text: str) -> bytes:
+        if self.cuts and any(word in text for word in self.special):
+            return b"".join(self.special.get(part) or self._ordinary(part) for part in self.cuts.split(text) if part)
+        return self._ordinary(text)
+
+    def _ordinary(self, text: str) -> bytes:
         # A single space between two other characters always starts a new word, so
         # such a text is the sum of its parts; any other text is encoded whole.
         first, *rest = text.split(" ")
-        if not first or first[-1].isspace():
+        if first and first[-1].isspace():
             return self._encode(text)
         found = list(map(self.words.get, rest))
         if None in found:
@@ -78,7 +88,7 @@ def pack(docs: DataFrame, tokenizer: str, length: int = 2048, end_id: int = 1, t
     """Cut the line of all documents' tokens into sequences of ``length``; one row per piece.
 
     ``tokenizer`` is the path of a byte-level BPE ``tokenizer.json``, readable on the
-    executors. Each document is its ids followed by ``end_id``; a null or empty text
+    executors; strings of its special tokens in a text become those tokens. Each document is its ids followed by ``end_id``; a null or empty text
     is ``end_id`` alone. Columns: ``doc_id``, ``start`` (the document's ids before the
     piece), ``length``, ``doc_tokens``, ``sequence_id``, ``offset`` (in the sequence) and
     ``ids`` (little-endian unsigned 32-bit). Repeated rows are packed as often as they

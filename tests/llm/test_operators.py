@@ -142,7 +142,8 @@ def test_packed_pieces_restore_the_token_line(docs, empty):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
+    special = ["<|endoftext|>", "<|endoftext|> a<|endoftext|><|endoftext|>b <|endoftext|>", "end <|endoftext|", " a  b "]
+    docs = docs.unionByName(docs.sparkSession.createDataFrame([(900 + i, t, "s", "n") for i, t in enumerate(special)], DOCS))
     rows = packing.pack(docs, path, length=64).orderBy("sequence_id", "offset").collect()
     assert {r.sequence_id * 64 + r.offset for r in rows} == {int(x) for x in np.cumsum([0] + [r.length for r in rows])[:-1]}
     assert all(r.offset + r.length <= 64 and len(r.ids) == 4 * r.length for r in rows)
@@ -182,11 +183,17 @@ def test_texts_in_languages_not_learned_are_told_apart(spark):
     rng = random.Random(4)
     others = [(1000 + i, _words(rng, 40, "жзийклмнопрст" if i % 2 else "のはをにがでと日本語"), None) for i in range(40)]
     short = [(2000 + i, _words(rng, 2 + i % 3, "abcdefgh"), None) for i in range(100)]
+    # A few of the others claim a learned language; the last rows are odd ones.
+    others[:4] = [(i, text, "aa") for i, text, _ in others[:4]]
+    odd = [(3000, None, "aa"), (3001, "", None), (3002, "12 + 3", "bb"), (None, short[0][1], None), short[1], short[1]]
     docs = rows.select("doc_id", "text", F.col("label").alias("lang")).union(
-        spark.createDataFrame(others + short, "doc_id long, text string, lang string"))
+        spark.createDataFrame(others + short + odd, "doc_id long, text string, lang string"))
     kept = [r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").select("doc_id").collect()]
-    assert sum(i < 1000 for i in kept) == 300 and not [i for i in kept if 1000 <= i < 2000]
-    assert sum(i >= 2000 for i in kept) >= 95
+    assert sum(i is not None and i < 1000 for i in kept) >= 297
+    assert not [i for i in kept if i is not None and (1000 <= i < 2000 or i >= 3000)]
+    assert sum(i is not None and i >= 2000 for i in kept) >= 95
+    assert kept.count(2001) in (0, 3)
+    assert corpus_pipeline.keep_known_languages(spark, docs.limit(0), "").count() == 0
 
 
 def test_toxicity_of_held_out_texts(spark, docs, empty):
