@@ -15,6 +15,7 @@ from __future__ import annotations
 import hashlib
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,9 @@ from meteoflow.llm.packing import ByteBpe
 from meteoflow.session import new_work_dir
 
 # Windows remembered, by the number of their tokens.
-REMEMBERED_TOKENS = 1_000_000
+REMEMBERED_TOKENS = 250_000
+# A group with more links than this has them counted instead of listed.
+MANY_LINKS = 64
 # Pairs whose counts are sent to every task, about 30 bytes each.
 COMMON_PAIRS = 1 << 17
 
@@ -42,14 +45,6 @@ def piece_bytes(model: sentencepiece.SentencePieceProcessor) -> list[bytes]:
     return [meant(i) for i in range(model.get_piece_size())]
 
 
-def groups(a: list[int], b: list[int], size_a: np.ndarray, size_b: np.ndarray) -> list[tuple[list[int], list[int]]]:
-    """Ids of both sides, cut wherever tokens of both end."""
-    ends_a, ends_b = np.cumsum(size_a[a]), np.cumsum(size_b[b])
-    shared = np.intersect1d(ends_a, ends_b)
-    cuts_a, cuts_b = (np.r_[0, np.searchsorted(e, shared) + 1] for e in (ends_a, ends_b))
-    return [(a[i:j], b[k:m]) for i, j, k, m in zip(cuts_a, cuts_a[1:], cuts_b, cuts_b[1:])]
-
-
 class Aligner:
     """Both tokenizers and the windows aligned so far."""
 
@@ -59,31 +54,52 @@ class Aligner:
         self.bytes = bytes_a, piece_bytes(self.b)
         self.sizes = tuple(np.array(list(map(len, t)), np.int64) for t in self.bytes)
         self.spaced = tuple(np.array([x[:1] == b" " for x in t]) for t in self.bytes)
+        self.lengths = tuple(x.tolist() for x in self.sizes)
+        self.names = tuple(list(map(str, range(len(t)))) for t in self.bytes)
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[tuple[bytes, bytes], int] = {}
+        # By the ids of a window: its groups as text, their number, and its linked pairs, a << 32 | b.
+        self.known: dict[tuple[bytes, bytes], tuple[str, int, tuple[int, ...]]] = {}
+        # Pairs of groups with many links are kept here, with how often each is linked.
+        self.dense: dict[tuple[bytes, bytes], Counter] = {}
         self.tokens = 0
-        self.texts: list[bytes] = []           # a window's groups as text
-        self.counts: list[tuple[int, int]] = []  # its groups and links
-        self.pairs: list[np.ndarray] = []      # its linked pairs, a << 32 | b, and how often each is linked
-        self.times: list[np.ndarray] = []
-
-    def _learn(self, window: tuple[bytes, bytes]) -> int:
-        a, b = np.frombuffer(window[0], self.a.kind).tolist(), np.frombuffer(window[1], np.int32).tolist()
-        cut, links = groups(a, b, *self.sizes), Counter()
-        for one, two in cut:
-            two = Counter(two)
+
+    def _learn(self, window: tuple[bytes, bytes]) -> tuple[str, int, tuple[int, ...]]:
+        """Cut a window wherever tokens of both sides end, and link the tokens within each group."""
+        a, b = memoryview(window[0]).cast("I").tolist(), memoryview(window[1]).cast("I").tolist()
+        (size_a, size_b), (name_a, name_b) = self.lengths, self.names
+        texts, links, dense, i, j = [], [], None, 0, 0
+        while i < len(a):
+            from_i, from_j, lead = i, j, size_a[a[i]] - size_b[b[j]]
+            while lead:
+                if lead < 0:
+                    i += 1
+                    lead += size_a[a[i]]
+                else:
+                    j += 1
+                    lead -= size_b[b[j]]
+            i, j = i + 1, j + 1
+            if i - from_i == j - from_j == 1:
+                x, y = a[from_i], b[from_j]
+                texts.append(f"{name_a[x]}|{name_b[y]}")
+                links.append(x << 32 | y)
+                continue
+            one, two = a[from_i:i], b[from_j:j]
+            texts.append(f"{','.join([name_a[x] for x in one])}|{','.join([name_b[y] for y in two])}")
+            if len(one) * len(two) <= MANY_LINKS:
+                links += [x << 32 | y for x in one for y in two]
+                continue
+            dense, two = dense or Counter(), Counter(two)
             for x, n in Counter(one).items():
                 for y, m in two.items():
-                    links[x << 32 | y] += n * m
-        self.known[window] = len(self.texts)
+                    dense[x << 32 | y] += n * m
+        if dense:
+            self.dense[window] = dense
+        # Tuples of plain values cost the garbage collector nothing.
+        self.known[window] = found = (";".join(texts), len(texts), tuple(links))
         self.tokens += len(a) + len(b)
-        self.texts.append(";".join(f"{','.join(map(str, x))}|{','.join(map(str, y))}" for x, y in cut).encode())
-        self.counts.append((len(cut), sum(links.values())))
-        self.pairs.append(np.array(list(links), np.int64))
-        self.times.append(np.array(list(links.values()), np.int64))
-        return self.known[window]
+        return found
 
     def align(self, texts: list[bytes]) -> Iterator[tuple]:
         """Per text: tokens of both, groups, links, SHA-256 of the groups, linked pairs and how often each is linked.
@@ -93,9 +109,8 @@ class Aligner:
         if self.tokens > REMEMBERED_TOKENS:
             self._forget()
         texts = [t.decode("utf-8", "replace") for t in texts]
-        raw = [self.a.ids(" " + t) for t in texts]
-        for text, ids_a, ids_b in zip(texts, raw, self.b.encode(texts, num_threads=1)):
-            a, b, spaced = np.frombuffer(ids_a, self.a.kind), np.array(ids_b, np.int32), (" " + text).encode()
+        for text, ids_b in zip(texts, self.b.encode(texts, num_threads=1)):
+            a, b, spaced = self.a.bpe.encode_to_numpy(" " + text), np.array(ids_b, np.uint32), (" " + text).encode()
             if not text or any(b"".join(map(t.__getitem__, x.tolist())) != spaced for t, x in zip(self.bytes, (a, b))):
                 yield 0, 0, 0, 0, "", [], []
                 continue
@@ -103,15 +118,18 @@ class Aligner:
             # Last tokens before an anchor, on both sides.
             last_a, last_b = np.flatnonzero(self.spaced[0][a[1:]]), np.flatnonzero(self.spaced[1][b[1:]])
             _, i, j = np.intersect1d(ends_a[last_a], ends_b[last_b], assume_unique=True, return_indices=True)
-            cuts_a = [0, *((last_a[i] + 1) * a.itemsize).tolist(), len(ids_a)]
-            cuts_b, ids_b = [0, *((last_b[j] + 1) * 4).tolist(), 4 * len(b)], b.tobytes()
+            cuts_a, cuts_b = [0, *(4 * last_a[i] + 4).tolist(), 4 * len(a)], [0, *(4 * last_b[j] + 4).tolist(), 4 * len(b)]
+            ids_a, ids_b = a.tobytes(), b.tobytes()
             windows = [(ids_a[p:q], ids_b[r:s]) for p, q, r, s in zip(cuts_a, cuts_a[1:], cuts_b, cuts_b[1:])]
-            found = [self.known[w] if w in self.known else self._learn(w) for w in windows]
-            n_groups, n_links = map(sum, zip(*(self.counts[w] for w in found)))
-            digest = hashlib.sha256(b";".join([self.texts[w] for w in found])).hexdigest()
-            pairs, at = np.unique(np.concatenate([self.pairs[w] for w in found]), return_inverse=True)
-            times = np.bincount(at, np.concatenate([self.times[w] for w in found])).astype(np.int64)
-            yield len(a), len(b), n_groups, n_links, digest, pairs, times
+            found = [self.known.get(w) or self._learn(w) for w in windows]
+            texts_, n_groups, links = zip(*found)
+            pairs, times = np.unique(np.fromiter(chain.from_iterable(links), np.int64), return_counts=True)
+            dense = sum((self.dense[w] for w in windows if w in self.dense), Counter()) if self.dense else None
+            if dense:
+                dense.update(dict(zip(pairs.tolist(), times.tolist())))
+                pairs, times = np.array(list(dense), np.int64), np.array(list(dense.values()), np.int64)
+            digest = hashlib.sha256(";".join(texts_).encode()).hexdigest()
+            yield len(a), len(b), sum(n_groups), int(times.sum()), digest, pairs, times
 
 
 ALIGNED = ("n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, pairs array<long>, "

@@ -8,8 +8,9 @@ rounded down to a step ``t = floor(ln w / r + b)`` and the word with the smalles
 probability equal to their generalised Jaccard similarity, the sum of the words' smaller
 weights over that of their larger ones.
 
-Everything is built-in expressions. Texts are shuffled once, by a digest, so equal texts
-are sampled once and counting words and finding minima need no further shuffle.
+Everything is built-in expressions. Texts are shuffled once at most, by their id: counting
+words and finding minima need no further shuffle, and none at all for texts that a join has
+already placed by id.
 """
 
 from __future__ import annotations
@@ -52,29 +53,29 @@ def _pick(sample: int, quantiles: Column, logs: Column) -> Column:
     step = F.floor(F.col("log_weight") / r + b)
     score = F.floor((log_c - r * (step - b + 1)) / SCORE_STEP)
     tag = F.xxhash64(drawn + step % 1024).bitwiseAND((1 << TAG_BITS) - 1)
-    return score * (1 << TAG_BITS) + tag
+    return F.when(F.col("word").isNotNull(), score * (1 << TAG_BITS) + tag)
 
 
-def fingerprints(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", samples: int = SAMPLES) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` (array of ``samples`` numbers), one row per row of ``docs``.
+def fingerprints(docs: DataFrame, text: str = "text", ids: tuple[str, ...] = ("doc_id",), samples: int = SAMPLES,
+                 placed: bool = False) -> DataFrame:
+    """``ids`` and ``fingerprint`` (array of ``samples`` numbers), one row per id.
 
     Equal texts have equal fingerprints, also across tables and runs. Texts without words,
-    null ones included, have a fingerprint of their own, all -1. Other columns are ignored.
+    null ones included, have a fingerprint of their own, all -1. Rows that share an id, also a
+    null one, are one document, their words taken together. Other columns are ignored. ``placed`` says that
+    ``docs`` come from a join on the first of ``ids`` and need no shuffle of their own.
     """
-    rows = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text")).select(
-        "doc_id", "text", F.xxhash64("text").alias("one"), F.xxhash64(F.lit(samples), "text").alias("two"))
-    texts = rows.select("one", "two", "text").dropDuplicates(["one", "two"])
-    words = texts.select("one", "two", F.explode(_words(F.col("text"))).alias("w")).where("w <> ''").select(
-        "one", "two", F.xxhash64("w").alias("word"))
-    weighted = words.groupBy("one", "two", "word").agg(F.log(F.count(F.lit(1)).cast("double")).alias("log_weight"))
+    keys = [f"id{i}" for i in range(len(ids))]
+    rows = docs.select(*(F.col(c).alias(k) for c, k in zip(ids, keys)), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    words = (rows if placed else rows.repartition(keys[0])).select(*keys, F.explode(_words(F.col("text"))).alias("w")).select(
+        *keys, F.when(F.col("w") != "", F.xxhash64("w")).alias("word"))
+    weighted = words.groupBy(*keys, "word").agg(F.log(F.count(F.lit(1)).cast("double")).alias("log_weight"))
     values = gamma_quantiles(1 << QUANTILE_BITS)
     quantiles, logs = (_table(docs.sparkSession, v) for v in (values, np.log(values)))
     names = [f"s{i}" for i in range(samples)]
-    picked = weighted.groupBy("one", "two").agg(*(F.min(_pick(i, quantiles, logs)).alias(n) for i, n in enumerate(names)))
-    tags = F.array(*(F.col(n).bitwiseAND((1 << TAG_BITS) - 1).cast("int") for n in names))
-    none = F.array_repeat(F.lit(-1), samples)
-    return rows.drop("text").join(picked.select("one", "two", tags.alias("tags")), ["one", "two"], "left").select(
-        "doc_id", F.coalesce("tags", none).alias("fingerprint"))
+    picked = weighted.groupBy(*keys).agg(*(F.min(_pick(i, quantiles, logs)).alias(n) for i, n in enumerate(names)))
+    tags = (F.coalesce(F.col(n).bitwiseAND((1 << TAG_BITS) - 1).cast("int"), F.lit(-1)) for n in names)
+    return picked.select(*(F.col(k).alias(c) for c, k in zip(ids, keys)), F.array(*tags).alias("fingerprint"))
 
 
 def likeness(one: Column | str, two: Column | str) -> Column:

@@ -32,14 +32,17 @@ def test_agreement_estimates_weighted_similarity(spark):
 def test_odd_texts(spark):
     texts = [None, "", " \t\n", "one", "ONE", "one  ", "word " * 20000, "word " * 19999 + "word", "x" * 100000]
     # The last two columns share names with columns used inside.
-    rows = [(i, t, "a", 1) for i, t in [*enumerate(texts), (3, "one"), (None, "one")]]
+    rows = [(i, t, "a", 1) for i, t in [*enumerate(texts), (None, "one")]]
     docs = spark.createDataFrame(rows, "doc_id long, text string, word string, one long")
     found = FP.fingerprints(docs)
     got = [(r.doc_id, tuple(r.fingerprint)) for r in found.collect()]
     prints = dict(got)
-    assert Counter(i for i, _ in got) == Counter(r[0] for r in rows)
+    assert len(got) == len(prints) == len(texts) + 1
     assert prints[0] == prints[1] == prints[2] == (-1,) * FP.SAMPLES
     assert prints[3] == prints[4] == prints[5] == prints[None] != prints[6] == prints[7]
     same = found.select(FP.likeness("fingerprint", "fingerprint").alias("x"), F.length(FP.as_text("fingerprint")).alias("n"))
     assert {tuple(r) for r in same.collect()} == {(1.0, FP.SAMPLES * FP.TAG_BITS // 4)}
+    together = FP.fingerprints(docs.unionByName(docs.where("doc_id = 3"))).where("doc_id = 3").first().fingerprint
+    twice = FP.fingerprints(spark.createDataFrame([(3, "one one")], "doc_id long, text string")).first().fingerprint
+    assert together == twice
     assert FP.fingerprints(docs.limit(0)).count() == 0
