@@ -64,6 +64,24 @@ def temperature_bars(readings: DataFrame) -> DataFrame:
         F.least(U.convert_by_column("_kmin", UNITS_COLUMN), zero).alias("overlay_bottom"))
 
 
+def city_figures(readings: DataFrame) -> DataFrame:
+    """Per (city, unit) all the dashboard's figures in one pass: counts, truncated extremes and stacked bars."""
+    k, h = U.usable("Temperature"), F.col("Humidity")
+    c, f = U.to_celsius(k), U.to_fahrenheit(k)
+    bars = {"c_top": (c, c >= 0), "c_bottom": (c, c < 0), "f_top": (f, f >= 0), "f_bottom": (f, f < 0)}
+    per_city = readings.groupBy("CityName").agg(
+        F.count(F.lit(1)).alias("readings"), F.count(k).alias("item_count"), F.max(k).alias("_kmax"), F.min(k).alias("_kmin"),
+        *(F.coalesce(U.exact_sum(F.when(part, v)), F.lit(0.0)).alias(n) for n, (v, part) in bars.items()),
+        F.coalesce(F.sum(F.when(h >= 0, h)), F.lit(0)).cast("long").alias("humidity_top"))
+    is_c = F.col(UNITS_COLUMN) == F.lit(U.CELSIUS)
+    return per_city.select("*", _units_rows()).select(
+        "CityName", UNITS_COLUMN, "readings", "item_count",
+        U.truncate_toward_zero(U.convert_by_column("_kmax", UNITS_COLUMN)).alias("max_temperature"),
+        U.truncate_toward_zero(U.convert_by_column("_kmin", UNITS_COLUMN)).alias("min_temperature"),
+        F.when(is_c, F.col("c_top")).otherwise(F.col("f_top")).alias("stack_top"),
+        F.when(is_c, F.col("c_bottom")).otherwise(F.col("f_bottom")).alias("stack_bottom"), "humidity_top")
+
+
 def humidity_bars(readings: DataFrame) -> DataFrame:
     """Per city: stacked and overlaid bar extents of humidity."""
     h = F.col("Humidity")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from meteoflow.operators import graph as G
+from meteoflow.operators import places as PL
 from meteoflow.operators import responses as RS
 from meteoflow.session import new_work_dir
 from meteoflow.sources import files
@@ -62,6 +63,12 @@ def observation_table(spark: SparkSession, data_dir: str, path: str | None = Non
     return spark.read.parquet(path)
 
 
+def locate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Country and position of every stored reading, by the places the weather API returned."""
+    places = PL.named_places(read_table(spark, data_dir, "api_responses"))
+    return PL.locate(read_table(spark, data_dir, "weather_data"), places)
+
+
 def api_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return RS.api_error_rates(classified_responses(spark, data_dir))
 

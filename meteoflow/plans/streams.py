@@ -16,6 +16,7 @@ from meteoflow.session import new_work_dir
 from meteoflow.sources import files
 from meteoflow.sources.tables import stream_table
 from meteoflow.streaming import jobs as J
+from meteoflow.streaming.retries import start_drop_retries, without_retries
 
 
 def _topic(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
@@ -75,6 +76,13 @@ def stream_dedupe(spark: SparkSession, data_dir: str, work: str | None = None, b
     return files.read(spark, f"{w}/first", J.DEDUPE_SCHEMA).select(*J.DEDUPE_SCHEMA.fieldNames())
 
 
+def stream_dedupe_watermarked(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """The topic without producer retries, told by the values of the last ten minutes only."""
+    w = work or new_work_dir(spark, "stream_dedupe_watermarked")
+    _await(start_drop_retries(_topic(spark, data_dir), w, f"{w}/checkpoint", available_now=True))
+    return without_retries(spark, w)
+
+
 def stream_lag_alerts(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     w = work or new_work_dir(spark, "stream_lag_alerts")
     _await(J.start_append(J.lag_alerts_frame(_topic(spark, data_dir)), f"{w}/alerts", f"{w}/checkpoint",

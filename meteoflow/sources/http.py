@@ -16,8 +16,10 @@ from collections.abc import Callable, Iterator
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from meteoflow.functions.names import DEFAULT_BASE_URL, request_url
+from meteoflow.sources import files
 
 RESPONSE_SCHEMA = "city string, status int, body string, fetched_at timestamp_ntz, elapsed_ms int"
 
@@ -41,6 +43,32 @@ def urllib_transport(api_key: str, timeout_seconds: float = 10.0) -> Transport:
     return call
 
 
+ANSWERS = T.StructType([T.StructField("city_id", T.LongType()), T.StructField("city", T.StringType()),
+                        T.StructField("status", T.IntegerType()), T.StructField("body", T.StringType()),
+                        T.StructField("fetched_at", T.TimestampNTZType()), T.StructField("elapsed_ms", T.IntegerType())])
+
+
+def ask_once(keys: DataFrame, transport: Transport, path: str, partitions: int = 8) -> DataFrame:
+    """Ask for every key (``city_id, city, url``) that has no answer in the table at ``path``; returns that table.
+
+    Every task lands its answers when it is through. If one is lost with its executor, only
+    its own keys are asked again.
+    """
+    spark = keys.sparkSession
+    fetch = _fetcher(transport)
+
+    def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for answers in fetch(iter([batch])):
+                answers.insert(0, "city_id", batch["city_id"].to_numpy())
+                yield answers
+
+    missing = keys.join(files.read(spark, path, ANSWERS).select("city_id"), "city_id", "left_anti")
+    if not missing.isEmpty():
+        missing.repartition(partitions).mapInPandas(ask, ANSWERS).write.mode("append").parquet(path)
+    return files.read(spark, path, ANSWERS)
+
+
 def _fetcher(transport: Transport) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
