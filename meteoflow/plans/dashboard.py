@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from meteoflow.functions import units as U
 from meteoflow.functions.timecols import floor_ntz
 from meteoflow.operators import dashboard as D
+from meteoflow.operators import history as H
+from meteoflow.session import new_work_dir
 from meteoflow.sources.tables import read_table, readings
 
 
@@ -45,6 +47,13 @@ def events_as_readings(events: DataFrame) -> DataFrame:
         floor_ntz(F.col("ts").cast("timestamp_ntz"), 1).alias("CreationTime"))
 
 
+def dashboard_history(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Headline numbers of the 30 days ending with each day, from stored daily summaries."""
+    path = path or f"{new_work_dir(spark, 'dashboard_history')}/days"
+    H.summarize_days(readings(spark, data_dir), path)
+    return H.headline_of_ranges(spark, path)
+
+
 def headline_over_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dashboard headline numbers over the events stand-in view."""
     return D.headline(events_as_readings(read_table(spark, data_dir, "events")))

@@ -122,6 +122,15 @@ def merge_by_key(spark: SparkSession, updates: DataFrame, path: str, keys: list,
     delete_own(spark, staging)
 
 
+def latest_batch(spark: SparkSession, path: str, schema: T.StructType, before: int | None = None) -> DataFrame:
+    """The newest complete ``batch=N`` folder under ``path``, of those below ``before`` if given (else empty)."""
+    batches = [int(n.split("=", 1)[1]) for n in list_dirs(spark, path) if n.startswith("batch=")]
+    for n in sorted((b for b in batches if before is None or b < before), reverse=True):
+        if exists(spark, f"{path}/batch={n}/_SUCCESS"):
+            return spark.read.schema(schema).parquet(f"{path}/batch={n}")
+    return spark.createDataFrame([], schema)
+
+
 def next_version(spark: SparkSession, path: str) -> int:
     versions = [int(n.split("=", 1)[1]) for n in list_dirs(spark, path) if n.startswith("v=")]
     return max(versions, default=0) + 1

@@ -42,16 +42,14 @@ def _passing(groups: DataFrame, wanted: Column, horizon: int) -> DataFrame:
         F.col("before").isNull() | (apart > horizon)).select("first.topic", "first.partition", "first.offset", "value")
 
 
-def _latest_state(spark: SparkSession, out_dir: str, before: int | None = None) -> DataFrame:
-    batches = [int(n.split("=")[1]) for n in files.list_dirs(spark, f"{out_dir}/recent") if n.startswith("batch=")]
-    batches = [b for b in batches if before is None or b < before]
-    return (spark.read.schema(GROUPS).parquet(f"{out_dir}/recent/batch={max(batches)}") if batches
-            else spark.createDataFrame([], GROUPS))
+def recent_groups(spark: SparkSession, out_dir: str, before: int | None = None) -> DataFrame:
+    """The state after the latest micro-batch."""
+    return files.latest_batch(spark, f"{out_dir}/recent", GROUPS, before)
 
 
 def drop_retries_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out_dir: str, horizon: int) -> None:
     """Judge what one micro-batch settles. A replayed batch replaces what it wrote before."""
-    groups = _latest_state(spark, out_dir, batch_id).unionByName(_groups(batch, horizon)).groupBy("value", "span").agg(
+    groups = recent_groups(spark, out_dir, batch_id).unionByName(_groups(batch, horizon)).groupBy("value", "span").agg(
         F.min("first").alias("first"), F.max("last").alias("last"), F.bool_or("judged").alias("judged")).persist()
     try:
         newest = groups.agg(F.max(F.unix_micros("last"))).first()[0]
@@ -90,5 +88,5 @@ def start_drop_retries(records: DataFrame, out_dir: str, checkpoint: str, horizo
 def without_retries(spark: SparkSession, out_dir: str, horizon_seconds: int = 600) -> DataFrame:
     """All records that pass as of now: those settled, and those of spans still open."""
     settled = files.read(spark, f"{out_dir}/passed", T.StructType([*PASSED.fields, T.StructField("batch", T.LongType())]))
-    groups = _latest_state(spark, out_dir)
+    groups = recent_groups(spark, out_dir)
     return settled.select(*PASSED.names).unionByName(_passing(groups, ~F.col("judged"), horizon_seconds * 1_000_000))

@@ -189,7 +189,7 @@ def test_retries_are_dropped_over_batches_and_a_restart(spark, tmp_path):
         run(rows[low:high], high)
     # The state holds the values of the last three spans at most.
     newest = rows[-1][1]
-    state = retries._latest_state(spark, out)
+    state = retries.recent_groups(spark, out)
     assert state.agg(F.min("last")).first()[0] >= newest.replace(tzinfo=None) - dt.timedelta(minutes=30)
     assert state.count() < len(rows) / 10
 
