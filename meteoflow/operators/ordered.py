@@ -13,7 +13,7 @@ computation then runs in three steps:
    result.
 
 The segment of a row is a pure function of its values and of per-key statistics
-collected once, so recomputing a lost partition gives the same segments.
+written once, so recomputing a lost partition gives the same segments.
 """
 
 from __future__ import annotations
@@ -23,25 +23,20 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from meteoflow.functions.units import LARGE
+from meteoflow.session import new_work_dir
 
 SEG = "_seg"
 ROWS_PER_SEGMENT_CONF = "spark.meteoflow.scan.rowsPerSegment"
 DEFAULT_ROWS_PER_SEGMENT = 1_000_000
-# Largest number of keys whose segment statistics are broadcast to every task,
-# and largest number of segments whose carries are broadcast back.
-MAX_BROADCAST_KEYS = 200_000
-MAX_BROADCAST_SEGMENTS = 2_000_000
 
 
 @dataclass
 class Segmented:
     df: DataFrame                  # input rows plus the SEG column
     keys: list                     # key column names
-    segments: int                  # upper bound on the number of (key, segment) pairs
-    counts: DataFrame | None = None  # rows per key (``_n``), when the keys were broadcast
+    counts: DataFrame              # rows per key (``_n``)
     single: bool = False           # every key fits in one segment: no carries needed
 
 
@@ -52,16 +47,13 @@ def _rows_per_segment(df: DataFrame, rows: int | None) -> int:
     return int(conf) if conf else DEFAULT_ROWS_PER_SEGMENT
 
 
-def join_on_keys(left: DataFrame, right: DataFrame, keys: list, broadcast: bool,
-                 how: str = "left") -> DataFrame:
+def join_on_keys(left: DataFrame, right: DataFrame, keys: list, how: str = "left") -> DataFrame:
     """Join on ``keys`` (at least one) treating NULL keys as equal; ``right`` brings its other columns."""
     if not keys:
         raise ValueError("join_on_keys needs at least one key")
     renamed = right
     for i, k in enumerate(keys):
         renamed = renamed.withColumnRenamed(k, f"_rk{i}")
-    if broadcast:
-        renamed = F.broadcast(renamed)
     cond = [left[k].eqNullSafe(renamed[f"_rk{i}"]) for i, k in enumerate(keys)]
     out = left.join(renamed, cond, how)
     return out.drop(*[f"_rk{i}" for i in range(len(keys))])
@@ -78,15 +70,24 @@ def materialized(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def sized(df: DataFrame) -> DataFrame:
+    """A small table written to the work folder and read back.
+
+    Its size is then known, so joins send it to every task if it is small and shuffle by key
+    otherwise.
+    """
+    path = new_work_dir(df.sparkSession, "ordered")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def segment(df: DataFrame, keys: list, position: Column, rows_per_segment: int | None = None,
             refine: bool = True, tiebreak: Column | None = None) -> Segmented:
     """Add SEG, the segment of each row within its key.
 
     ``position`` is a numeric column that never decreases along the ordering
     (a time in microseconds, an id, an offset). Rows with a NULL position fall in
-    segment -1, ahead of all others. Per-key statistics (a row per key) are
-    collected in one small job and broadcast when there are at most
-    MAX_BROADCAST_KEYS keys; beyond that one width serves all keys.
+    segment -1, ahead of all others. Statistics per key are a table of their own, joined to the rows.
 
     Widths assume positions spread evenly over their range. When a key holds
     more than twice the target, ``refine`` counts the rows of each segment and
@@ -95,103 +96,57 @@ def segment(df: DataFrame, keys: list, position: Column, rows_per_segment: int |
     of copies), at quantiles of ``tiebreak``, the next ordering column.
     """
     rows = _rows_per_segment(df, rows_per_segment)
-    spark = df.sparkSession
     d = df.withColumn("_segx", position.cast("double"))
     d = d.withColumn("_tiex", (tiebreak if tiebreak is not None else F.lit(None)).cast("double"))
-    stats = d.groupBy(*keys).agg(F.min("_segx").alias("_lo"), F.max("_segx").alias("_hi"),
-                                 F.count(F.lit(1)).alias("_n"))
-    collected = stats.limit(MAX_BROADCAST_KEYS + 1).collect()
-    counts = None
-    if len(collected) <= MAX_BROADCAST_KEYS and max((r["_n"] for r in collected), default=0) <= rows:
+    stats = sized(d.groupBy(*keys).agg(F.min("_segx").alias("_lo"), F.max("_segx").alias("_hi"),
+                                       F.count(F.lit(1)).alias("_n")))
+    counts = stats.select(*keys, "_n")
+    largest = stats.agg(F.max("_n")).first()[0] or 0
+    if largest <= rows:
         # Every key fits in one segment: the per-key window is already bounded.
-        if keys:
-            counts = spark.createDataFrame([tuple(r[k] for k in keys) + (r["_n"],) for r in collected],
-                                           stats.select(*keys, "_n").schema)
-        else:
-            counts = spark.createDataFrame([(r["_n"],) for r in collected] or [(0,)], "_n long")
-        return Segmented(d.drop("_segx").withColumn(SEG, F.lit(0).cast("long")), list(keys), len(collected),
-                         counts, single=True)
-    if len(collected) <= MAX_BROADCAST_KEYS:
-        widths, total = [], 0
-        for r in collected:
-            lo, hi, n = r["_lo"], r["_hi"], r["_n"]
-            if lo is None:
-                widths.append(1.0)
-                total += 1
-                continue
-            span = float(hi) - float(lo)
-            w = max(span * rows / max(n, 1), 1e-9) if span > 0 else 1.0
-            widths.append(w)
-            total += int(math.floor(span / w)) + 2
-        if keys:
-            rows_out = [tuple(r[k] for k in keys) + (r["_lo"], w, r["_n"]) for r, w in zip(collected, widths)]
-            schema = stats.select(*keys, "_lo").schema.add("_w", "double").add("_n", "long")
-            table = spark.createDataFrame(rows_out, schema)
-            counts = table.select(*keys, "_n")
-            d = join_on_keys(d, table.drop("_n"), keys, broadcast=True)
-        else:
-            r = collected[0] if collected else None
-            d = d.withColumn("_lo", F.lit(r["_lo"] if r else None).cast("double")).withColumn(
-                "_w", F.lit(widths[0] if widths else 1.0))
-            counts = spark.createDataFrame([(r["_n"] if r else 0,)], "_n long")
-        segments = total
-    else:
-        # Too many keys to broadcast their statistics: one width for all keys,
-        # sized so that the largest key gets about ``rows`` rows per segment.
-        g = stats.agg(F.min("_lo").alias("lo"), F.max("_hi").alias("hi"), F.max("_n").alias("n"),
-                      F.count(F.lit(1)).alias("keys")).first()
-        span = float(g["hi"] - g["lo"]) if g["lo"] is not None else 0.0
-        w = max(span * rows / max(g["n"], 1), 1e-9) if span > 0 else 1.0
-        d = d.withColumn("_lo", F.lit(g["lo"]).cast("double")).withColumn("_w", F.lit(w))
-        segments = g["keys"] * (int(span / w) + 2)
+        return Segmented(d.drop("_segx", "_tiex").withColumn(SEG, F.lit(0).cast("long")), list(keys), counts, single=True)
+    span = F.col("_hi") - F.col("_lo")
+    width = F.when(span > 0, F.greatest(span * rows / F.col("_n"), F.lit(1e-9))).otherwise(F.lit(1.0))
+    widths = stats.select(*keys, "_lo", width.alias("_w"))
+    d = join_on_keys(d, widths, keys) if keys else d.crossJoin(F.broadcast(widths))  # one row without keys
     d = d.withColumn(SEG, F.coalesce(F.floor((F.col("_segx") - F.col("_lo")) / F.col("_w")), F.lit(-1)).cast("long"))
     d = d.drop("_lo", "_w")
-    largest = max((r["_n"] for r in collected), default=0)
-    if refine and (len(collected) > MAX_BROADCAST_KEYS or largest > 2 * rows):
-        d, segments = _refine(d, keys, rows, segments)
-    return Segmented(d.drop("_segx", "_tiex"), list(keys), segments, counts)
+    if refine and largest > 2 * rows:
+        d = _refine(d, keys, rows)
+    return Segmented(d.drop("_segx", "_tiex"), list(keys), counts)
 
 
-_SPLIT = 64          # most sub-segments a segment is split into per round
-_ROUNDS = 2          # refinement rounds
+_SPLIT = 64          # most boundaries that split a segment in one round
 
 
-def _refine(d: DataFrame, keys: list, rows: int, segments: int) -> tuple:
-    """Split segments holding more than twice ``rows`` rows by equal-depth boundaries.
+def _refine(d: DataFrame, keys: list, rows: int) -> DataFrame:
+    """Split segments holding more than twice ``rows`` rows until none can be split any more.
 
     Each round counts rows per segment (partial aggregation), takes approximate
     quantiles over the overfull segments only - of the position, or of the
     tie-breaker where every row of the segment has the same position - and gives
-    each of their rows a sub-segment: the number of boundaries at or below its
-    value. Segment ids are scaled so the order of (segment, sub-segment) is kept.
+    each of their rows a sub-segment: the boundaries below its value plus those at
+    or below it, so that a pile of rows at a boundary is set apart from its
+    neighbours. Segment ids are scaled so the order of (segment, sub-segment) is
+    kept. Only rows equal in both columns stay together.
     """
-    for _ in range(_ROUNDS):
-        counts = d.groupBy(*keys, SEG).agg(F.count(F.lit(1)).alias("_c"), F.min("_segx").alias("_lo2"),
-                                           F.max("_segx").alias("_hi2")).where(F.col("_c") > 2 * rows)
-        # At most total rows / (2 * rows) segments can be this full.
-        over = counts.limit(MAX_BROADCAST_SEGMENTS).collect()
-        if not over:
-            break
-        m = min(_SPLIT, max(2, math.ceil(max(r["_c"] for r in over) / rows)))
-        fractions = [i / m for i in range(1, m)]
-        key_fields = list(counts.select(*keys, SEG).schema.fields)
-        full = d.sparkSession.createDataFrame(
-            [tuple(r[k] for k in keys) + (r[SEG], r["_lo2"] == r["_hi2"]) for r in over],
-            T.StructType(key_fields + [T.StructField("_tie", T.BooleanType())]))
-        inside = join_on_keys(d, full, keys + [SEG], broadcast=True).where(F.col("_tie").isNotNull())
-        split_on = F.when(F.col("_tie") & F.col("_tiex").isNotNull(), F.col("_tiex")).otherwise(F.col("_segx"))
-        bounds = (inside.groupBy(*keys, SEG, "_tie")
-                  .agg(F.percentile_approx(split_on, fractions, 10_000).alias("_b")).collect())
-        table = d.sparkSession.createDataFrame(
-            [tuple(r[k] for k in keys) + (r[SEG], r["_tie"], [float(b) for b in r["_b"]]) for r in bounds],
-            T.StructType(key_fields + [T.StructField("_tie", T.BooleanType()),
-                                       T.StructField("_b", T.ArrayType(T.DoubleType()))]))
-        d = join_on_keys(d, table, keys + [SEG], broadcast=True)
-        value = F.when(F.col("_tie") & F.col("_tiex").isNotNull(), F.col("_tiex")).otherwise(F.col("_segx"))
-        sub = F.coalesce(F.size(F.filter("_b", lambda b: b <= value)), F.lit(0))
-        d = d.withColumn(SEG, F.col(SEG) * _SPLIT + sub).drop("_b", "_tie")
-        segments = segments + len(bounds) * m
-    return d, segments
+    spread = F.when(F.col("_lo2") < F.col("_hi2"), F.lit(False)).when(F.col("_lo3") < F.col("_hi3"), F.lit(True))
+    value = F.when(F.col("_tie"), F.col("_tiex")).otherwise(F.col("_segx"))
+    while True:
+        counts = d.groupBy(*keys, SEG).agg(
+            F.count(F.lit(1)).alias("_c"), F.min("_segx").alias("_lo2"), F.max("_segx").alias("_hi2"),
+            F.min("_tiex").alias("_lo3"), F.max("_tiex").alias("_hi3"))
+        over = sized(counts.where(F.col("_c") > 2 * rows).select(*keys, SEG, "_c", spread.alias("_tie")).where(
+            F.col("_tie").isNotNull()))
+        most = over.agg(F.max("_c")).first()[0]
+        if most is None:
+            return d
+        m = min(_SPLIT, max(2, math.ceil(most / rows)))
+        bounds = sized(join_on_keys(d, over.drop("_c"), keys + [SEG], "inner").groupBy(*keys, SEG, "_tie").agg(
+            F.percentile_approx(value, [i / m for i in range(1, m)], 10_000).alias("_b")))
+        d = join_on_keys(d, bounds, keys + [SEG])
+        sub = F.size(F.filter("_b", lambda b: b < value)) + F.size(F.filter("_b", lambda b: b <= value))
+        d = d.withColumn(SEG, F.col(SEG) * (2 * _SPLIT) + F.when(F.col("_b").isNotNull(), sub).otherwise(0)).drop("_b", "_tie")
 
 
 def nearest_valid(df: DataFrame, keys: list, order: list, reverse_order: list, position: Column, value: Column,
@@ -246,7 +201,7 @@ def _carry_window(keys: list) -> Window:
 
 
 def _join_carry(local: DataFrame, carry: DataFrame, s: Segmented) -> DataFrame:
-    return join_on_keys(local, carry, s.keys + [SEG], broadcast=s.segments <= MAX_BROADCAST_SEGMENTS)
+    return join_on_keys(local, carry, s.keys + [SEG])
 
 
 def row_number(df: DataFrame, keys: list, order: list, position: Column, out: str,
@@ -379,13 +334,8 @@ def values_at_ranks(df: DataFrame, keys: list, value: str, targets: dict,
             F.sum("_cnt").over(_carry_window(keys).rowsBetween(Window.unboundedPreceding, -1)),
             F.lit(0)).alias("_base"))
         ranked = _join_carry(local, carry, s).withColumn("_rank", F.col("_base") + F.col("_lrn"))
-    if not keys:
-        ranked = ranked.withColumn("_n", F.lit(s.counts.first()["_n"]).cast("long"))
-    elif s.counts is not None:
-        ranked = join_on_keys(ranked, s.counts, keys, broadcast=True)
-    else:
-        ranked = join_on_keys(ranked, data.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")), keys,
-                              broadcast=False)
+    # One row without keys.
+    ranked = join_on_keys(ranked, s.counts, keys) if keys else ranked.crossJoin(F.broadcast(s.counts))
     wanted = ranked.select(*keys, "_n", "_rank", value,
                            *[c.alias(f"_t_{name}") for name, c in targets.items()])
     hit = F.lit(False)

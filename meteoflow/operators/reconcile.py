@@ -30,8 +30,7 @@ def missing_copies(records: DataFrame, stored: DataFrame) -> DataFrame:
     in (partition, offset) order. Only contents with some copies stored need ranking.
     """
     short = content_count_diff(records, stored, "_there", "_here").where("_there > _here").drop("_there")
-    rows = ordered.join_on_keys(records.select("partition", "offset", *READING_FIELDS), short, READING_FIELDS,
-                                broadcast=False, how="inner")
+    rows = ordered.join_on_keys(records.select("partition", "offset", *READING_FIELDS), short, READING_FIELDS, "inner")
     partly = MSG.assign_dense_ids(rows.where("_here > 0"), out="_place")
     ranked = ordered.row_number(partly, READING_FIELDS, [F.col("_place").asc()], F.col("_place"), "_copy")
     return rows.where("_here = 0").drop("_here").unionByName(
