@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 SAMPLES = 24
 # A picked word and step are kept as this many bits of a hash.
 TAG_BITS = 24
-# Scores are compared as whole numbers of this fraction; they lie between -1000 and 4.
+# Scores are compared as whole numbers of this fraction; they lie between -100 and 4.
 SCORE_STEP = 2.0 ** -28
 # Variates come from this many equally likely quantiles.
 QUANTILE_BITS = 14
@@ -52,7 +52,7 @@ def _pick(sample: int, quantiles: Column, logs: Column) -> Column:
     b = drawn.bitwiseAND((1 << 32) - 1) * 2.0 ** -32
     step = F.floor(F.col("log_weight") / r + b)
     score = F.floor((log_c - r * (step - b + 1)) / SCORE_STEP)
-    tag = F.xxhash64(drawn + step % 1024).bitwiseAND((1 << TAG_BITS) - 1)
+    tag = F.xxhash64(drawn.bitwiseXOR(step)).bitwiseAND((1 << TAG_BITS) - 1)
     return F.when(F.col("word").isNotNull(), score * (1 << TAG_BITS) + tag)
 
 
