@@ -8,14 +8,16 @@ that fails:
 ``bad_utf8``    the bytes are not UTF-8;
 ``bad_json``    the text is not one JSON object (cut short, single quotes, array, HTML);
 ``bad_shape``   not exactly four fields with distinct names - or, binding by name,
-                not exactly the four expected names;
+                not exactly the four expected names; among other fields, not each
+                of the four names exactly once;
 ``bad_value``   a non-null value does not convert: Temperature is not a finite
                 number or numeric string; Humidity is not a number or numeric
                 string, or does not fit an INT after rounding half away from zero;
                 CreationTime is not a valid ``yyyy-MM-dd HH:mm:ss`` time; CityName
                 is longer than 255 characters.
 
-Fields bind by position (the first value is the city, and so on) or by name.
+Fields bind by position (the first value is the city, and so on), by name, or by
+name among any other fields.
 JSON null stays NULL.
 """
 
@@ -61,8 +63,8 @@ def decode_stages(value="value", by: str = "position") -> list:
     adds the four typed fields (NULL when rejected) and ``reason``; the helper
     columns all start with ``_m_``.
     """
-    if by not in ("position", "name"):
-        raise ValueError("by must be 'position' or 'name'")
+    if by not in ("position", "name", "name among others"):
+        raise ValueError("by must be 'position', 'name' or 'name among others'")
     raw = _col(value)
     text = F.col("_m_text")
     entries = F.col("_m_entries")
@@ -82,9 +84,12 @@ def decode_stages(value="value", by: str = "position") -> list:
     stage_object = {"_m_entries": F.when(only_one, F.get("_m_array", F.lit(0)))}
     names = F.map_keys(entries)
     distinct_four = (F.size(entries) == 4) & (F.size(F.array_distinct(names)) == 4)
-    if by == "name":
+    if by != "position":
         expected = F.array(*[F.lit(x) for x in sorted(READING_FIELDS)])
-        shape_ok = distinct_four & (F.array_sort(names) == expected)
+        if by == "name":
+            shape_ok = distinct_four & (F.array_sort(names) == expected)
+        else:
+            shape_ok = F.array_sort(F.filter(names, lambda n: F.array_contains(expected, n))) == expected
         texts = [F.try_element_at(entries, F.lit(name)) for name in READING_FIELDS]
     else:
         shape_ok = distinct_four

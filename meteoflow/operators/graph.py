@@ -9,7 +9,7 @@ chain, and the loop ends only when a round changes nothing.
 
 Links are written to the shared checkpoint folder after each round, so lineage
 stays short. A node with very many links is pre-aggregated before the shuffle,
-and joins on it can be split by adaptive execution.
+and in joins its links are spread over several tasks.
 """
 
 from __future__ import annotations
@@ -43,17 +43,26 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
         centres.select("node", F.col("node").alias("component")))
 
 
+# Tasks that share the links of one node in a join.
+SPREAD = 8
+
+
 def _towards_smallest(links: DataFrame) -> DataFrame:
     """One round: both steps over links of a smaller node ``lo`` and a larger one ``hi``."""
-    ends = links.select("lo", F.col("lo").alias("near")).unionByName(
-        links.select(F.col("hi").alias("lo"), F.col("lo").alias("near")))
-    known = ends.groupBy("lo").agg(F.min("near").alias("least"))
-    raised = links.join(known, "lo").select(F.col("least").alias("lo"), "hi")
+    smaller = links.groupBy("hi").agg(F.min("lo").alias("least"))
+    raised = _with_least(links, "lo", "hi", smaller).select(F.coalesce("least", "lo").alias("lo"), "hi")
     least = raised.groupBy("hi").agg(F.min("lo").alias("least"))
-    passed = raised.join(least, "hi").where("lo <> least").select(F.col("least").alias("lo"), F.col("lo").alias("hi"))
+    passed = _with_least(raised, "hi", "lo", least).where("lo <> least").select(
+        F.col("least").alias("lo"), F.col("lo").alias("hi"))
     return passed.unionByName(least.select(F.col("least").alias("lo"), "hi")).distinct()
 
 
+def _with_least(links: DataFrame, node: str, other: str, least: DataFrame) -> DataFrame:
+    """``links`` with the ``least`` known to their ``node``, if any; a node's links are spread by their ``other`` end."""
+    spread = least.select(F.col("hi").alias("_node"), "least", F.explode(F.array(*map(F.lit, range(SPREAD)))).alias("_part"))
+    return links.join(spread, (F.col(node) == F.col("_node")) & (F.pmod(F.hash(other), F.lit(SPREAD)) == F.col("_part")), "left")
+
+
 def _state(links: DataFrame) -> tuple:
     """Number of links and a checksum over them; equal states mean equal links."""
     return tuple(links.agg(F.count(F.lit(1)), F.expr("bit_xor(xxhash64(lo, hi))"),

@@ -35,6 +35,20 @@ def quarantine_rows(decoded: DataFrame) -> DataFrame:
     return rejected(decoded).select("topic", "partition", "offset", "timestamp", "reason", "value")
 
 
+def read_again(decoded: DataFrame) -> DataFrame:
+    """The rejected records, read once more with more patience: ``repaired`` and, if so, the four fields.
+
+    Bytes that are not UTF-8 are taken for ISO-8859-1, and the fields are found by name
+    among any others. No value is guessed: those that do not convert stay rejected.
+    """
+    utf8 = F.is_valid_utf8(F.col("_value").cast("string"))
+    again = rejected(decoded).drop(*READING_FIELDS).withColumnsRenamed({"reason": "_reason", "value": "_value"}).withColumn(
+        "value", F.when(utf8, F.col("_value")).otherwise(F.encode(F.decode("_value", "ISO-8859-1"), "UTF-8")))
+    read = decode_records(again, by="name among others")
+    return read.withColumn("repaired", F.col("reason").isNull()).drop("reason", "value").withColumnsRenamed(
+        {"_reason": "reason", "_value": "value"})
+
+
 def assign_dense_ids(rows: DataFrame, base=0, order=("partition", "offset"),
                      bucket_size: int = ID_BUCKET_OFFSETS, out: str = "id") -> DataFrame:
     """Number rows 1..n (plus ``base``) densely in ``(partition, offset)`` order.

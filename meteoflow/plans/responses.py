@@ -69,6 +69,11 @@ def locate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return PL.locate(read_table(spark, data_dir, "weather_data"), places)
 
 
+def verify_city_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places that answered each configured key, marking those that are not the place meant."""
+    return PL.verify_keys(read_table(spark, data_dir, "city_keys"), read_table(spark, data_dir, "api_responses"))
+
+
 def api_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return RS.api_error_rates(classified_responses(spark, data_dir))
 

@@ -6,7 +6,9 @@ checkpoint under ``spark.checkpoint.dir``, and returns the table it maintains.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from threading import Event
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteoflow.functions.timecols import ntz_micros
@@ -16,6 +18,7 @@ from meteoflow.session import new_work_dir
 from meteoflow.sources import files
 from meteoflow.sources.tables import stream_table
 from meteoflow.streaming import jobs as J
+from meteoflow.streaming.polling import RoundTransport, read_answers, start_polling
 from meteoflow.streaming.retries import start_drop_retries, without_retries
 
 
@@ -29,6 +32,23 @@ def _await(query) -> None:
         raise query.exception()
 
 
+def stream_poll(spark: SparkSession, keys: DataFrame, transport: RoundTransport, work: str, rounds: int = 1,
+                interval: str = "0 seconds", url: Column | None = None) -> DataFrame:
+    """Poll an API that runs out of answers until it has none left; returns all answers with their reject reason.
+
+    Called again with the same folder, it goes on behind the last committed rounds.
+    """
+    ended = Event()
+    query = start_polling(spark, lambda: keys, transport, work, f"{work}/checkpoint", rounds, interval, url=url, on_end=ended.set)
+    while not ended.wait(0.2) and query.isActive:
+        pass
+    if ended.is_set():
+        query.stop()
+    elif query.exception() is not None:
+        raise query.exception()
+    return read_answers(spark, work)
+
+
 def stream_ingest(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Continuously ingest the topic into the readings table; returns the table."""
     w = work or new_work_dir(spark, "stream_ingest")

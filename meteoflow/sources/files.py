@@ -153,6 +153,13 @@ def read_current(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
     return spark.read.schema(schema).parquet(current)
 
 
+def write_snapshot(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as the next complete version of a snapshot table; returns that version."""
+    target = f"{path}/v={next_version(df.sparkSession, path)}"
+    df.write.parquet(target)
+    return df.sparkSession.read.schema(df.schema).parquet(target)
+
+
 def upsert_snapshot(spark: SparkSession, updates: DataFrame, path: str, keys: list, newer: F.Column | None,
                     schema: T.StructType) -> DataFrame:
     """Upsert into a small keyed state table stored as numbered complete snapshots.

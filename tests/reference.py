@@ -63,10 +63,13 @@ def decode_message(value: bytes | None, by: str = "position"):
     if not isinstance(doc, _Pairs):
         return ("bad_json", None, None, None, None)
     keys = [k for k, _ in doc]
-    if len(keys) != 4 or len(set(keys)) != 4:
+    if by == "name among others":
+        if any(keys.count(f) != 1 for f in FIELDS):
+            return ("bad_shape", None, None, None, None)
+    elif len(keys) != 4 or len(set(keys)) != 4:
         return ("bad_shape", None, None, None, None)
-    if by == "name":
-        if set(keys) != set(FIELDS):
+    if by != "position":
+        if by == "name" and set(keys) != set(FIELDS):
             return ("bad_shape", None, None, None, None)
         d = dict(doc)
         raw = [d[f] for f in FIELDS]
