@@ -1,10 +1,7 @@
 """Align the tokens of two tokenizers over the same texts.
 
-A text is tokenized as a whole by both. Offsets where tokens of both end and the next
-tokens of both start with a space are anchors; they cut the text into windows of a word or
-so. A window is known by its ids alone, so its alignment is worked out once and remembered.
-Within a window, offsets where both have a token's end cut it into groups; tokens of one
-group are linked.
+A text is tokenized as a whole by both. Offsets where tokens of both end cut it into groups;
+tokens of one group are linked. All groups of a text are found together, by array operations.
 
 Links are counted per pair of ids over all texts. The commonest pairs, a fixed number, are
 sent to every task; the counts of the others reach their texts by a join.
@@ -13,9 +10,7 @@ sent to every task; the counts of the others reach their texts by a join.
 from __future__ import annotations
 
 import hashlib
-from collections import Counter
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +22,6 @@ from meteoflow.llm.batches import bound_batches, slices, utf8
 from meteoflow.llm.packing import ByteBpe
 from meteoflow.session import new_work_dir
 
-# Windows remembered, by the number of their tokens.
-REMEMBERED_TOKENS = 250_000
 # A group with more links than this has them counted instead of listed.
 MANY_LINKS = 64
 # Pairs whose counts are sent to every task, about 30 bytes each.
@@ -46,90 +39,63 @@ def piece_bytes(model: sentencepiece.SentencePieceProcessor) -> list[bytes]:
 
 
 class Aligner:
-    """Both tokenizers and the windows aligned so far."""
+    """Both tokenizers and what their tokens stand for."""
 
     def __init__(self, byte_bpe: str, pieces: str):
         self.a, self.b = ByteBpe(byte_bpe, plain=True), sentencepiece.SentencePieceProcessor(model_file=pieces)
         bytes_a = [self.a.token_bytes.get(i, b"") for i in range(max(self.a.token_bytes) + 1)]
         self.bytes = bytes_a, piece_bytes(self.b)
         self.sizes = tuple(np.array(list(map(len, t)), np.int64) for t in self.bytes)
-        self.spaced = tuple(np.array([x[:1] == b" " for x in t]) for t in self.bytes)
-        self.lengths = tuple(x.tolist() for x in self.sizes)
-        self.names = tuple(list(map(str, range(len(t)))) for t in self.bytes)
-        self._forget()
-
-    def _forget(self) -> None:
-        # By the ids of a window: its groups as text, their number, and its linked pairs, a << 32 | b.
-        self.known: dict[tuple[bytes, bytes], tuple[str, int, tuple[int, ...]]] = {}
-        # Pairs of groups with many links are kept here, with how often each is linked.
-        self.dense: dict[tuple[bytes, bytes], Counter] = {}
-        self.tokens = 0
-
-    def _learn(self, window: tuple[bytes, bytes]) -> tuple[str, int, tuple[int, ...]]:
-        """Cut a window wherever tokens of both sides end, and link the tokens within each group."""
-        a, b = memoryview(window[0]).cast("I").tolist(), memoryview(window[1]).cast("I").tolist()
-        (size_a, size_b), (name_a, name_b) = self.lengths, self.names
-        texts, links, dense, i, j = [], [], None, 0, 0
-        while i < len(a):
-            from_i, from_j, lead = i, j, size_a[a[i]] - size_b[b[j]]
-            while lead:
-                if lead < 0:
-                    i += 1
-                    lead += size_a[a[i]]
-                else:
-                    j += 1
-                    lead -= size_b[b[j]]
-            i, j = i + 1, j + 1
-            if i - from_i == j - from_j == 1:
-                x, y = a[from_i], b[from_j]
-                texts.append(f"{name_a[x]}|{name_b[y]}")
-                links.append(x << 32 | y)
-                continue
-            one, two = a[from_i:i], b[from_j:j]
-            texts.append(f"{','.join([name_a[x] for x in one])}|{','.join([name_b[y] for y in two])}")
-            if len(one) * len(two) <= MANY_LINKS:
-                links += [x << 32 | y for x in one for y in two]
-                continue
-            dense, two = dense or Counter(), Counter(two)
-            for x, n in Counter(one).items():
-                for y, m in two.items():
-                    dense[x << 32 | y] += n * m
-        if dense:
-            self.dense[window] = dense
-        # Tuples of plain values cost the garbage collector nothing.
-        self.known[window] = found = (";".join(texts), len(texts), tuple(links))
-        self.tokens += len(a) + len(b)
-        return found
+        # How an id is written within a group and at the end of its side, for a and then for b.
+        self.names = [f"{i}{mark}".encode() for t, last in zip(self.bytes, "|;") for i in range(len(t)) for mark in ("," + last)]
 
     def align(self, texts: list[bytes]) -> Iterator[tuple]:
         """Per text: tokens of both, groups, links, SHA-256 of the groups, linked pairs and how often each is linked.
 
         A text that is empty, or that one of the tokenizers does not give back, has no tokens.
         """
-        if self.tokens > REMEMBERED_TOKENS:
-            self._forget()
         texts = [t.decode("utf-8", "replace") for t in texts]
         for text, ids_b in zip(texts, self.b.encode(texts, num_threads=1)):
-            a, b, spaced = self.a.bpe.encode_to_numpy(" " + text), np.array(ids_b, np.uint32), (" " + text).encode()
-            if not text or any(b"".join(map(t.__getitem__, x.tolist())) != spaced for t, x in zip(self.bytes, (a, b))):
+            ids_a, spaced = self.a.bpe.encode_to_numpy(" " + text), (" " + text).encode()
+            if not text or any(b"".join(map(t.__getitem__, x)) != spaced
+                               for t, x in zip(self.bytes, (ids_a.tolist(), ids_b))):
                 yield 0, 0, 0, 0, "", [], []
                 continue
+            a, b = ids_a.astype(np.int64), np.array(ids_b, np.int64)
             ends_a, ends_b = np.cumsum(self.sizes[0][a]), np.cumsum(self.sizes[1][b])
-            # Last tokens before an anchor, on both sides.
-            last_a, last_b = np.flatnonzero(self.spaced[0][a[1:]]), np.flatnonzero(self.spaced[1][b[1:]])
-            _, i, j = np.intersect1d(ends_a[last_a], ends_b[last_b], assume_unique=True, return_indices=True)
-            cuts_a, cuts_b = [0, *(4 * last_a[i] + 4).tolist(), 4 * len(a)], [0, *(4 * last_b[j] + 4).tolist(), 4 * len(b)]
-            ids_a, ids_b = a.tobytes(), b.tobytes()
-            windows = [(ids_a[p:q], ids_b[r:s]) for p, q, r, s in zip(cuts_a, cuts_a[1:], cuts_b, cuts_b[1:])]
-            found = [self.known.get(w) or self._learn(w) for w in windows]
-            texts_, n_groups, links = zip(*found)
-            pairs, times = np.unique(np.fromiter(chain.from_iterable(links), np.int64), return_counts=True)
-            dense = sum((self.dense[w] for w in windows if w in self.dense), Counter()) if self.dense else None
-            if dense:
-                dense.update(dict(zip(pairs.tolist(), times.tolist())))
-                pairs, times = np.array(list(dense), np.int64), np.array(list(dense.values()), np.int64)
-            digest = hashlib.sha256(";".join(texts_).encode()).hexdigest()
-            yield len(a), len(b), sum(n_groups), int(times.sum()), digest, pairs, times
+            ends = np.zeros((2, len(spaced) + 1), bool)
+            ends[0, ends_a] = ends[1, ends_b] = True
+            # Whether a token is the last of its group, and where the groups start on both sides.
+            last_a, last_b = ends[1, ends_a], ends[0, ends_b]
+            from_a, from_b = (np.r_[0, np.flatnonzero(x) + 1] for x in (last_a, last_b))
+            group_a, group_b = np.cumsum(last_a) - last_a, np.cumsum(last_b) - last_b
+            written = np.empty(len(a) + len(b), np.int64)
+            written[np.arange(len(a)) + from_b[group_a]] = 2 * a + last_a
+            written[np.arange(len(b)) + from_a[group_b + 1]] = 2 * (len(self.bytes[0]) + b) + last_b
+            digest = hashlib.sha256(b"".join(map(self.names.__getitem__, written.tolist()))[:-1]).hexdigest()
+            size_a, size_b = np.diff(from_a), np.diff(from_b)
+            pairs, times = linked_pairs(a, b, from_a, from_b, group_a)
+            yield len(a), len(b), len(size_a), int(size_a @ size_b), digest, pairs, times
+
+
+def linked_pairs(a: np.ndarray, b: np.ndarray, from_a: np.ndarray, from_b: np.ndarray,
+                 group_a: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct pairs ``a << 32 | b`` of ids that share a group, and how often each is linked."""
+    size_b = np.diff(from_b)
+    many = np.diff(from_a) * size_b > MANY_LINKS
+    partners = np.where(many, 0, size_b)[group_a]
+    place = np.arange(partners.sum()) - np.repeat(np.cumsum(partners) - partners - from_b[group_a], partners)
+    pairs, times = np.unique(np.repeat(a, partners) << 32 | b[place], return_counts=True)
+    if not many.any():
+        return pairs, times
+    found = [(pairs, times)]
+    for g in np.flatnonzero(many):
+        (x, n), (y, m) = (np.unique(t[f[g]:f[g + 1]], return_counts=True) for t, f in ((a, from_a), (b, from_b)))
+        found.append(((x[:, None] << 32 | y).ravel(), np.outer(n, m).ravel()))
+    pairs, at = np.unique(np.concatenate([p for p, _ in found]), return_inverse=True)
+    times = np.zeros(len(pairs), np.int64)
+    np.add.at(times, at, np.concatenate([t for _, t in found]))
+    return pairs, times
 
 
 ALIGNED = ("n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, pairs array<long>, "

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import time
 from collections import Counter, defaultdict
 
 import pytest
@@ -69,3 +70,20 @@ def test_alignment_equals_brute_force(spark, common_pairs):
     got = alignment.align(docs, *_paths(), common_pairs=common_pairs)
     assert Counter(map(tuple, got.collect())) == _expected(rows)
     assert alignment.align(docs.limit(0), *_paths()).count() == 0
+
+
+def test_lining_up_costs_little_beside_tokenizing():
+    # Made-up rare words: hardly any stretch of text comes twice.
+    rng, aligner = random.Random(9), alignment.Aligner(*_paths())
+    words = lambda: " ".join("".join(rng.choices("abcdefghijklmnoprstu", k=rng.randint(3, 9))) for _ in range(400))
+    shares = []
+    for _ in range(5):
+        texts, times = [words() for _ in range(100)], [time.process_time()]
+        aligner.b.encode(texts, num_threads=1)
+        for text in texts:
+            aligner.a.bpe.encode_to_numpy(" " + text)
+        times.append(time.process_time())
+        assert len(list(aligner.align([t.encode() for t in texts]))) == 100
+        times.append(time.process_time())
+        shares.append((times[2] - times[1]) / (times[1] - times[0]))
+    assert min(shares) < 3, shares
