@@ -1,4 +1,4 @@
-"""Fitting small models on a bounded sample of labelled rows."""
+"""Fitting small models on labelled rows, all of them or a bounded sample."""
 
 from __future__ import annotations
 
@@ -12,51 +12,73 @@ from pyspark.sql import functions as F
 from meteoflow.llm.batches import utf8
 from meteoflow.session import new_work_dir
 
-# Partitions that sum up a sample. Each sends one array of sums to the driver.
+# Partitions that sum up a sample.
 FIT_PARTS = 8
 
 
-def _sized(rows: DataFrame) -> DataFrame:
+def sized(rows: DataFrame) -> DataFrame:
     """Rows written as a table, so that joins know their size and broadcast them only if it is small."""
     path = new_work_dir(rows.sparkSession, "fitting")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, text: str, doc_id: str, per_label: int) -> DataFrame:
+def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, text: str, doc_id: str,
+                   per_label: int | None) -> DataFrame:
     """About ``per_label`` texts of each non-null label, or all it has: ``doc_id``, ``label``, ``weight``, ``text``.
 
-    ``labels`` has the ids and labels. A hash of the id draws from it before any text is
+    Without ``per_label``, every labelled text. ``labels`` has the ids and labels. A hash of the id draws from it before any text is
     read, so only the texts drawn are shuffled. ``weight`` is the number of labels that
     a text stands for. An id counts once, with its smallest label and text; a null id
     never.
     """
     labels = labels.select(F.col(doc_id).alias("doc_id"), F.col(label).alias("label")).dropna()
-    rates = _sized(labels.groupBy("label").agg((F.lit(float(per_label)) / F.count(F.lit(1))).alias("rate")))
+    texts = docs.select(F.col(doc_id).alias("doc_id"), utf8(text).alias("text"))
+    if per_label is None:
+        every = sized(labels.groupBy("doc_id").agg(F.min("label").alias("label"), F.lit(1.0).alias("weight")))
+        return texts.join(every, "doc_id").groupBy("doc_id", "label", "weight").agg(F.min("text").alias("text"))
+    rates = sized(labels.groupBy("label").agg((F.lit(float(per_label)) / F.count(F.lit(1))).alias("rate")))
     draw = F.pmod(F.xxhash64(F.lit("sample"), F.col("doc_id")), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    drawn = _sized(labels.join(rates, "label").where(draw < F.col("rate")).groupBy("doc_id").agg(
+    drawn = sized(labels.join(rates, "label").where(draw < F.col("rate")).groupBy("doc_id").agg(
         F.min(F.struct("label", F.greatest(F.lit(1.0), 1 / F.col("rate")).alias("weight"))).alias("drawn")).select(
         "doc_id", "drawn.*"))
-    texts = docs.select(F.col(doc_id).alias("doc_id"), utf8(text).alias("text")).join(drawn, "doc_id")
-    return texts.groupBy("doc_id", "label", "weight").agg(F.min("text").alias("text")).repartition(FIT_PARTS)
+    return texts.join(drawn, "doc_id").groupBy("doc_id", "label", "weight").agg(
+        F.min("text").alias("text")).repartition(FIT_PARTS)
 
 
-def partition_sums(rows: DataFrame, add: Callable[[pa.RecordBatch], dict[str, np.ndarray]]) -> dict[str, np.ndarray]:
-    """Sum ``add(batch)``, arrays by name, over a sample: per partition on the executors, then on the driver."""
+def _read_sums(batch: pa.RecordBatch) -> dict[str, np.ndarray]:
+    total: dict[str, np.ndarray] = {}
+    for name, values in zip(batch.column(0).to_pylist(), batch.column(1)):
+        values = values.values.to_numpy(zero_copy_only=False)
+        total[name] = total[name] + values if name in total else values
+    return total
+
 
-    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total: dict[str, np.ndarray] = {}
-        for batch in batches:
-            for name, values in add(batch).items():
-                total[name] = total[name] + values if name in total else values
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(list(total), pa.string()), pa.array([v.ravel() for v in total.values()], pa.list_(pa.float64()))],
-            ["name", "sums"])
+def partition_sums(rows: DataFrame, add: Callable[[pa.RecordBatch], dict[str, np.ndarray]],
+                   many_parts: bool = False) -> dict[str, np.ndarray]:
+    """Sum ``add(batch)``, arrays by name, over all rows: per partition on the executors, then on the driver.
+
+    With ``many_parts`` the partitions' sums are also added up on the executors, so that the
+    driver gets each name about once however many partitions there are.
+    """
 
+    def summing(add: Callable[[pa.RecordBatch], dict[str, np.ndarray]]):
+        def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total: dict[str, np.ndarray] = {}
+            for batch in batches:
+                for name, values in add(batch).items():
+                    total[name] = total[name] + values if name in total else values
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(list(total), pa.string()), pa.array([v.ravel() for v in total.values()], pa.list_(pa.float64()))],
+                ["name", "sums"])
+        return sums
+
+    parts = rows.mapInArrow(summing(add), "name string, sums array<double>")
+    if many_parts:
+        parts = parts.repartition("name").mapInArrow(summing(_read_sums), parts.schema)
     total: dict[str, np.ndarray] = {}
-    for row in rows.mapInArrow(sums, "name string, sums array<double>").toArrow().to_batches():
-        for name, values in zip(row.column(0).to_pylist(), row.column(1)):
-            values = values.values.to_numpy(zero_copy_only=False)
+    for batch in parts.toArrow().to_batches():
+        for name, values in _read_sums(batch).items():
             total[name] = total[name] + values if name in total else values
     return total
 

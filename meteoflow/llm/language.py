@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meteoflow.llm.batches import bound_batches, slices, utf8
-from meteoflow.llm.fitting import labelled_texts, partition_sums
+from meteoflow.llm.fitting import labelled_texts, partition_sums, sized
 from meteoflow.llm.letters import SPACE, letters
 
 DIMENSIONS = 512
@@ -99,10 +99,16 @@ class LanguageProfiles:
 
 
 def learn_languages(docs: DataFrame, text: str = "text", lang: str = "lang", doc_id: str = "doc_id",
-                    per_language: int = 2000) -> LanguageProfiles:
-    """Profiles of every non-null ``lang``, from about ``per_language`` of its documents at most."""
+                    per_language: int | None = 2000) -> LanguageProfiles:
+    """Profiles of every non-null ``lang``, from about ``per_language`` of its documents at most.
+
+    Without ``per_language``, from all of them.
+    """
     bound_batches(docs.sparkSession)
+    return _profiles(labelled_texts(docs, docs, lang, text, doc_id, per_language), per_language is None)
 
+
+def _profiles(labelled: DataFrame, many_parts: bool) -> LanguageProfiles:
     def add(batch: pa.RecordBatch) -> dict[str, np.ndarray]:
         sums: dict[str, np.ndarray] = {}
         langs, at = np.array(batch.column("label").to_pylist(), object), 0
@@ -113,26 +119,27 @@ def learn_languages(docs: DataFrame, text: str = "text", lang: str = "lang", doc
                 sums[name] = sums.get(name, 0) + vectors[here == name].sum(axis=0)
         return sums
 
-    sums = partition_sums(labelled_texts(docs, docs, lang, text, doc_id, per_language), add)
+    sums = partition_sums(labelled, add, many_parts)
     names = sorted(n for n, v in sums.items() if v.any())
     vectors = np.array([sums[n] / np.linalg.norm(sums[n]) for n in names], np.float32).reshape(-1, DIMENSIONS)
     return LanguageProfiles(names, vectors)
 
 
-def in_known_language(docs: DataFrame, text: str = "text", lang: str = "lang", doc_id: str = "doc_id",
-                      per_language: int = 2000) -> Column:
+def in_known_language(docs: DataFrame, text: str = "text", lang: str = "lang", doc_id: str = "doc_id") -> Column:
     """Whether a text of ``docs`` is in a language that some of them state.
 
     The text alone decides, whatever its row states. Its cosine must be at least half of what 95 % of
     equally long beginnings of labelled texts reach. That leaves room for unusual texts, and stays
-    above what foreign ones reach, even if some of them are labelled wrongly. Null and empty texts, and others without a letter, are in no
+    above what foreign ones reach, even if some of them are labelled wrongly. Profiles and that share
+    come from all labelled texts. Null and empty texts, and others without a letter, are in no
     language. Repeated rows are judged alike; other columns are ignored.
     """
-    profiles = learn_languages(docs, text, lang, doc_id, per_language)
+    bound_batches(docs.sparkSession)
+    every = sized(labelled_texts(docs, docs, lang, text, doc_id, None))
+    profiles = _profiles(every, many_parts=True)
     only_letters = lambda x: F.btrim(F.regexp_replace(x, "\\P{L}+", " "))
     sizes = [1 << k for k in range(10)]
-    labelled = labelled_texts(docs, docs, lang, text, doc_id, per_language).select(
-        only_letters(F.substring(F.col("text").cast("string"), 1, 4 * sizes[-1])).alias("text"))
+    labelled = every.select(only_letters(F.substring(F.col("text").cast("string"), 1, 4 * sizes[-1])).alias("text"))
     cuts = labelled.select("text", F.explode(F.array(*map(F.lit, sizes))).alias("size")).where(
         F.length("text") >= F.col("size")).select("size", F.expr("left(text, size)").alias("text"))
     floors = dict(cuts.select("size", profiles.predict("text")["score"].alias("score")).groupBy("size").agg(

@@ -196,6 +196,20 @@ def test_texts_in_languages_not_learned_are_told_apart(spark):
     assert corpus_pipeline.keep_known_languages(spark, docs.limit(0), "").count() == 0
 
 
+def test_known_languages_are_learned_from_every_labelled_text(spark, monkeypatch):
+    # Made-up texts of one language, more than a sample would take.
+    rng, learned = random.Random(5), []
+    docs = spark.createDataFrame([(i, _words(rng, 3), "aa") for i in range(3000)], "doc_id long, text string, lang string")
+
+    def counted(*args):
+        learned.append((found := labelled_texts(*args)).count())
+        return found
+
+    monkeypatch.setattr(language, "labelled_texts", counted)
+    assert docs.where(language.in_known_language(docs)).count() > 2900
+    assert learned and set(learned) == {3000}
+
+
 def test_toxicity_of_held_out_texts(spark, docs, empty):
     rows = _labelled(spark, 600, lambda rng, i: (_words(rng, 60) + " zorkish " * (i % 4 == 0) + _words(rng, 9), int(i % 4 == 0)),
                      "int")
