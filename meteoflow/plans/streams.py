@@ -33,13 +33,15 @@ def _await(query) -> None:
 
 
 def stream_poll(spark: SparkSession, keys: DataFrame, transport: RoundTransport, work: str, rounds: int = 1,
-                interval: str = "0 seconds", url: Column | None = None) -> DataFrame:
+                interval: str = "0 seconds", url: Column | None = None, questions: int = 0) -> DataFrame:
     """Poll an API that runs out of answers until it has none left; returns all answers with their reject reason.
 
-    Called again with the same folder, it goes on behind the last committed rounds.
+    Called again with the same folder, it goes on behind the last committed rounds. A batch asks
+    ``rounds`` rounds, or more if few keys are left, up to about ``questions`` questions.
     """
     ended = Event()
-    query = start_polling(spark, lambda: keys, transport, work, f"{work}/checkpoint", rounds, interval, url=url, on_end=ended.set)
+    query = start_polling(spark, lambda: keys, transport, work, f"{work}/checkpoint", rounds, interval, url=url,
+                          on_end=ended.set, questions=questions)
     while not ended.wait(0.2) and query.isActive:
         pass
     if ended.is_set():

@@ -60,3 +60,13 @@ def test_rounds_go_on_behind_the_last_committed_one(spark, tmp_path, monkeypatch
     assert spark.read.parquet(f"{out}/topic").count() == accepted
     assert spark.read.parquet(f"{out}/quarantine").count() == len(want) - accepted
     assert run().count() == len(want) and sum(asked.values()) == len(os.listdir(calls))
+
+
+def test_few_keys_left_are_asked_more_rounds_at_once(spark, tmp_path):
+    # A made-up API that has many answers for one city only.
+    known, out = {"Prague": 90, "Tokyo": 3, "Brno": 1}, str(tmp_path / "out")
+    transport = lambda city, n: (500, None) if n <= known[city] else None
+    keys = spark.createDataFrame([(1, "Prague"), (2, "Tokyo"), (3, "Brno")], "city_id long, city string")
+    rows = streams.stream_poll(spark, keys, transport, out, rounds=2, url=F.col("city"), questions=60).collect()
+    assert sorted((r.city, r["round"]) for r in rows) == sorted((c, n) for c in known for n in range(1, known[c] + 1))
+    assert len([f for f in os.listdir(f"{out}/answers") if f.startswith("batch=")]) == 3
