@@ -103,6 +103,34 @@ def test_sql_database_sync_round_trips_and_reruns(spark, tiny):
     assert_same_rows([tuple(r) for r in again], stored, label="sync-rerun")
 
 
+def test_database_sync_over_many_stored_rows(spark, monkeypatch):
+    from meteoflow.sources import jdbc
+
+    def execute(spark, url, statements, properties=None):
+        # Comparing every stored row with every staged one would take minutes; the statements need a second or two.
+        conn = spark.sparkContext._jvm.java.sql.DriverManager.getConnection(url)
+        try:
+            stmt = conn.createStatement()
+            stmt.setQueryTimeout(30)
+            for sql in statements:
+                stmt.execute(sql)
+        finally:
+            conn.close()
+
+    def rows(first, last, temperature):
+        # Ids of a type that allows null, as read from files.
+        return spark.range(first, last).select(
+            F.expr("nullif(id, -1)").alias("id"), F.lit("Dorra").alias("CityName"), F.lit(temperature).alias("Temperature"),
+            F.lit(None).cast("int").alias("Humidity"), F.lit(None).cast("timestamp_ntz").alias("CreationTime"))
+
+    monkeypatch.setattr(jdbc, "execute", execute)
+    url = "jdbc:derby:memory:manyrows;create=true"
+    jdbc.upsert_readings(spark, rows(0, 20_000, 280.0), url, "READINGS_M")
+    jdbc.upsert_readings(spark, rows(100, 20_100, 281.0), url, "READINGS_M")
+    stored = jdbc.read_table(spark, url, "READINGS_M").select("ID", "TEMPERATURE").collect()
+    assert sorted(map(tuple, stored)) == [(i, 281.0) for i in range(100, 20_100)]
+
+
 def test_lookup_by_key_lands_one_row_per_key(spark, odd):
     from meteoflow.sources import http
     from meteoflow.sources.tables import read_table
